@@ -85,3 +85,34 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, query)
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} instead of {_layout(expected)}"
     assert_rows(actual, expected)
+
+
+def evaluate(spark: SparkSession, function, values: Iterable, kind: str = "string") -> list:
+    """The result of a column function for each value."""
+    rows = frame(spark, enumerate(values), f"position int, value {kind}").select("position", function("value"))
+    return [result for _, result in sorted(rows.collect(), key=lambda row: row[0])]
+
+
+def rewrite_shop(data_dir: str, folder: Path, **queries: str) -> str:
+    """Copy a data folder, replacing the named tables with the results of DuckDB queries."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in INPUT_TABLES:
+        table = run_sql(data_dir, self_contained(queries.get(name, f"FROM {name}") + "\n"))
+        pq.write_table(table, input_path(folder, name), row_group_size=5_000)
+    return str(folder)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the result and describe the plan that Spark settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The textbook dynamic programme."""
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, 1):
+        above, row = row, [i]
+        for j, b in enumerate(right, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+    return row[-1]

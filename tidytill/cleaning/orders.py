@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.dates import parse_order_date, year_month
 from tidytill.functions.status import normalize_status
+from tidytill.functions.text import finite_or_null, text_or_null
+from tidytill.operators.joins import Lookup, salted_join
 from tidytill.operators.quantiles import exact_median, histogram
-from tidytill.operators.rows import missing_to_null
 from tidytill.schemas import CLEAN_ORDERS
+from tidytill.sources.tables import checkpoint
 
 KEYLESS = "(order_id IS NULL AND customer_id IS NULL)"
 UNREADABLE_ORDER_DATE = "date_text IS NOT NULL AND order_date IS NULL"
@@ -24,13 +26,18 @@ def standardize_orders(raw: DataFrame) -> DataFrame:
     The values as given stay in `known_amount`, `date_text` and `status_text` for audits, and cost
     nothing where they are not selected. Further columns pass through.
     """
-    as_given = ("amount AS known_amount", "order_date AS date_text", "status AS status_text")
-    return (
-        missing_to_null(raw)
-        .selectExpr("*", *as_given)
-        .withColumns({"order_date": parse_order_date("date_text"), "status": normalize_status("status_text")})
-        .withColumn("order_year_month", year_month("order_date"))
-    )
+    columns = {
+        "order_id": text_or_null("order_id"),
+        "customer_id": text_or_null("customer_id"),
+        "product": text_or_null("product"),
+        "amount": finite_or_null("amount"),
+        "order_date": parse_order_date("order_date"),
+        "status": normalize_status("status"),
+        "known_amount": finite_or_null("amount"),
+        "date_text": text_or_null("order_date"),
+        "status_text": text_or_null("status"),
+    }
+    return raw.withColumns(columns).withColumn("order_year_month", year_month("order_date"))
 
 
 def kept_orders(raw: DataFrame) -> DataFrame:
@@ -48,21 +55,25 @@ def product_medians(kept: DataFrame) -> DataFrame:
     return exact_median(amount_histogram(kept), ["product"], "amount", "median_amount")
 
 
-def fill_amounts(orders: DataFrame, medians: DataFrame) -> DataFrame:
+def fill_amounts(orders: DataFrame, medians: Lookup) -> DataFrame:
     """Give orders without an amount their product's `median_amount`, if it has one.
 
-    Misspellings make the product list grow with the data, so it cannot be assumed to fit a broadcast.
-    Only the few rows that lack an amount therefore enter the join; the rest are never shuffled.
+    Misspellings make the product list grow with the data. Once it is too large to broadcast, only the
+    few rows that lack an amount enter the join, so the bulk of the orders is never shuffled.
     """
+    if medians.is_small:
+        values = F.broadcast(medians.rows.selectExpr("product AS _product", "median_amount AS _median"))
+        matched = orders.join(values, F.expr("IF(amount IS NULL, product, NULL) = _product"), "left")
+        return matched.withColumn("amount", F.expr("coalesce(amount, _median)")).drop("_product", "_median")
     fillable = "amount IS NULL AND product IS NOT NULL"
-    fill_values = medians.selectExpr("product", "median_amount AS amount")
-    filled = orders.where(fillable).drop("amount").join(fill_values, "product", "left")
+    values = medians.rows.selectExpr("product", "median_amount AS amount")
+    filled = salted_join(orders.where(fillable).drop("amount"), values, ["product"])
     return orders.where(f"NOT ({fillable})").unionByName(filled)
 
 
 def impute_amounts(kept: DataFrame) -> DataFrame:
-    """Fill missing amounts from the medians of these same orders."""
-    return fill_amounts(kept, product_medians(kept))
+    """Fill missing amounts from the medians of these same orders, which are computed right away."""
+    return fill_amounts(kept, Lookup.of(checkpoint(product_medians(kept))))
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def _rearranged(text: Column, *forms: str) -> Column:
 
 
 def _named_month_date(text: Column) -> Column:
-    return F.try_to_date(_rearranged(text, *NAMED_MONTH_FORMS), "yyyy-MMM-d")
+    # Parsed as midnight UTC, because the session's zone may have skipped that day.
+    in_utc = F.concat(_rearranged(text, *NAMED_MONTH_FORMS), F.lit("Z"))
+    return utc_day(F.try_to_timestamp(in_utc, F.lit("yyyy-MMM-dX")))
 
 
 def _is_plain_iso(text: Column) -> Column:

@@ -8,25 +8,27 @@ from tidytill.functions.builders import column_function
 MONEY = "decimal(38,8)"
 
 
-def money_sum(amount: str = "amount", *, times: str | None = None, where: str | None = None) -> Column:
+def money_sum(amount: str = "amount", *, times: str = "1", where: str = "true") -> Column:
     """Aggregate: the exact `MONEY` total of a double, 0 if there is nothing to add.
 
     The arguments are SQL expressions: `times` is a whole-number weight and `where` picks the rows.
-    Spark casts a double to a decimal by printing it, which would dominate most reports. Everyday
-    amounts are therefore added as whole numbers of the last decimal place.
+    Decimal arithmetic on every row would dominate most reports. So whole cents and millionths of a cent
+    are added as integers, and only the totals become decimals. Amounts of a billion or more, which
+    could overflow those integers, are added as doubles.
     """
-    units = (
-        f"IF(abs({amount}) < 1e7, CAST(CAST(rint(({amount}) * 1e8) AS BIGINT) AS DECIMAL(29,0)),"
-        f" CAST(CAST({amount} AS DECIMAL(28,8)) * 100000000 AS DECIMAL(29,0)))"
-    )
-    if times:
-        units = f"{units} * ({times})"
-    if where:
-        units = f"IF({where}, {units}, NULL)"
-    return F.expr(f"CAST(coalesce(sum({units}), 0) AS DECIMAL(29,0)) * 0.00000001BD")
-
-
-def money_total(amount: str = "amount", *, times: str | None = None, where: str | None = None) -> Column:
+    in_cents = f"({amount}) * 100"
+    ordinary, huge = (f"({where}) AND abs({amount}) {test} 1e9" for test in ("<", ">="))
+
+    def total(condition: str, value: str) -> str:
+        return f"coalesce(sum(IF({condition}, ({value}) * ({times}), 0)), 0)"
+
+    whole_cents = total(ordinary, f"bigint(rint({in_cents}))")
+    millionths = total(ordinary, f"bigint(rint(({in_cents} - rint({in_cents})) * 1e6))")
+    rest = f"CAST({total(huge, amount)} AS DECIMAL(37,8))"
+    return F.expr(f"{whole_cents} * 0.01BD + {millionths} * 0.00000001BD + {rest}")
+
+
+def money_total(amount: str = "amount", *, times: str = "1", where: str = "true") -> Column:
     """Aggregate: `money_sum` as a double, for totals that are not added up any further."""
     return money_sum(amount, times=times, where=where).cast("double")
 

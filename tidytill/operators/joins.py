@@ -1,12 +1,30 @@
 """Joins for tables that cannot be aggregated first."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
+_ROW_OVERHEAD_BYTES = 48
+
+
+class Lookup(NamedTuple):
+    """A table to join others to, and whether it was measured to be small enough for a broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> "Lookup":
+        """Measure a stored table of flat columns."""
+        widths = " + ".join(f"coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in rows.dtypes)
+        (size,) = rows.selectExpr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {widths}), 0)").first()
+        return cls(rows, size <= max_bytes)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

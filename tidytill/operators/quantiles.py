@@ -27,7 +27,9 @@ def order_statistics(weighted: DataFrame, keys: Sequence[str], value: str, posit
     """
     holds = {name: f"({position}) BETWEEN through - weight + 1 AND through" for name, position in positions.items()}
     holds_any = " OR ".join(holds.values())
-    banded = weighted.withColumn("band", F.expr(_BAND.format(value=value)))
+    # The join would infer these null checks for one side only, and Spark would then count the values twice.
+    present = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "band"))
+    banded = weighted.withColumn("band", F.expr(_BAND.format(value=value))).where(present)
 
     by_band = Window.partitionBy(*keys).orderBy("band")
     whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

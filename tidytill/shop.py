@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.cleaning.customers import as_clean_customers, dedup_latest, standardize_customers
 from tidytill.cleaning.orders import impute_amounts, kept_orders
+from tidytill.functions.dates import parse_order_date
 from tidytill.operators.rows import missing_to_null
 from tidytill.reports.selection import latest_order_date
 from tidytill.schemas import CLEAN_ORDERS
@@ -14,7 +15,7 @@ from tidytill.sources.tables import read_input
 
 
 class Shop:
-    """Lazy views of the Parquet tables in `data_dir`. Only `latest_date` runs a Spark job."""
+    """Views of the Parquet tables in `data_dir`. Only the product medians and `latest_date` are computed eagerly."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -67,4 +68,5 @@ class Shop:
     @cached_property
     def latest_date(self) -> date | None:
         """The latest order date of any status, which stands for "today" in all recency rules."""
-        return latest_order_date(self.unfilled_orders)
+        spellings = self.unfilled_orders.select("date_text").distinct()
+        return latest_order_date(spellings.withColumn("order_date", parse_order_date("date_text")))
