@@ -9,6 +9,7 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.support import write_shop
 from tidytill.session import build_session
+from tidytill.sources.tables import SMALL_TABLE_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -61,18 +62,27 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for large tables: nothing is broadcast unasked, and small partitions are not merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Plan as for large tables: no table counts as small, and small partitions are not merged."""
+    configure(
+        {
+            SMALL_TABLE_SETTING: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

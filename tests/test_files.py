@@ -91,11 +91,17 @@ def test_passing_through_files_changes_no_result(spark, awkward_shop, tmp_path):
 
 
 def test_cleaning_reports_its_counts(spark, tmp_path):
-    counts = run_cleaning(spark, write_files(tmp_path, TINY_FILES), str(tmp_path / "new" / "folder"))
+    cleaned = run_cleaning(spark, write_files(tmp_path, TINY_FILES), str(tmp_path / "new" / "folder"))
     customers = {"rows_before": 2, "duplicates_removed": 1, "invalid_emails": 1, "unreadable_dates": 1}
-    orders = {"rows_before": 3, "dropped_keyless": 1, "amount_nulls_before": 2, "amounts_filled": 1, "unreadable_dates": 1}
-    assert customers.items() <= counts["customers_clean"].items()
-    assert orders.items() <= counts["orders_clean"].items()
+    orders = {
+        "rows_before": 3,
+        "dropped_keyless": 1,
+        "amount_nulls_before": 2,
+        "amounts_filled": 1,
+        "unreadable_dates": 1,
+    }
+    assert customers.items() <= cleaned["customers_clean"].counts.items()
+    assert orders.items() <= cleaned["orders_clean"].counts.items()
 
 
 @pytest.mark.parametrize(

@@ -62,6 +62,18 @@ def test_signups_equal_trying_each_format(spark, nearly_dates):
     assert_maps(spark, dates.parse_signup_time, {key: try_formats(key, SIGNUP_FORMATS) for key in nearly_dates})
 
 
+def test_a_stray_character_in_a_padded_date_is_never_overlooked(spark):
+    spellings = {
+        padded[:place] + stray + padded[place + 1 :]
+        for padded in ("2024-11-12", "12/11/2024", "11-12-2024")
+        for place in range(len(padded))
+        for stray in "09T+-/.x\x01\x7fé"
+    }
+    moments = {spelling: try_formats(spelling, ORDER_FORMATS) for spelling in spellings}
+    expected = {spelling: moment and moment.date() for spelling, moment in moments.items()}
+    assert_maps(spark, dates.parse_order_date, expected | {"1 /11/2024": None, "11-1 -2024": None, "2024-11- 1": None})
+
+
 def test_the_separator_decides_an_ambiguous_order_date(spark):
     spellings = ["05/03/2023", "05-03-2023", "05/15/2024", "2024-05-15", "invalid-date", None]
     days = [date(2023, 3, 5), date(2023, 5, 3), date(2024, 5, 15), date(2024, 5, 15), None, None]

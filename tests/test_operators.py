@@ -8,19 +8,21 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, edit_distance, frame, rows_of
+from tests.support import assert_rows, edit_distance, executed_plan, frame, rows_of
 from tidytill.operators.components import connected_components
 from tidytill.operators.cooccurrence import count_cooccurrences
 from tidytill.operators.fuzzy import edit_distance_join
-from tidytill.operators.joins import Lookup, hot_keys, salted_join
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.quantiles import exact_median, histogram
 from tidytill.operators.ranking import running_totals
 from tidytill.operators.rows import number_copies
+from tidytill.sources.tables import SMALL_TABLE_SETTING, Measured, measure
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def test_exact_median(spark):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_exact_median(spark, is_small):
     generator = random.Random(1)
     groups = {
         "single": [4.0],
@@ -32,7 +34,7 @@ def test_exact_median(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("all null", None)]
     counted = histogram(frame(spark, rows, "key string, value double"), ["key"], "value")
-    medians = exact_median(counted, ["key"], "value", "median")
+    medians = exact_median(Measured(counted, is_small), ["key"], "value", "median")
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 
@@ -52,21 +54,25 @@ def test_copies_are_numbered_and_large_groups_of_them_are_spread(spark):
     assert len(set(rows_of(numbered.where("key = 'hot'").select(F.spark_partition_id())))) > 3
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_join_equals_a_plain_one_but_is_balanced(spark, how):
-    facts = spark.range(0, 60_000, 1, 32).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key", "id")
-    lookup = spark.range(4_000).selectExpr("id AS key", "-id AS label")
-    joined = salted_join(facts, lookup, ["key"], how)
-    assert 7 in hot_keys(facts, "key")
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_join_to_a_large_lookup_equals_a_plain_one_but_is_balanced(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key"
+    facts = spark.range(0, 60_000, 1, 32).selectExpr(key, "id")
+    lookup = spark.range(4_000).selectExpr("int(id) AS key", "-id AS label")
+    joined = lookup_join(facts, measure(lookup), ["key"], how)
+    assert "Broadcast" not in executed_plan(joined)
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
     sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(sizes.values()) < 15_000
 
 
-def test_a_lookup_is_measured_in_bytes(spark):
+def test_a_table_is_measured_in_bytes(spark, configure):
     rows = frame(spark, [("é" * 500, 1.0), (None, None)], "product string, median_amount double")
-    assert Lookup.of(rows, max_bytes=2_000).is_small
-    assert not Lookup.of(rows, max_bytes=1_000).is_small
+    configure({SMALL_TABLE_SETTING: "2000"})
+    assert measure(rows).is_small and measure(rows.limit(0)).is_small
+    assert not measure(rows.select(F.array_repeat("product", 2))).is_small
+    configure({SMALL_TABLE_SETTING: "1000"})
+    assert not measure(rows).is_small
 
 
 def test_components_of_chains_stars_and_cycles(spark):

@@ -7,13 +7,10 @@ from collections import defaultdict
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, select
-from tidytill.cleaning.orders import fill_amounts, product_medians
 from tidytill.cli import find_jobs
-from tidytill.operators.joins import Lookup
 from tidytill.quality.jobs import clipped_product_means
 from tidytill.quality.outliers import clipped_means
 from tidytill.reports import sales
-from tidytill.schemas import CLEAN_ORDERS
 from tidytill.shop import Shop
 from tidytill.sql_definitions import definition
 
@@ -26,8 +23,7 @@ def test_cleaning_orders_shuffles_none_of_them(spark, small_shop):
 
 
 def test_amounts_are_filled_alike_when_the_medians_are_too_large_to_broadcast(spark, awkward_shop, as_if_large):
-    orders = Shop(spark, awkward_shop).unfilled_orders
-    filled = fill_amounts(orders, Lookup.of(product_medians(orders), max_bytes=0)).select(*CLEAN_ORDERS.names)
+    filled = Shop(spark, awkward_shop).orders
     assert "Broadcast" not in executed_plan(filled)
     assert_matches_sql(filled, awkward_shop, definition("clean_orders"))
 
@@ -56,6 +52,10 @@ def test_a_report_parses_each_date_once_or_not_at_all(spark, small_shop, configu
         "products_bought_together",
         "customer_identity_groups",
         "upsert_orders",
+        "amount_outliers",
+        "join_audit",
+        "price_check",
+        "stream_orders_near_customer_updates",
     ],
 )
 def test_results_do_not_depend_on_small_table_shortcuts(spark, together, awkward_shop, as_if_large, configure, name):

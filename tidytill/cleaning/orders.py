@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tidytill.functions.dates import parse_order_date, year_month
 from tidytill.functions.status import normalize_status
 from tidytill.functions.text import finite_or_null, text_or_null
-from tidytill.operators.joins import Lookup, salted_join
+from tidytill.operators.joins import salted_join
 from tidytill.operators.quantiles import exact_median, histogram
 from tidytill.schemas import CLEAN_ORDERS
-from tidytill.sources.tables import checkpoint
+from tidytill.sources.tables import Measured, measure
 
 KEYLESS = "(order_id IS NULL AND customer_id IS NULL)"
 UNREADABLE_ORDER_DATE = "date_text IS NOT NULL AND order_date IS NULL"
@@ -52,10 +52,10 @@ def amount_histogram(kept: DataFrame) -> DataFrame:
 
 def product_medians(kept: DataFrame) -> DataFrame:
     """The exact `median_amount` of each product that has a known amount."""
-    return exact_median(amount_histogram(kept), ["product"], "amount", "median_amount")
+    return exact_median(measure(amount_histogram(kept)), ["product"], "amount", "median_amount")
 
 
-def fill_amounts(orders: DataFrame, medians: Lookup) -> DataFrame:
+def fill_amounts(orders: DataFrame, medians: Measured) -> DataFrame:
     """Give orders without an amount their product's `median_amount`, if it has one.
 
     Misspellings make the product list grow with the data. Once it is too large to broadcast, only the
@@ -73,7 +73,7 @@ def fill_amounts(orders: DataFrame, medians: Lookup) -> DataFrame:
 
 def impute_amounts(kept: DataFrame) -> DataFrame:
     """Fill missing amounts from the medians of these same orders, which are computed right away."""
-    return fill_amounts(kept, Lookup.of(checkpoint(product_medians(kept))))
+    return fill_amounts(kept, measure(product_medians(kept)))
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:

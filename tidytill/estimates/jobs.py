@@ -6,10 +6,9 @@ from tidytill.cleaning.orders import fill_amounts
 from tidytill.estimates import sketches
 from tidytill.estimates.sampling import stratified_sample
 from tidytill.functions.draws import DEFAULT_SEED
-from tidytill.operators.joins import Lookup
 from tidytill.shop import Shop
 from tidytill.sources.folders import output_folder
-from tidytill.sources.tables import checkpoint, write_table
+from tidytill.sources.tables import measure, write_table
 
 AUDIT_SAMPLE_SIZE = 20
 
@@ -17,8 +16,8 @@ AUDIT_SAMPLE_SIZE = 20
 def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing amounts from approximate product medians, marking the rows that were filled."""
     orders = Shop(spark, data_dir).unfilled_orders
-    # A sketch depends on the order of its input. The checkpoint keeps a retried task from filling differently.
-    medians = Lookup.of(checkpoint(sketches.approximate_medians(orders)))
+    # A sketch depends on the order of its input. Storing the medians keeps a retried task from filling differently.
+    medians = measure(sketches.approximate_medians(orders))
     return fill_amounts(orders, medians).selectExpr(
         "order_id",
         "customer_id",

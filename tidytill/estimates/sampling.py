@@ -1,22 +1,62 @@
-"""Repeatable samples."""
+"""Repeatable samples.
+
+Each row gets a ticket from a hash of its values, which shuffles its stratum. The sample is the rows at
+evenly spaced positions of that order, from a random start. Copies of a row share a ticket but take up
+one position each, so every row is equally likely however often it is repeated.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.functions.draws import DEFAULT_SEED, Draws
-from tidytill.operators.joins import join_null_safe
-from tidytill.operators.rows import number_copies, top_per_group
+from tidytill.operators.joins import lookup_join
+from tidytill.sources.tables import measure
+
+_MIN_BANDS = 512
+_BANDS_PER_CORE = 16
+
+
+def _picks(size: int) -> Column:
+    """How many sampled positions fall on the `count` rows that end at position `through` of `total`."""
+
+    def picks_up_to(position: str) -> str:
+        return f"(({position}) * least(total, {size}) + start) DIV total"
+
+    return F.expr(f"int({picks_up_to('through')} - {picks_up_to('through - count')})")
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly `size` rows of each stratum, or all of a smaller one, each with the `sample_weight` it stands for.
 
-    Every row, and every copy of a repeated row, is equally likely. The draw depends only on the rows'
-    values and the seed.
+    The draw depends only on the rows' values and the seed. Tickets are first counted in bands, and only
+    the rows of the few bands that hold a sampled position are shuffled and put in order.
     """
-    ticket = Draws([*rows.columns, "copy_no"], seed).uniform("sample")
-    drawn = top_per_group(number_copies(rows), strata, [ticket, *rows.columns], size, "_drawn")
-    sizes = rows.groupBy(*strata).agg(F.expr(f"count(*) / least(count(*), {size}) AS sample_weight"))
-    return join_null_safe(drawn, sizes, strata, "inner").select(*rows.columns, "sample_weight")
+    bands = max(_MIN_BANDS, _BANDS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    ticketed = rows.select(
+        F.struct(*strata).alias("stratum"),
+        F.struct("*").alias("row"),
+        Draws(rows.columns, seed).uniform("ticket").alias("ticket"),
+    ).withColumn("band", F.floor(F.col("ticket") * bands))
+
+    count, stratum = F.sum("count"), Window.partitionBy("stratum")
+    wanted_bands = (
+        ticketed.groupBy("stratum", "band")
+        .count()
+        .withColumns({"through": count.over(stratum.orderBy("band")), "total": count.over(stratum)})
+        .withColumn("start", F.floor(Draws(["stratum"], seed).uniform("start") * F.col("total")))
+        .where(_picks(size) > 0)
+        .selectExpr("stratum", "band", "total", "start", "through - count AS below")
+    )
+    in_band = Window.partitionBy("stratum", "band").orderBy("ticket", "row")
+    return (
+        lookup_join(ticketed, measure(wanted_bands), ["stratum", "band"], "inner")
+        .groupBy(*wanted_bands.columns, "ticket", "row")
+        .count()
+        .withColumn("through", F.col("below") + count.over(in_band))
+        .select(
+            F.inline(F.array_repeat("row", _picks(size))),
+            F.expr(f"total / least(total, {size}) AS sample_weight"),
+        )
+    )

@@ -1,5 +1,7 @@
 """Missing values, white space and numbers written as text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,19 +17,20 @@ MISSING_TOKENS = (
 WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 WHITESPACE_CLASS = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = rf"^{WHITESPACE_CLASS}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){WHITESPACE_CLASS}*+\z"
 
 
 @column_function
 def text_or_null(text: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """The text, or null if it is exactly one of `tokens`."""
-    return F.when(~text.isin(*tokens), text)
+    """The text, or null if it is exactly one of `tokens`. Most values are too long to need the search."""
+    longest = max((len(token.encode()) for token in tokens), default=0)
+    return F.when((F.octet_length(text) > longest) | ~text.isin(*tokens), text)
 
 
 @column_function
 def finite_or_null(number: Column) -> Column:
     """The number, or null if it is infinite or NaN (which Spark orders above infinity)."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 @column_function
@@ -73,5 +76,5 @@ def contains_text(text: Column, search: str) -> Column:
 @column_function
 def parse_number(text: Column) -> Column:
     """A plain, finite decimal number, else null. A bare cast would also take '12d', '0x1p3' and 'inf'."""
-    stripped = strip_text(text)
-    return F.when(stripped.rlike(_NUMBER), finite_or_null(stripped.try_cast("double")))
+    number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

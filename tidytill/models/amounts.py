@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tidytill.cleaning.orders import product_medians
 from tidytill.functions.money import money_total, round_money
-from tidytill.operators.joins import hot_keys, salted_join
+from tidytill.operators.joins import lookup_join
 from tidytill.quality.catalog import first_listings
 from tidytill.reports.selection import day_literal
-from tidytill.sources.tables import checkpoint, stage
+from tidytill.sources.tables import checkpoint, measure, stage
 
 # Amounts outside this range of units are slips or refunds, which say nothing about quantity.
 _PLAUSIBLE_UNITS = "BETWEEN 0.25 AND 20"
@@ -26,7 +26,7 @@ def _unit_values(training: DataFrame, catalog: DataFrame) -> DataFrame:
     priced = products.where(f"units {_PLAUSIBLE_UNITS}")
     (usual_units,) = priced.agg(F.coalesce(F.try_divide(money_total("units"), F.count("*")), F.lit(1.0))).first()
     unit_value = f"IF(units {_PLAUSIBLE_UNITS}, unit_price, median_amount / {usual_units}D) AS unit_value"
-    return stage(products.selectExpr("product", "median_amount", unit_value))
+    return products.selectExpr("product", "median_amount", unit_value)
 
 
 def _usual_quantities(examples: DataFrame) -> tuple[DataFrame, float]:
@@ -38,7 +38,11 @@ def _usual_quantities(examples: DataFrame) -> tuple[DataFrame, float]:
     customers = checkpoint(
         examples.where(f"customer_id IS NOT NULL AND units {_PLAUSIBLE_UNITS}")
         .groupBy("customer_id")
-        .agg(F.expr("count(*) AS n"), money_total("units").alias("total"), money_total("units * units").alias("squares"))
+        .agg(
+            F.expr("count(*) AS n"),
+            money_total("units").alias("total"),
+            money_total("units * units").alias("squares"),
+        )
     )
     groups, count, sum_of_means, sum_of_squared_means, sum_of_inverses, scatter = customers.agg(
         F.count("*"),
@@ -62,10 +66,10 @@ def predict_amounts(kept: DataFrame, catalog: DataFrame, cutoff: date | None) ->
     role = F.when(F.expr("amount IS NULL"), "missing").when(F.col("order_date") >= day_literal(cutoff), "held_out")
     orders = stage(kept.select("order_id", "customer_id", "product", "order_date", role.alias("row_role"), "amount"))
     products = _unit_values(orders.where("row_role IS NULL"), catalog)
-    valued = orders.join(products, "product", "left")
+    valued = lookup_join(orders, measure(products), ["product"])
     examples = valued.where("row_role IS NULL").withColumn("units", F.try_divide("amount", "unit_value"))
     quantities, mean_quantity = _usual_quantities(examples)
-    asked = salted_join(valued.where("row_role IS NOT NULL"), quantities, ["customer_id"], hot=hot_keys(orders, "customer_id"))
+    asked = lookup_join(valued.where("row_role IS NOT NULL"), measure(quantities), ["customer_id"])
     return asked.select(
         "order_id",
         "customer_id",
@@ -81,6 +85,7 @@ def predict_amounts(kept: DataFrame, catalog: DataFrame, cutoff: date | None) ->
 def evaluate(predictions: DataFrame) -> dict[str, float]:
     """The mean absolute error on held-out orders of the model, and of the product's median."""
     errors = predictions.selectExpr(
-        "avg(abs(predicted_amount - known_amount)) AS model_error", "avg(abs(median_amount - known_amount)) AS median_error"
+        "avg(abs(predicted_amount - known_amount)) AS model_error",
+        "avg(abs(median_amount - known_amount)) AS median_error",
     )
     return errors.first().asDict()

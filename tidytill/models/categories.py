@@ -8,10 +8,11 @@ traits and pasted notes do not. Runs rather than words keep misspelt names recog
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.ranking import rank_rows
 from tidytill.operators.rows import first_per_key
 from tidytill.quality.catalog import first_listings, orders_per_product
-from tidytill.sources.tables import checkpoint, stage
+from tidytill.sources.tables import checkpoint, measure
 
 HOLD_OUT_EVERY = 5
 
@@ -31,7 +32,7 @@ def _letter_runs(texts: DataFrame, key: str) -> DataFrame:
 def classify(texts: DataFrame, training: DataFrame) -> DataFrame:
     """Add to each row the `predicted_category` of its `product`, learned from (product, category) rows."""
     purity = F.col("count") / (F.sum("count").over(Window.partitionBy("run")) + 1)
-    votes = stage(
+    votes = measure(
         _letter_runs(training, "category")
         .groupBy("run", "category")
         .count()
@@ -41,7 +42,8 @@ def classify(texts: DataFrame, training: DataFrame) -> DataFrame:
     commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1).select("category")
 
     numbered = checkpoint(texts.withColumn("text_no", F.monotonically_increasing_id()))
-    tallies = _letter_runs(numbered, "text_no").join(votes, "run").groupBy("text_no", "category").agg(F.sum("vote").alias("votes"))
+    ballots = lookup_join(_letter_runs(numbered, "text_no"), votes, ["run"], "inner")
+    tallies = ballots.groupBy("text_no", "category").agg(F.sum("vote").alias("votes"))
     winners = first_per_key(tallies, ["text_no"], [F.desc("votes"), "category"])
     return numbered.join(winners, "text_no", "left").select(
         *texts.columns, F.coalesce("category", commonest.scalar()).alias("predicted_category")

@@ -6,26 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.models.classification import area_under_roc, fit_logistic
-from tidytill.operators.joins import hot_keys, salted_join
+from tidytill.operators.joins import lookup_join
 from tidytill.quality.catalog import first_listings
 from tidytill.reports.selection import COMPLETED, day_literal
-from tidytill.sources.tables import checkpoint, stage
+from tidytill.sources.tables import Measured, checkpoint, measure, stage
+
+_ORDER_COLUMNS = ("order_id", "customer_id", "product", "order_date", "status")
 
 # A customer or category starts out as if it had this many orders that ended like the average one.
 _PRIOR_ORDERS = 5
 
 
-def _track_records(outcomes: DataFrame, key: str, prefix: str) -> DataFrame:
-    return outcomes.groupBy(key).agg(
-        F.expr(f"sum(count) AS {prefix}_orders"), F.expr(f"sum(IF(is_completed, count, 0)) AS {prefix}_completed")
-    )
+def _track_records(outcomes: DataFrame, key: str, prefix: str) -> Measured:
+    totals = {f"{prefix}_orders": "sum(count)", f"{prefix}_completed": "sum(IF(is_completed, count, 0))"}
+    return measure(outcomes.groupBy(key).agg(*(F.expr(total).alias(name) for name, total in totals.items())))
 
 
 def _log_odds(prefix: str, overall_rate: float) -> Column:
     """The smoothed odds of completion in a track record, without the order that is being judged."""
-    completed = f"coalesce({prefix}_completed - own_completed, 0)"
-    failed = f"coalesce({prefix}_orders - own_orders, 0) - {completed}"
-    return F.expr(f"ln(({completed} + {_PRIOR_ORDERS * overall_rate}D) / ({failed} + {_PRIOR_ORDERS * (1 - overall_rate)}D))")
+    completed = F.expr(f"coalesce({prefix}_completed - own_completed, 0)")
+    failed = F.expr(f"coalesce({prefix}_orders - own_orders, 0)") - completed
+    return F.log((completed + _PRIOR_ORDERS * overall_rate) / (failed + _PRIOR_ORDERS * (1 - overall_rate)))
 
 
 def predict_completion(orders: DataFrame, catalog: DataFrame, cutoff: date | None) -> DataFrame:
@@ -34,36 +35,29 @@ def predict_completion(orders: DataFrame, catalog: DataFrame, cutoff: date | Non
     It weighs the track records of the order's customer and category, both taken from settled orders
     before the cutoff.
     """
-    categories = first_listings(catalog).select("product", "category")
-    is_recent = F.col("order_date") >= day_literal(cutoff)
-    orders = stage(
-        orders.join(categories, "product", "left").selectExpr(
-            "order_id", "customer_id", "product", "order_date", "status", "coalesce(category, '') AS category"
-        )
-    )
+    categorized = lookup_join(orders, measure(first_listings(catalog).select("product", "category")), ["product"])
+    orders = stage(categorized.selectExpr(*_ORDER_COLUMNS, "coalesce(category, '') AS category"))
+    is_recent, is_pending = F.col("order_date") >= day_literal(cutoff), F.col("status") == "pending"
     outcomes = checkpoint(
-        orders.where(~is_recent & (F.col("status") != "pending"))
+        orders.where(~is_recent & ~is_pending)
         .groupBy("customer_id", "category", F.expr(COMPLETED).alias("is_completed"))
         .count()
     )
-    (overall_rate,) = outcomes.selectExpr("coalesce((sum(IF(is_completed, count, 0)) + 1) / (sum(count) + 2), 0.5D)").first()
+    smoothed_rate = "coalesce((sum(IF(is_completed, count, 0)) + 1) / (sum(count) + 2), 0.5D)"
+    (overall_rate,) = outcomes.selectExpr(smoothed_rate).first()
     by_customer = _track_records(outcomes, "customer_id", "customer")
-    by_category = stage(_track_records(outcomes, "category", "category"))
+    by_category = _track_records(outcomes, "category", "category")
 
-    examples = (
-        outcomes.join(by_customer, "customer_id", "left")
-        .join(by_category, "category", "left")
-        .selectExpr("*", "1 AS own_orders", "int(is_completed) AS own_completed")
-    )
+    def with_track_records(rows: DataFrame) -> DataFrame:
+        return lookup_join(lookup_join(rows, by_customer, ["customer_id"]), by_category, ["category"])
+
+    examples = with_track_records(outcomes).selectExpr("*", "1 AS own_orders", "int(is_completed) AS own_completed")
     features = {f"{prefix}_odds": _log_odds(prefix, overall_rate) for prefix in ("customer", "category")}
     probability = fit_logistic(examples, features, "is_completed", weight="count")
-
-    open_orders = orders.where(is_recent | (F.col("status") == "pending"))
     return (
-        salted_join(open_orders, by_customer, ["customer_id"], hot=hot_keys(orders, "customer_id"))
-        .join(by_category, "category", "left")
+        with_track_records(orders.where(is_recent | is_pending))
         .selectExpr("*", "0 AS own_orders", "0 AS own_completed")
-        .select("order_id", "customer_id", "product", "order_date", "status", probability.alias("completion_probability"))
+        .select(*_ORDER_COLUMNS, probability.alias("completion_probability"))
     )
 
 

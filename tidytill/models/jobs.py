@@ -44,8 +44,8 @@ def learned_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = segments.SEGMENTS) -> DataFrame:
     """Group buying customers into `count` segments of similar recency, frequency and spend."""
-    shop = Shop(spark, data_dir)
-    segmented = segments.segment_customers(buying_profiles(shop.orders, shop.latest_date), count)
+    profiles = buying_profiles(*Shop(spark, data_dir).orders_and_latest_date())
+    segmented = segments.segment_customers(profiles, count)
     for segment in sorted(segments.describe(segmented).collect()):
         log.info("Customer segment: %s", segment.asDict())
     return segmented

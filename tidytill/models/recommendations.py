@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.rows import first_per_key, top_per_group
 from tidytill.operators.summaries import side_by_side
 from tidytill.quality.catalog import first_listings
 from tidytill.reports.selection import day_literal, purchases
-from tidytill.sources.tables import checkpoint, stage
+from tidytill.sources.tables import checkpoint, measure, stage
 
 PICKS = 5
 
@@ -28,8 +29,7 @@ class Recommender:
         self.picks = picks
         listed = first_listings(catalog).selectExpr("product", "concat('likes ', coalesce(category, '')) AS taste")
         bought = stage(
-            purchases(orders)
-            .join(listed, "product")
+            lookup_join(purchases(orders), measure(listed), ["product"], "inner")
             .groupBy("customer_id", "product", "taste")
             .agg((F.min("order_date") < day_literal(cutoff)).alias("is_earlier"))
         )
@@ -43,7 +43,7 @@ class Recommender:
         )
         favourite = [F.desc("count"), F.xxhash64("customer_id", "taste"), "taste"]
         self.customers = checkpoint(first_per_key(by_taste, ["customer_id"], favourite).drop("count"))
-        self.charts = stage(self._charts())
+        self.charts = measure(self._charts())
 
     def _charts(self) -> DataFrame:
         """A ranked product list for each taste and one for 'everyone'. The catalogue bounds their length."""
@@ -51,9 +51,10 @@ class Recommender:
         sizes = members.groupBy("chart").agg(F.expr("count(*) AS customers"))
         buyers = self.owned.join(members, "customer_id").groupBy("chart", "product").agg(F.expr("count(*) AS buyers"))
         overall = "max(IF(chart = 'everyone', buyers / customers, NULL)) OVER (PARTITION BY product)"
+        score = f"(buyers + {_PRIOR_CUSTOMERS} * {overall}) / (customers + {_PRIOR_CUSTOMERS})"
         return (
             buyers.join(sizes, "chart")
-            .selectExpr("chart", "product", f"(buyers + {_PRIOR_CUSTOMERS} * {overall}) / (customers + {_PRIOR_CUSTOMERS}) AS score")
+            .selectExpr("chart", "product", f"{score} AS score")
             .withColumn("place", F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("score"), "product")))
         )
 
@@ -63,12 +64,10 @@ class Recommender:
         Whoever owns n products finds them among the first n + `picks` places, so the candidates grow
         with the purchases rather than with customers times products.
         """
-        candidates = (
-            self.customers.selectExpr("*", f"explode({charts}) AS chart")
-            .selectExpr("customer_id", "chart", f"explode(sequence(1, int(num_owned) + {self.picks})) AS place")
-            .join(self.charts, ["chart", "place"])
-            .selectExpr("customer_id", "product", "score")
+        places = self.customers.withColumn("chart", F.expr(f"explode({charts})")).selectExpr(
+            "customer_id", "chart", f"explode(sequence(1, int(num_owned) + {self.picks})) AS place"
         )
+        candidates = lookup_join(places, self.charts, ["chart", "place"], "inner").drop("chart", "place")
         # An owned product joins its candidates with a null score, which rules it out.
         unowned = (
             candidates.unionByName(self.owned, allowMissingColumns=True)
@@ -85,9 +84,12 @@ class Recommender:
         return self._best_unowned("array(taste, 'everyone')")
 
     def evaluate(self, recommendations: DataFrame) -> dict[str, float]:
-        """Of the customers who later bought something recommendable: the share for whom a recommendation was
-        right, and the share for whom a best-seller would have been."""
-        wanted = self.bought_later.join(self.charts, "product", "semi")
+        """The hit rates of the recommendations and of plain best-sellers.
+
+        A hit rate is the share who bought one of their picks, among the customers who later bought
+        anything that could have been picked.
+        """
+        wanted = lookup_join(self.bought_later, self.charts, ["product"], "semi")
 
         def hits(picks: DataFrame, name: str) -> DataFrame:
             return wanted.join(picks, ["customer_id", "product"]).selectExpr(f"count(DISTINCT customer_id) AS {name}")

@@ -1,30 +1,15 @@
 """Joins for tables that cannot be aggregated first."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+from tidytill.sources.tables import Measured
 
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
-_ROW_OVERHEAD_BYTES = 48
-
-
-class Lookup(NamedTuple):
-    """A table to join others to, and whether it was measured to be small enough for a broadcast."""
-
-    rows: DataFrame
-    is_small: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> "Lookup":
-        """Measure a stored table of flat columns."""
-        widths = " + ".join(f"coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in rows.dtypes)
-        (size,) = rows.selectExpr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {widths}), 0)").first()
-        return cls(rows, size <= max_bytes)
+_MIN_SALTS = 32
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -34,28 +19,41 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most 100 key values, among them those that hold about a hundredth of the rows or more.
+def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that at most 100 keys meet, among them those that hold about a hundredth of the facts or more.
 
-    The answer comes from a sample. It only steers where rows are sent, never which rows result.
+    It comes from a sample, and only steers where rows are sent, never which rows result.
     """
-    sample = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
-    return sample.freqItems([key], _HOT_SHARE).first()[0]
+    # Equal keys of different types hash differently, so both sides of a join use the facts' types.
+    types = facts.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+    sample = facts.select(key_hash.alias("key_hash")).sample(_SAMPLED_SHARE, seed=0)
+    return key_hash.isin(sample.freqItems(["key_hash"], _HOT_SHARE).first()[0])
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence | None = None
-) -> DataFrame:
-    """An inner or left equi-join in which no value of the first key gathers its facts in one task.
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti equi-join in which no key gathers all its facts in one task.
 
     Facts with a hot or null key are salted with the number of the partition that they come from,
     which is the same when a task is retried and also spreads rows that are exact copies. The lookup
-    rows of hot keys are repeated for every salt. Pass `hot` if it is known or cheaper to find elsewhere.
+    rows of hot keys are repeated for every salt. Both sides are shuffled right before the join, so
+    adaptive execution can split what lesser keys pile up.
     """
-    key = F.col(keys[0])
-    is_hot = key.isin(list(hot_keys(facts, keys[0]) if hot is None else hot))
-    salts = max(facts.sparkSession.sparkContext.defaultParallelism, 32)
-    spread = facts.withColumn("_salt", F.when(key.isNull() | is_hot, F.spark_partition_id() % salts).otherwise(0))
+    is_hot, is_null = _is_hot(facts, keys), F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salts = max(facts.sparkSession.sparkContext.defaultParallelism, _MIN_SALTS)
+    spread = facts.withColumn("_salt", F.when(is_null | is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join skewed facts to a table: by broadcast if it was measured to be small, and else by `salted_join`.
+
+    The columns are those of the facts, followed by the lookup's other columns.
+    """
+    if lookup.is_small:
+        joined = facts.join(F.broadcast(lookup.rows), list(keys), how)
+    else:
+        joined = salted_join(facts, lookup.rows, keys, how)
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

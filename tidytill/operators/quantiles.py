@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytill.sources.tables import Measured
+
 # asinh keeps order and sign and grows like a logarithm: a band spans about 0.1% of its values.
 _BAND = "floor(asinh({value}) * 1024)"
 
@@ -51,7 +53,12 @@ def order_statistics(weighted: DataFrame, keys: Sequence[str], value: str, posit
     )
 
 
-def exact_median(weighted: DataFrame, keys: Sequence[str], value: str, result: str) -> DataFrame:
-    """The exact median per group of a `histogram`; an even count gives the mean of the middle two."""
-    middle = order_statistics(weighted, keys, value, {"low": "(total + 1) DIV 2", "high": "total DIV 2 + 1"})
+def exact_median(weighted: Measured, keys: Sequence[str], value: str, result: str) -> DataFrame:
+    """The exact median per group of a `histogram`; an even count gives the mean of the middle two.
+
+    If the whole histogram is small, so is every group, and Spark's own aggregate saves several shuffles.
+    """
+    if weighted.is_small:
+        return weighted.rows.groupBy(*keys).agg(F.percentile(value, 0.5, F.col("weight")).alias(result))
+    middle = order_statistics(weighted.rows, keys, value, {"low": "(total + 1) DIV 2", "high": "total DIV 2 + 1"})
     return middle.selectExpr(*keys, f"low / 2 + high / 2 AS {result}")

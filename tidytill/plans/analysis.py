@@ -1,51 +1,58 @@
 """The analysis stage, and the whole run from raw files to reports."""
 
 import logging
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.plans.cleaning import read_raw, run_cleaning
+from tidytill.plans.cleaning import Cleaned, read_raw, run_cleaning
 from tidytill.plans.outputs import CLEAN_TABLES, OutputFolder
-from tidytill.quality.reconciliation import log_unmatched
+from tidytill.quality.reconciliation import join_audit, log_unmatched
 from tidytill.reports.files import build_report, report_order
 from tidytill.schemas import REPORTS
-from tidytill.session import concurrently
+from tidytill.session import concurrently, for_each
 from tidytill.sources.folders import fingerprint
-from tidytill.sources.tables import stage
+from tidytill.sources.tables import checkpoint, stage
 from tidytill.sources.text_files import csv_path
 
 log = logging.getLogger(__name__)
 
 
-def run_analysis(spark: SparkSession, processed_dir: str, raw_dir: str, *, resume: bool = False) -> list[str]:
-    """Write the four standard reports into `processed_dir`, from its clean tables and the raw `products.csv`.
-
-    Fails before writing if an input is missing, partly written or has no rows. With `resume`, a report
-    that is complete for these very inputs is left alone. Returns the names of the reports written.
-    """
-    outputs = OutputFolder(spark, processed_dir)
+def _write_reports(
+    outputs: OutputFolder, raw_dir: str, products: DataFrame, just_cleaned: Mapping[str, Cleaned], resume: bool
+) -> list[str]:
+    spark = outputs.spark
     source = fingerprint(spark, *map(outputs.path, CLEAN_TABLES), csv_path(raw_dir, "products"))
     due = [name for name in REPORTS if not (resume and outputs.is_current(name, source))]
     if not due:
         return []
 
-    # Every report scans these tables, so their CSV text is parsed into Parquet once.
-    customers, orders, catalog = concurrently(
-        spark,
-        lambda: stage(outputs.read("customers_clean", allow_empty=False)),
-        lambda: stage(outputs.read("orders_clean", allow_empty=False)),
-        lambda: stage(read_raw(spark, raw_dir, "products")),
+    def load(name: str) -> DataFrame:
+        # Every report scans the clean tables, so CSV text is parsed into Parquet once.
+        return just_cleaned[name].rows if name in just_cleaned else stage(outputs.read(name, allow_empty=False))
+
+    tables = concurrently(
+        spark, lambda: load("orders_clean"), lambda: load("customers_clean"), lambda: checkpoint(products)
     )
 
     def write(name: str) -> None:
-        outputs.write(name, build_report(name, orders, customers, catalog).orderBy(*report_order(name)), source)
+        outputs.write(name, build_report(name, *tables).orderBy(*report_order(name)), source)
         log.info("Wrote %s", outputs.path(name))
 
-    concurrently(spark, partial(log_unmatched, orders, customers, catalog), *(partial(write, name) for name in due))
+    concurrently(spark, lambda: log_unmatched(join_audit(*tables)), lambda: for_each(spark, write, due))
     return due
 
 
+def run_analysis(spark: SparkSession, processed_dir: str, raw_dir: str, *, resume: bool = False) -> list[str]:
+    """Write the four standard reports into `processed_dir`, from its clean tables and the raw `products.csv`.
+
+    Fails before writing if an input is missing, partly written or has no rows. With `resume`, a report
+    that is complete for these very inputs is left alone. Returns the names of the reports written.
+    """
+    products = read_raw(spark, raw_dir, "products")
+    return _write_reports(OutputFolder(spark, processed_dir), raw_dir, products, {}, resume)
+
+
 def run_end_to_end(
     spark: SparkSession, raw_dir: str, out_dir: str, *, resume: bool = False, multiline: bool = True
 ) -> list[str]:
@@ -54,6 +61,6 @@ def run_end_to_end(
     A missing or empty input or a missing column stops the run before it writes. With `resume`, it goes
     on where an earlier run on the same inputs stopped. Returns the names of the outputs written.
     """
-    read_raw(spark, raw_dir, "products")
+    products = read_raw(spark, raw_dir, "products")
     cleaned = run_cleaning(spark, raw_dir, out_dir, resume=resume, allow_empty=False, multiline=multiline)
-    return [*cleaned, *run_analysis(spark, out_dir, raw_dir, resume=resume)]
+    return [*cleaned, *_write_reports(OutputFolder(spark, out_dir), raw_dir, products, cleaned, resume)]

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tidytill.operators.rows import missing_to_null
 from tidytill.operators.summaries import count_in_passing
 from tidytill.plans.outputs import OutputFolder
 from tidytill.schemas import CLEAN_ORDERS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
-from tidytill.session import concurrently
+from tidytill.session import for_each
 from tidytill.sources.folders import fingerprint
 from tidytill.sources.tables import stage
 from tidytill.sources.text_files import checked_scan, csv_path
@@ -21,7 +22,12 @@ log = logging.getLogger(__name__)
 
 RAW_FILES = {"customers": RAW_CUSTOMERS, "orders": RAW_ORDERS, "products": RAW_PRODUCTS}
 
-Counts = dict[str, int]
+
+class Cleaned(NamedTuple):
+    """A clean table that has just been written: its rows, cheap to scan again, and what cleaning did to it."""
+
+    rows: DataFrame
+    counts: dict[str, int]
 
 
 def read_raw(
@@ -36,29 +42,35 @@ def _profile(columns: Sequence[str], moment: str) -> dict[str, str]:
     return {f"rows_{moment}": "true"} | {f"{column}_nulls_{moment}": f"{column} IS NULL" for column in columns}
 
 
-def _write_customers(raw: DataFrame, outputs: OutputFolder, source: str) -> Counts:
+def _write_customers(raw: DataFrame, outputs: OutputFolder, source: str) -> Cleaned:
     raw, before = count_in_passing(raw, **_profile(raw.columns, "before"))
-    records, dates = count_in_passing(standardize_customers(raw), unreadable_dates=UNREADABLE_SIGNUP)
-    clean, after = count_in_passing(
+    records, faults = count_in_passing(standardize_customers(raw), unreadable_dates=UNREADABLE_SIGNUP)
+    winners, after = count_in_passing(
         as_clean_customers(dedup_latest(records)), **_profile(raw.columns, "after"), invalid_emails="NOT is_valid_email"
     )
+    clean = stage(winners)
     outputs.write("customers_clean", clean, source)
-    counts = before() | after() | dates()
-    return counts | {"duplicates_removed": counts["rows_before"] - counts["rows_after"]}
+    counts = before() | after() | faults()
+    counts["duplicates_removed"] = counts["rows_before"] - counts["rows_after"]
+    return Cleaned(clean, counts)
 
 
-def _write_orders(raw: DataFrame, outputs: OutputFolder, source: str) -> Counts:
+def _write_orders(raw: DataFrame, outputs: OutputFolder, source: str) -> Cleaned:
     raw, before = count_in_passing(raw, **_profile(raw.columns, "before"))
-    # Filling amounts reads the orders more than once, so the CSV text is parsed into Parquet first.
-    clean, after = count_in_passing(
-        impute_amounts(kept_orders(stage(raw))),
-        **_profile(raw.columns, "after"),
-        amounts_filled="known_amount IS NULL AND amount IS NOT NULL",
-        unreadable_dates=UNREADABLE_ORDER_DATE,
+    kept, faults = count_in_passing(
+        kept_orders(raw), unreadable_dates=UNREADABLE_ORDER_DATE, amounts_missing="amount IS NULL"
     )
-    outputs.write("orders_clean", clean.select(*CLEAN_ORDERS.names), source)
-    counts = before() | after()
-    return counts | {"dropped_keyless": counts["rows_before"] - counts["rows_after"]}
+    # Filling amounts reads the orders more than once, so their text is parsed into Parquet first.
+    clean = impute_amounts(stage(kept.select(*CLEAN_ORDERS.names)))
+    written, after = count_in_passing(clean, **_profile(raw.columns, "after"))
+    outputs.write("orders_clean", written, source)
+    counts = before() | after() | faults()
+    counts["dropped_keyless"] = counts["rows_before"] - counts["rows_after"]
+    counts["amounts_filled"] = counts["amounts_missing"] - counts["amount_nulls_after"]
+    return Cleaned(clean, counts)
+
+
+_WRITERS = {"customers": _write_customers, "orders": _write_orders}
 
 
 def run_cleaning(
@@ -69,20 +81,22 @@ def run_cleaning(
     resume: bool = False,
     allow_empty: bool = True,
     multiline: bool = True,
-) -> dict[str, Counts]:
+) -> dict[str, Cleaned]:
     """Clean `customers.csv` and `orders.csv` of `raw_dir` into `customers_clean.csv` and `orders_clean.csv`.
 
     Both inputs are checked before anything is written. With `resume`, an output that is complete for
-    these very inputs is left alone. Logs and returns the cleaning counts of each output written.
+    these very inputs is left alone. Logs the cleaning counts, and returns each output written by name.
     """
     outputs = OutputFolder(spark, out_dir)
-    steps = {}
-    for name, write in (("customers", _write_customers), ("orders", _write_orders)):
-        source = fingerprint(spark, csv_path(raw_dir, name))
-        if not (resume and outputs.is_current(f"{name}_clean", source)):
-            raw = read_raw(spark, raw_dir, name, allow_empty=allow_empty, multiline=multiline)
-            steps[f"{name}_clean"] = partial(write, raw, outputs, source)
-    written = dict(zip(steps, concurrently(spark, *steps.values())))
-    for name, counts in written.items():
-        log.info("Wrote %s: %s", name, ", ".join(f"{label}={value}" for label, value in counts.items()))
-    return written
+    sources = {name: fingerprint(spark, csv_path(raw_dir, name)) for name in _WRITERS}
+    due = [name for name, source in sources.items() if not (resume and outputs.is_current(f"{name}_clean", source))]
+    read = partial(read_raw, spark, raw_dir, allow_empty=allow_empty, multiline=multiline)
+    raw = for_each(spark, read, due)
+
+    def write(name: str) -> Cleaned:
+        cleaned = _WRITERS[name](raw[name], outputs, sources[name])
+        figures = ", ".join(f"{label}={value}" for label, value in cleaned.counts.items())
+        log.info("Wrote %s: %s", outputs.path(f"{name}_clean"), figures)
+        return cleaned
+
+    return {f"{name}_clean": cleaned for name, cleaned in for_each(spark, write, due).items()}

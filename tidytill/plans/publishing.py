@@ -1,7 +1,5 @@
 """Publishing the stored reports as JSON for a dashboard."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tidytill.operators.summaries import stack
 from tidytill.plans.outputs import OutputFolder
 from tidytill.reports.files import report_order
 from tidytill.schemas import REPORTS
-from tidytill.session import concurrently
+from tidytill.session import for_each
 from tidytill.sources.text_files import json_record, json_sink
 
 
@@ -20,10 +18,10 @@ def publish_reports(spark: SparkSession, processed_dir: str, out_dir: str) -> Da
     A missing, zero-length or partly written report fails the run before anything is published. One that
     has only a header is published without records.
     """
-    stored = OutputFolder(spark, processed_dir)
-    reports = concurrently(spark, *(partial(stored.read, name) for name in REPORTS))
+    reports = for_each(spark, OutputFolder(spark, processed_dir).read, REPORTS)
 
-    def publish(name: str, report: DataFrame) -> DataFrame:
+    def publish(name: str) -> DataFrame:
+        report = reports[name]
         published = json_sink(report.orderBy(*report_order(name)), out_dir, name)
         return rank_rows(published, report_order(name), "row_position").select(
             F.lit(name).alias("report"),
@@ -32,4 +30,4 @@ def publish_reports(spark: SparkSession, processed_dir: str, out_dir: str) -> Da
             json_record(*report.columns).alias("json_record"),
         )
 
-    return stack(concurrently(spark, *(partial(publish, name, report) for name, report in zip(REPORTS, reports))))
+    return stack(for_each(spark, publish, REPORTS).values())

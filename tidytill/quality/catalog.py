@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tidytill.cleaning.orders import amount_histogram
 from tidytill.functions.money import cents
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.rows import first_per_key
+from tidytill.sources.tables import measure
 
 
 def first_listings(catalog: DataFrame) -> DataFrame:
@@ -44,9 +46,8 @@ def price_check(kept: DataFrame, catalog: DataFrame) -> DataFrame:
     prices = first_listings(catalog).select("product", "unit_price", cents("unit_price").alias("price"))
     at_list_price = "paid > 0 AND paid % price = 0"
     return (
-        amount_histogram(kept)
+        lookup_join(amount_histogram(kept), measure(prices.where("price >= 1")), ["product"], "inner")
         .withColumn("paid", cents("amount"))
-        .join(prices.where("price >= 1"), "product")
         .groupBy("product", "unit_price")
         .agg(
             F.expr(f"sum(IF({at_list_price}, weight, 0)) AS list_price_rows"),

@@ -1,5 +1,6 @@
 """Order amounts that lie far from what is usual for their product."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.cleaning.orders import amount_histogram
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.quantiles import exact_median
 from tidytill.operators.summaries import stack
-from tidytill.sources.tables import stage
+from tidytill.sources.tables import Measured, checkpoint, measure, stage
 
 # Scales the median absolute deviation to a standard deviation of normally distributed values.
 _NORMAL_SCALE = 0.6745
@@ -21,39 +23,41 @@ _CLIP_SLACK = 0.001
 MAX_AMOUNTS_IN_MEMORY = 20_000
 
 
+def _by_product(amounts: DataFrame, products: Measured, how: str = "inner") -> DataFrame:
+    return lookup_join(amounts, products, ["product"], how)
+
+
 def amount_outliers(kept: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """Orders whose known amount has a robust z-score beyond `threshold` within their product.
 
-    Scores are worked out per distinct amount. Orders meet only the extreme ones, by product and amount,
-    which spreads a hot product over many tasks.
+    Medians, spreads and scores are worked out per distinct amount, and the orders meet only the extreme ones.
     """
-    amounts = stage(amount_histogram(kept))
-    centred = amounts.join(stage(exact_median(amounts, ["product"], "amount", "median_amount")), "product")
-    distances = centred.selectExpr("product", "abs(amount - median_amount) AS distance", "weight")
-    extremes = stage(
-        centred.join(exact_median(distances, ["product"], "distance", "spread"), "product")
+    amounts = measure(amount_histogram(kept))
+    centred = _by_product(amounts.rows, measure(exact_median(amounts, ["product"], "amount", "median_amount")))
+    distances = measure(centred.selectExpr("product", "abs(amount - median_amount) AS distance", "weight"))
+    extremes = measure(
+        _by_product(centred, measure(exact_median(distances, ["product"], "distance", "spread")))
         .withColumn("score", F.expr(f"try_divide({_NORMAL_SCALE}D * (amount - median_amount), spread)"))
         .where(F.abs("score") > threshold)
         .select("product", "amount", "median_amount", "score")
     )
-    return kept.join(extremes, ["product", "amount"]).select(
-        "order_id", "customer_id", "product", "amount", "median_amount", "score"
-    )
+    orders = kept.select("order_id", "customer_id", "product", "amount")
+    return lookup_join(orders, extremes, ["product", "amount"], "inner")
 
 
-def _clip_in_memory(amounts: DataFrame, passes_done: int) -> DataFrame:
-    """Finish the products in `amounts`, each of which has few enough distinct amounts for one array."""
+def _clip_in_memory(amounts: DataFrame) -> DataFrame:
+    """Clip the products of an `amount_histogram` that have few enough distinct amounts for one array each."""
     deviations, slack = CLIP_DEVIATIONS, _CLIP_SLACK
 
     def clip(values: np.ndarray, weights: np.ndarray) -> tuple[int, int, float]:
-        for passes in count(passes_done):
+        for passes in count():
             total = weights.sum()
             mean = values @ weights / total
             distances = np.abs(values - mean)
-            stays = distances <= deviations * np.sqrt(distances**2 @ weights / total) + slack
-            if stays.all():
+            is_far = distances > deviations * np.sqrt(distances**2 @ weights / total) + slack
+            if not is_far.any():
                 return passes, total, mean
-            values, weights = values[stays], weights[stays]
+            values, weights = values[~is_far], weights[~is_far]
 
     @F.pandas_udf("rounds int, kept_rows long, clipped_mean double")
     def clip_all(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
@@ -67,47 +71,47 @@ def _clip_in_memory(amounts: DataFrame, passes_done: int) -> DataFrame:
     )
 
 
-def _clip_limits(amounts: DataFrame) -> DataFrame:
-    """Per product: the mean, how far from it an amount may lie, and whether all amounts do."""
-    means = amounts.groupBy("product").agg(F.expr("sum(amount * weight) / sum(weight) AS clipped_mean"))
-    deviation = "sqrt(sum(weight * pow(amount - clipped_mean, 2)) / sum(weight))"
-    return (
-        amounts.join(means, "product")
-        .groupBy("product")
-        .agg(
-            F.expr("max(clipped_mean) AS clipped_mean"),
-            F.expr("sum(weight) AS kept_rows"),
-            F.expr(f"{CLIP_DEVIATIONS} * {deviation} + {_CLIP_SLACK}D AS reach"),
-            F.expr("max(abs(amount - clipped_mean)) AS farthest"),
+def _clip_in_passes(kept: DataFrame, products: Measured) -> Iterator[DataFrame]:
+    """Clip `products` by one aggregation per pass, yielding those that each pass finds settled.
+
+    What is left of a product is always a range of amounts, so a pass only narrows `low` and `high`.
+    """
+    amounts = stage(_by_product(kept.select("product", "amount").dropna(), products, "semi"))
+    ranges = products.rows.selectExpr("product", "double('-inf') AS low", "double('inf') AS high")
+    for passes in count():
+        left = _by_product(amounts, Measured(ranges, products.is_small)).where("amount BETWEEN low AND high")
+        summary = checkpoint(
+            left.groupBy("product").agg(
+                F.expr("count(*) AS kept_rows"),
+                F.expr("avg(amount) AS clipped_mean"),
+                F.expr(f"{CLIP_DEVIATIONS} * stddev_pop(amount) + {_CLIP_SLACK}D AS reach"),
+                F.expr("min(amount) AS low"),
+                F.expr("max(amount) AS high"),
+            )
         )
-        .withColumn("is_settled", F.expr("farthest <= reach"))
-    )
+        is_settled = F.expr("greatest(high - clipped_mean, clipped_mean - low) <= reach")
+        yield summary.where(is_settled).selectExpr("product", f"{passes} AS rounds", "kept_rows", "clipped_mean")
+        ranges = summary.where(~is_settled).selectExpr(
+            "product", "greatest(low, clipped_mean - reach) AS low", "least(high, clipped_mean + reach) AS high"
+        )
+        if ranges.isEmpty():
+            return
 
 
 def clipped_means(kept: DataFrame, max_in_memory: int = MAX_AMOUNTS_IN_MEMORY) -> DataFrame:
     """Each product's mean known amount after repeatedly removing those beyond three deviations.
 
     A product with at most `max_in_memory` distinct amounts runs all its passes inside one task. Larger
-    ones are clipped one distributed pass at a time, until they settle or have become that small.
+    ones are clipped by the whole cluster, one pass at a time.
     """
-    amounts = stage(amount_histogram(kept))
-    totals = amounts.groupBy("product").agg(F.expr("sum(weight) AS all_rows"))
-    finished = []
-    for passes_done in count():
-        large = stage(amounts.groupBy("product").count().where(F.col("count") > max_in_memory))
-        finished.append(_clip_in_memory(amounts.join(large, "product", "anti"), passes_done))
-        if large.isEmpty():
-            break
-        limits = stage(_clip_limits(amounts.join(large, "product", "semi")))
-        settled = limits.where("is_settled").withColumn("rounds", F.lit(passes_done))
-        finished.append(settled.select("product", "rounds", "kept_rows", "clipped_mean"))
-        amounts = stage(
-            amounts.join(limits.where("NOT is_settled"), "product")
-            .where("abs(amount - clipped_mean) <= reach")
-            .select("product", "amount", "weight")
-        )
+    amounts = checkpoint(amount_histogram(kept))
+    sizes = amounts.groupBy("product").agg(F.expr("sum(weight) AS all_rows"), F.expr("count(*) AS distinct_amounts"))
+    large = measure(sizes.where(F.col("distinct_amounts") > max_in_memory))
+    clipped = [_clip_in_memory(_by_product(amounts, large, "anti"))]
+    if not large.rows.isEmpty():
+        clipped.extend(_clip_in_passes(kept, large))
     return (
-        stack(finished)
-        .join(totals, "product")
+        stack(clipped)
+        .join(sizes, "product")
         .selectExpr("product", "rounds", "kept_rows", "all_rows - kept_rows AS removed_rows", "clipped_mean")
     )

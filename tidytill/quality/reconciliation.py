@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.money import money_sum
+from tidytill.operators.joins import lookup_join
+from tidytill.operators.summaries import count_matching
 from tidytill.reports.enrichment import with_listings
 from tidytill.reports.sales import TOP_CUSTOMERS, by_spend
 from tidytill.reports.selection import COMPLETED
-from tidytill.sources.tables import checkpoint
+from tidytill.sources.tables import checkpoint, measure
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +29,11 @@ _EXCLUSIONS = {
 
 
 def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row on the enriched orders: their number, how many repeated catalogue names added, and how many
-    lack a customer name or a category. Computed from counts, without building the join."""
+    """One row on the enriched orders, computed from counts without building them.
+
+    It gives their number, how many of them repeated catalogue names added, and how many lack a customer
+    name or a category.
+    """
     listed = catalog.groupBy(F.col("product_name").alias("product")).agg(
         F.expr("count(*) AS listings"), F.expr("count_if(category IS NULL) AS uncategorized")
     )
@@ -39,7 +44,7 @@ def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> D
         "unmatched_products": "uncategorized",
     }
     return (
-        orders.join(listed, "product", "left")
+        lookup_join(orders, measure(listed), ["product"])
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS num_rows"),
@@ -51,11 +56,16 @@ def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> D
     )
 
 
-def log_unmatched(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> None:
-    """Log how many enriched orders have no customer and no product."""
-    audit = join_audit(orders, customers, catalog).first()
-    log.info("Orders without a matching customer: %d", audit.unmatched_customers)
-    log.info("Orders without a matching product: %d", audit.unmatched_products)
+def count_unmatched(enriched: DataFrame) -> DataFrame:
+    """The two unmatched counts of `join_audit`, for a caller that has the enriched orders."""
+    return count_matching(enriched, unmatched_customers="name IS NULL", unmatched_products="category IS NULL")
+
+
+def log_unmatched(audit: DataFrame) -> None:
+    """Log the unmatched counts of `join_audit` or `count_unmatched`."""
+    counts = audit.first()
+    log.info("Orders without a matching customer: %d", counts.unmatched_customers)
+    log.info("Orders without a matching product: %d", counts.unmatched_products)
 
 
 def _outcome(reasons: dict[str, str]) -> str:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.operators.cooccurrence import count_cooccurrences
+from tidytill.operators.joins import lookup_join
 from tidytill.reports.selection import purchases
-from tidytill.sources.tables import checkpoint, stage
+from tidytill.sources.tables import checkpoint, measure
 
 MIN_BASKETS = 2
 
@@ -17,10 +18,9 @@ def bought_together(orders: DataFrame, catalog: DataFrame, min_baskets: int = MI
     at most once, so the catalogue bounds its size however many orders lie behind it.
     """
     names = catalog.selectExpr("product_name AS product").dropna().distinct()
-    codes = stage(names.withColumn("code", F.monotonically_increasing_id()))
+    codes = measure(names.withColumn("code", F.monotonically_increasing_id()))
     baskets = checkpoint(
-        purchases(orders)
-        .join(codes, "product")
+        lookup_join(purchases(orders), codes, ["product"], "inner")
         .select("customer_id", "order_date", "code")
         .distinct()
         .repartition(orders.sparkSession.sparkContext.defaultParallelism, "customer_id", "order_date")
@@ -28,7 +28,7 @@ def bought_together(orders: DataFrame, catalog: DataFrame, min_baskets: int = MI
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .select("codes")
     )
-    support = baskets.selectExpr("explode(codes) AS code").groupBy("code").count().join(codes, "code")
+    support = baskets.selectExpr("explode(codes) AS code").groupBy("code").count().join(codes.rows, "code")
 
     def side(letter: str) -> DataFrame:
         return support.selectExpr(f"code AS item_{letter}", f"struct(product, count AS baskets) AS {letter}")

@@ -1,35 +1,28 @@
 """Matching orders to customers and to the catalogue. Matches are exact, and unmatched orders stay."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.operators.joins import salted_join
+from tidytill.operators.joins import lookup_join
+from tidytill.sources.tables import measure
 
 # How many orders with an id a group of `with_listings` rows stands for.
 LISTED_ORDERS = "sum(IF(order_id IS NULL, 0, listings)) AS num_orders"
 
 
-def join_customers(orders: DataFrame, customers: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
-    """Add the customer's columns to every order, spreading the orders of very large accounts."""
-    added = [name for name in customers.columns if name != "customer_id"]
-    return salted_join(orders, customers, ["customer_id"], hot=hot).select(*orders.columns, *added)
+def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the customer's columns to every order."""
+    return lookup_join(orders, measure(customers), ["customer_id"])
 
 
 def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per order and catalogue row of the same name: a name listed twice doubles its orders.
-
-    Spark broadcasts the catalogue while its files are small enough, and splits hot products otherwise.
-    """
-    return orders.join(catalog, F.expr("product = product_name"), "left")
+    """One row per order and catalogue row of the same name: a name listed twice doubles its orders."""
+    return lookup_join(orders, measure(catalog.selectExpr("product_name AS product", "*")), ["product"])
 
 
-def enrich_orders(
-    orders: DataFrame, customers: DataFrame, catalog: DataFrame, hot: Sequence[str] | None = None
-) -> DataFrame:
-    """Every order with all customer and catalogue columns. `hot` names the largest accounts, if known."""
-    return join_products(join_customers(orders, customers, hot), catalog)
+def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every order with all customer and catalogue columns."""
+    return join_products(join_customers(orders, customers), catalog)
 
 
 def with_listings(orders: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
@@ -39,7 +32,7 @@ def with_listings(orders: DataFrame, catalog: DataFrame, *columns: str) -> DataF
     for (1 if the product is unknown). Reports use it as a weight.
     """
     listed = catalog.groupBy(F.col("product_name").alias("product"), *columns).agg(F.expr("count(*) AS listings"))
-    return orders.join(listed, "product", "left").withColumn("listings", F.expr("coalesce(listings, 1)"))
+    return lookup_join(orders, measure(listed), ["product"]).withColumn("listings", F.expr("coalesce(listings, 1)"))
 
 
 def categorized(orders: DataFrame, catalog: DataFrame) -> DataFrame:

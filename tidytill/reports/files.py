@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tidytill.operators.summaries import stack
 from tidytill.reports import sales
 from tidytill.reports.selection import CHURN_DAYS, latest_order_date, recency_cutoff
 from tidytill.schemas import REPORTS
-from tidytill.session import concurrently
+from tidytill.session import for_each
 from tidytill.sources.text_files import csv_sink
 
 log = logging.getLogger(__name__)
@@ -62,7 +61,7 @@ def write_standard_reports(
     def write(name: str) -> DataFrame:
         return write_report(build_report(name, orders, customers, catalog), folder, name)
 
-    return dict(zip(REPORTS, concurrently(orders.sparkSession, *(partial(write, name) for name in REPORTS))))
+    return for_each(orders.sparkSession, write, REPORTS)
 
 
 def as_measures(reports: Mapping[str, DataFrame]) -> DataFrame:

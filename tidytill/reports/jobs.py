@@ -4,8 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.operators.joins import hot_keys
-from tidytill.quality.reconciliation import log_unmatched
+from tidytill.quality.reconciliation import count_unmatched, log_unmatched
 from tidytill.reports import baskets, customers, dashboard, enrichment, products, retention, sales, trends
 from tidytill.reports.files import announced_cutoff, write_report
 from tidytill.reports.selection import CHURN_DAYS, completed, day_literal, filter_recent, recency_cutoff
@@ -20,8 +19,9 @@ SAVED_SEARCHES = ("MAR", "île", "ËBREK", "k, ")
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach customer and catalogue columns to every clean order, and log how many found no match."""
     shop = Shop(spark, data_dir)
-    log_unmatched(shop.unfilled_orders, shop.customers, shop.catalog)
-    return enrichment.enrich_orders(shop.orders, shop.customers, shop.catalog, hot_keys(shop.raw_orders, "customer_id"))
+    enriched = enrichment.enrich_orders(shop.orders, shop.customers, shop.catalog)
+    log_unmatched(count_unmatched(enriched))
+    return enriched
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,8 +32,8 @@ def monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _top_customers(shop: Shop, limit: int = sales.TOP_CUSTOMERS, churn_days: int = CHURN_DAYS) -> DataFrame:
-    cutoff = announced_cutoff(shop.latest_date, churn_days)
-    return sales.top_customers(shop.orders, shop.customers, shop.catalog, cutoff, limit)
+    orders, latest = shop.orders_and_latest_date()
+    return sales.top_customers(orders, shop.customers, shop.catalog, announced_cutoff(latest, churn_days), limit)
 
 
 def top_customers(
@@ -100,9 +100,9 @@ def category_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_completed_orders(spark: SparkSession, data_dir: str, days: int = CHURN_DAYS) -> DataFrame:
     """Extract the completed orders of the last `days`, counted back from the data's own latest date."""
-    shop = Shop(spark, data_dir)
-    cutoff = recency_cutoff(shop.latest_date, days)
-    return filter_recent(completed(shop.orders), cutoff).withColumn("cutoff_date", day_literal(cutoff))
+    orders, latest = Shop(spark, data_dir).orders_and_latest_date()
+    cutoff = recency_cutoff(latest, days)
+    return filter_recent(completed(orders), cutoff).withColumn("cutoff_date", day_literal(cutoff))
 
 
 def customer_churn_flags(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:
@@ -120,14 +120,14 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_region(spark: SparkSession, data_dir: str, limit: int = sales.TOP_CUSTOMERS) -> DataFrame:
     """List each region's highest-spending customers, with churn flags."""
     shop = Shop(spark, data_dir)
-    spend = sales.customer_spend(shop.orders, shop.customers, shop.catalog)
-    return customers.top_by_region(spend, recency_cutoff(shop.latest_date), limit)
+    orders, latest = shop.orders_and_latest_date()
+    spend = sales.customer_spend(orders, shop.customers, shop.catalog)
+    return customers.top_by_region(spend, recency_cutoff(latest), limit)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and spend; equal values score alike."""
-    shop = Shop(spark, data_dir)
-    return customers.rfm_scores(customers.buying_profiles(shop.orders, shop.latest_date))
+    return customers.rfm_scores(customers.buying_profiles(*Shop(spark, data_dir).orders_and_latest_date()))
 
 
 def customer_active_spells(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:

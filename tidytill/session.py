@@ -1,11 +1,15 @@
 """Session helpers. Jobs accept any session and depend on neither its time zone nor its ANSI mode."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_Result = TypeVar("_Result")
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,3 +38,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, action: Callable[[str], _Result], names: Iterable[str]) -> dict[str, _Result]:
+    """Run the action `concurrently` for every name, and return the results by name."""
+    names = list(names)
+    return dict(zip(names, concurrently(spark, *(partial(action, name) for name in names))))

@@ -9,13 +9,18 @@ from tidytill.cleaning.customers import as_clean_customers, dedup_latest, standa
 from tidytill.cleaning.orders import impute_amounts, kept_orders
 from tidytill.functions.dates import parse_order_date
 from tidytill.operators.rows import missing_to_null
-from tidytill.reports.selection import latest_order_date
+from tidytill.reports.selection import dated, latest_order_date
 from tidytill.schemas import CLEAN_ORDERS
+from tidytill.session import concurrently
 from tidytill.sources.tables import read_input
 
 
 class Shop:
-    """Views of the Parquet tables in `data_dir`. Only the product medians and `latest_date` are computed eagerly."""
+    """Lazy views of the Parquet tables in `data_dir`.
+
+    Two small results are computed on first use and then kept: the product medians behind `orders`, and
+    `latest_date`.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -65,8 +70,18 @@ class Shop:
         """The clean order table."""
         return self.filled_orders.select(*CLEAN_ORDERS.names)
 
+    @cached_property
+    def order_days(self) -> DataFrame:
+        """The `order_date` of each readable date text among the orders. Each text is parsed once, not once per order."""
+        texts = self.unfilled_orders.select("date_text").distinct()
+        return dated(texts.withColumn("order_date", parse_order_date("date_text")))
+
     @cached_property
     def latest_date(self) -> date | None:
         """The latest order date of any status, which stands for "today" in all recency rules."""
-        spellings = self.unfilled_orders.select("date_text").distinct()
-        return latest_order_date(spellings.withColumn("order_date", parse_order_date("date_text")))
+        return latest_order_date(self.order_days)
+
+    def orders_and_latest_date(self) -> tuple[DataFrame, date | None]:
+        """`orders` and `latest_date`, with the two scans that they need run side by side."""
+        orders, latest = concurrently(self.spark, lambda: self.orders, lambda: self.latest_date)
+        return orders, latest

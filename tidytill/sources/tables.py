@@ -1,10 +1,19 @@
 """Parquet tables, and durable intermediate results that survive the loss of an executor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tidytill.schemas import INPUT_TABLES
 from tidytill.sources.folders import child, scratch_folder, shared_folder
 
+# The session setting that says up to how many bytes a table may be broadcast or handled by one task.
+SMALL_TABLE_SETTING = "spark.tidytill.smallTableBytes"
+_DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 48
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them, called `<name>.parquet`."""
@@ -39,3 +48,25 @@ def stage(rows: DataFrame) -> DataFrame:
     path = child(scratch_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Measured(NamedTuple):
+    """Stored rows, and whether they were found small enough for the memory of one task."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def _width(field: StructField) -> str:
+    if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+        return f"coalesce(octet_length(string(`{field.name}`)), 0)"
+    return "8"
+
+
+def measure(rows: DataFrame) -> Measured:
+    """`checkpoint` the rows and add up their bytes on the way, so that the size is known and not estimated."""
+    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_width, rows.schema)])
+    size = Observation()
+    stored = checkpoint(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    return Measured(stored, size.get["bytes"] <= limit)

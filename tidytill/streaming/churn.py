@@ -12,6 +12,9 @@ from tidytill.sources.batches import KeyedTable, stored_once
 from tidytill.sources.folders import child
 from tidytill.sources.tables import stage
 
+_PURCHASE_DAY_SCHEMA = "customer_id string, order_date date"
+_ALERT_SCHEMA = "customer_id string, last_purchase_date date, churn_date date, returned_date date"
+
 
 def _churn_date() -> Column:
     return F.date_add("order_date", CHURN_DAYS + 1)
@@ -42,11 +45,11 @@ class ChurnAlerts:
     def __init__(self, shop: Shop, folder: str):
         self.folder = folder
         spark = shop.spark
-        self.export_end = latest_order_date(stored_once(_latest(shop.unfilled_orders), child(folder, "export_end")))
+        export_end = stored_once(spark, child(folder, "export_end"), lambda: _latest(shop.order_days))
+        self.export_end = latest_order_date(export_end)
         self.clock = KeyedTable(spark, child(folder, "feed_end"), "order_date date", ["order_date"])
-        self.days = KeyedTable(spark, child(folder, "purchase_days"), "customer_id string, order_date date", ["customer_id"])
-        schema = "customer_id string, last_purchase_date date, churn_date date, returned_date date"
-        self.alerts = KeyedTable(spark, child(folder, "churn_alerts"), schema, ["customer_id"])
+        self.days = KeyedTable(spark, child(folder, "purchase_days"), _PURCHASE_DAY_SCHEMA, ["customer_id"])
+        self.alerts = KeyedTable(spark, child(folder, "churn_alerts"), _ALERT_SCHEMA, ["customer_id"])
         self.days.replace(0, self._open_days(shop.unfilled_orders))
 
     def _open_days(self, orders: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.customers import RECORD_COLUMNS, as_clean_customers, precedence, standardize_customers
 from tidytill.cleaning.orders import standardize_orders
 from tidytill.functions.emails import validate_email
-from tidytill.operators.joins import hot_keys, salted_join
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.summaries import stack
 from tidytill.schemas import CLEAN_CUSTOMERS, ddl
 from tidytill.sources.batches import AppendTable, KeyedTable, MessageLog, sent_span
 from tidytill.sources.folders import child
+from tidytill.sources.tables import measure
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
@@ -56,11 +57,11 @@ def both_feeds(order_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     return stack([orders, updates]).where("customer_id IS NOT NULL")
 
 
-def pair_within_a_day(orders: DataFrame, updates: DataFrame, hot: list[str]) -> DataFrame:
+def pair_within_a_day(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Pair order and customer messages of one customer that were sent at most 24 hours apart.
 
     An update is offered to its own day and the two beside it, so the join compares only messages that
-    are close in time. The orders of the `hot` customers are salted as well.
+    are close in time, however many a customer has.
     """
     day = f"floor(unix_micros(sent_at) / {_MICROS_PER_DAY}BD)"
     offered = updates.selectExpr(
@@ -71,10 +72,12 @@ def pair_within_a_day(orders: DataFrame, updates: DataFrame, hot: list[str]) ->
         "sent_at AS updated_at",
         f"explode(sequence(bigint({day}) - 1, bigint({day}) + 1)) AS day",
     )
-    placed = orders.selectExpr("*", "message_id AS order_message_id", f"bigint({day}) AS day")
+    # A busy account's orders have many partners each, so even a small batch is dealt out to all cores.
+    dealt = orders.repartition(orders.sparkSession.sparkContext.defaultParallelism, "message_id")
+    placed = dealt.selectExpr("*", "message_id AS order_message_id", f"bigint({day}) AS day")
     gap = "(unix_micros(sent_at) - unix_micros(updated_at))"
     return (
-        salted_join(placed, offered, ["customer_id", "day"], "inner", hot)
+        lookup_join(placed, measure(offered), ["customer_id", "day"], "inner")
         .where(f"abs{gap} <= {_MICROS_PER_DAY}")
         .withColumn("gap_seconds", F.expr(f"{gap} / 1e6"))
     )
@@ -96,9 +99,8 @@ class OrdersNearUpdates:
         new_orders = self.orders.add(version, batch.where("is_order"))
         new_updates = self.updates.add(version, batch.where("NOT is_order"))
         nearby = sent_span(stack([new_orders, new_updates]), margin=_MICROS_PER_DAY)
-        hot = hot_keys(self.orders.read(version, nearby), "customer_id")
-        of_new_orders = pair_within_a_day(new_orders, self.updates.read(version, nearby), hot)
-        of_earlier_orders = pair_within_a_day(self.orders.read(version - 1, nearby), new_updates, hot)
+        of_new_orders = pair_within_a_day(new_orders, self.updates.read(version, nearby))
+        of_earlier_orders = pair_within_a_day(self.orders.read(version - 1, nearby), new_updates)
         self.pairs.append(version, of_new_orders.unionByName(of_earlier_orders))
 
     def result(self) -> DataFrame:

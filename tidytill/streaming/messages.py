@@ -8,11 +8,13 @@ from tidytill.functions.dates import utc_day
 from tidytill.functions.text import text_or_null
 from tidytill.incremental.feeds import CLEAN_MESSAGE_SCHEMA, clean_messages, stored_medians
 from tidytill.incremental.totals import Totals
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.summaries import stack
 from tidytill.schemas import INPUT_TABLES, ddl
 from tidytill.shop import Shop
 from tidytill.sources.batches import KeyedTable, MessageLog
 from tidytill.sources.folders import child
+from tidytill.sources.tables import measure
 
 
 class CleanOrders:
@@ -50,11 +52,13 @@ class FeedQuality:
         self.seen = MessageLog(
             spark, child(folder, "messages"), f"message_id long, sent_at timestamp, sent_day date, {flags}"
         )
-        self.days = Totals(spark, child(folder, "daily_counts"), {"sent_day": "date"}, dict.fromkeys(self._CHECKS, "long"))
+        counts = dict.fromkeys(self._CHECKS, "long")
+        self.days = Totals(spark, child(folder, "daily_counts"), {"sent_day": "date"}, counts)
 
     def apply(self, version: int, batch: DataFrame) -> None:
         delivered = standardize_orders(batch).withColumn("sent_day", utc_day("sent_at"))
-        unseen = self.seen.add(version, delivered.withColumns({name: F.expr(test) for name, test in self._CHECKS.items()}))
+        flags = {name: F.expr(test) for name, test in self._CHECKS.items()}
+        unseen = self.seen.add(version, delivered.withColumns(flags))
         # Each delivery adds a row to its day; each new message adds only its flags.
         changes = stack([delivered.selectExpr("sent_day", "1 AS sign"), unseen.selectExpr("*", "0 AS sign")])
         self.days.apply(version, changes, **{name: F.count_if(name) for name in self._CHECKS})
@@ -123,8 +127,9 @@ class OrderStatus:
 
     def apply(self, version: int, batch: DataFrame) -> None:
         unseen = self.seen.add(version, standardize_orders(batch).where("order_id IS NOT NULL"))
-        affected = self.seen.read(version).join(unseen.select("order_id").distinct(), "order_id", "semi")
-        self.statuses.upsert(version, status_history(affected))
+        affected = measure(unseen.select("order_id").distinct())
+        messages = lookup_join(self.seen.read(version), affected, ["order_id"], "semi")
+        self.statuses.upsert(version, status_history(messages))
 
     def result(self) -> DataFrame:
         return self.statuses.read()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.draws import DEFAULT_SEED, Draws
 from tidytill.functions.money import round_money
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.ranking import rank_rows
 from tidytill.operators.rows import number_copies
 from tidytill.schemas import RAW_CUSTOMERS, RAW_ORDERS
-from tidytill.sources.tables import stage
+from tidytill.sources.tables import measure
 from tidytill.sources.text_files import csv_sink
 from tidytill.synthetic.faults import ORDER_FAULTS, Fault, in_mixed_formats, inject_faults
 
@@ -86,19 +87,16 @@ def generate_customers(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def generate_orders(keys: DataFrame, catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A dirty order for each row of (order_id, customer_id): a few units of a catalogue product at list price."""
     on_sale = catalog.where("product_name IS NOT NULL AND unit_price > 0")
-    shelf = stage(rank_rows(on_sale, ["product_id"], "slot").selectExpr("slot", "product_name AS product", "unit_price"))
+    shelf = measure(rank_rows(on_sale, ["product_id"], "slot").withColumnRenamed("product_name", "product"))
     draws = Draws(["order_id", "customer_id", "copy_no"], seed)
-    orders = (
-        number_copies(keys.select("order_id", "customer_id"))
-        .withColumn("slot", draws.below("product", shelf.count()) + 1)
-        .join(shelf, "slot", "left")
-        .withColumns(
-            {
-                "amount": round_money(F.col("unit_price") * (draws.below("quantity", _MAX_QUANTITY) + 1)),
-                "order_date": in_mixed_formats(draws.day("day", *_TRADING_PERIOD), draws),
-                "status": draws.choice("status", _STATUS_TEXTS),
-            }
-        )
+    slot = draws.below("product", shelf.rows.count()) + 1
+    picked = number_copies(keys.select("order_id", "customer_id")).withColumn("slot", slot)
+    orders = lookup_join(picked, shelf, ["slot"]).withColumns(
+        {
+            "amount": round_money(F.col("unit_price") * (draws.below("quantity", _MAX_QUANTITY) + 1)),
+            "order_date": in_mixed_formats(draws.day("day", *_TRADING_PERIOD), draws),
+            "status": draws.choice("status", _STATUS_TEXTS),
+        }
     )
     return inject_faults(orders, draws, ORDER_FAULTS).select(*RAW_ORDERS.names)
 

@@ -10,9 +10,10 @@ from pyspark.sql.types import DoubleType
 
 from tidytill.functions.csv_text import split_fields, unquote
 from tidytill.functions.text import has_content, parse_number, text_or_null
-from tidytill.operators.joins import salted_join
+from tidytill.operators.joins import lookup_join
 from tidytill.operators.rows import keep_present
 from tidytill.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from tidytill.sources.tables import measure
 
 _MARK = "^\N{BYTE ORDER MARK}"
 
@@ -67,8 +68,9 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def split_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The data lines of all files with a sound header, each with its `fields` and its file's layout."""
     sound = _layouts(files, lines).where("header_fault IS NULL")
-    layouts = sound.select("file_id", "dataset", "received_at", "width", "positions")
-    return salted_join(_data_lines(lines), layouts, ["file_id"], "inner").withColumn("fields", split_fields("line_text"))
+    layouts = measure(sound.select("file_id", "dataset", "received_at", "width", "positions"))
+    laid_out = lookup_join(_data_lines(lines), layouts, ["file_id"], "inner")
+    return laid_out.withColumn("fields", split_fields("line_text"))
 
 
 def rejected_lines(split: DataFrame) -> DataFrame:
