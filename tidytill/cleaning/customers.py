@@ -61,3 +61,29 @@ def as_clean_customers(records: DataFrame, *extra: Column | str) -> DataFrame:
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One standardised row per customer. Invalid emails are flagged, not dropped."""
     return as_clean_customers(dedup_latest(standardize_customers(raw)))
+
+
+def merge_records(records: DataFrame) -> DataFrame:
+    """One row per customer id in which each field comes from the newest record that has a usable value.
+
+    A valid email beats any invalid one, and a real region beats `UNKNOWN_REGION`.
+    """
+
+    def newest(column: str, is_usable: Column) -> Column:
+        return F.min_by(column, F.when(is_usable, F.col("precedence")))
+
+    email = F.coalesce(newest("email", validate_email("email")), newest("email", F.col("email").isNotNull()))
+    return (
+        records.where("customer_id IS NOT NULL")
+        .withColumn("precedence", F.struct(*precedence()))
+        .groupBy("customer_id")
+        .agg(
+            newest("name", F.col("name").isNotNull()).alias("name"),
+            email.alias("email"),
+            F.coalesce(newest("region", F.col("region") != UNKNOWN_REGION), F.lit(UNKNOWN_REGION)).alias("region"),
+            F.bool_or(validate_email("email")).alias("is_valid_email"),
+            F.expr("CAST(min(signup_at) AS DATE) AS first_signup"),
+            F.expr("CAST(max(signup_at) AS DATE) AS last_signup"),
+            F.expr("count(*) AS num_records"),
+        )
+    )

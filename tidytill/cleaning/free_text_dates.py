@@ -19,7 +19,8 @@ _MONTH_WORD = r"(?<!\p{{L}})({}|sept)(?!\p{{L}})".format("|".join(f"{name}|{name
 
 
 def _day(year: str, month: str, day: str) -> str:
-    full_year = f"CASE length({year}) WHEN 4 THEN {year} WHEN 2 THEN IF({year} < '{CENTURY_PIVOT}', '20', '19') || {year} END"
+    century = f"IF({year} < '{CENTURY_PIVOT}', '20', '19')"
+    full_year = f"CASE length({year}) WHEN 4 THEN {year} WHEN 2 THEN {century} || {year} END"
     return f"try_cast(concat({full_year}, '-', {month}, '-', {day}) AS DATE)"
 
 
@@ -39,7 +40,11 @@ _RULES = (
     ("two_digit_year", "shape RLIKE '^[12] [12] 2$'", _either_way("c", "a", "b")),
     ("digits_only", "shape IN ('8', '12', '14')", _day("left(a, 4)", "substr(a, 5, 2)", "substr(a, 7, 2)")),
     ("digits_only", "shape = '8'", _either_way("right(a, 4)", "left(a, 2)", "substr(a, 3, 2)")),
-    ("unix_time", "is_bare AND shape IN ('10', '13') AND a < '2'", "date_from_unix_date(int(bigint(left(a, 10)) DIV 86400))"),
+    (
+        "unix_time",
+        "is_bare AND shape IN ('10', '13') AND a < '2'",
+        "date_from_unix_date(int(bigint(left(a, 10)) DIV 86400))",
+    ),
     ("spreadsheet_day", "is_bare AND shape = '5' AND a BETWEEN '3' AND '6'", "date_add(DATE '1899-12-30', int(a))"),
     ("month_only", "shape = 'M 4'", _day("a", "month", "'1'")),
     ("month_only", "is_bare AND shape RLIKE '^4 [12]$'", _day("a", "b", "'1'")),

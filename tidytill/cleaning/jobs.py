@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.cleaning.customers import UNREADABLE_SIGNUP, as_clean_customers, dedup_latest
+from tidytill.cleaning.customers import UNREADABLE_SIGNUP, as_clean_customers, dedup_latest, merge_records
 from tidytill.cleaning.free_text_dates import guess_dates
 from tidytill.cleaning.orders import UNREADABLE_ORDER_DATE, product_medians
 from tidytill.functions.dates import order_date_form, parse_order_date, parse_signup_time
@@ -21,7 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def clean_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one standardised row per customer as `customers_clean`; the newest signup wins."""
+    """Store `customers_clean`: one tidy row for each customer.
+
+    The export repeats ids, so only the record with the newest signup is kept, and kept whole. Text is stripped,
+    emails are lower-cased, and a blank region becomes 'Unknown'. A broken email stays and is marked by
+    `is_valid_email`, so that its owner's orders still count. Logs how many signups were unreadable.
+    """
     records, counts = count_in_passing(Shop(spark, data_dir).customer_records, unreadable=UNREADABLE_SIGNUP)
     stored = write_table(as_clean_customers(dedup_latest(records)), output_folder(spark, out_dir), "customers_clean")
     log.info("Unreadable signup dates: %d", counts()["unreadable"])
@@ -29,15 +34,35 @@ def clean_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the keyed orders as `orders_clean`, with dates read, amounts filled and statuses standardised."""
+    """Store `orders_clean`: typed orders that every report can rely on.
+
+    Only rows with neither an order id nor a customer id are dropped; repeats stay. Dates are read from mixed
+    formats, a missing amount becomes the exact median for its product, and the status is one of completed,
+    pending, cancelled and refunded. Logs how many dates were unreadable.
+    """
     orders, counts = count_in_passing(Shop(spark, data_dir).filled_orders, unreadable=UNREADABLE_ORDER_DATE)
     stored = write_table(orders.select(*CLEAN_ORDERS.names), output_folder(spark, out_dir), "orders_clean")
     log.info("Unreadable order dates: %d", counts()["unreadable"])
     return stored
 
 
+def merge_customer_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store `customers_merged`: the best known name, email and region of each customer.
+
+    `clean_customers` keeps the newest record even where an older one knew more. For mailings and support, this
+    table fills each field from the newest record with a usable value instead, and adds the first and last
+    signup and the number of records.
+    """
+    merged = merge_records(Shop(spark, data_dir).customer_records)
+    return write_table(merged, output_folder(spark, out_dir), "customers_merged")
+
+
 def product_median_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each product's exact median amount, the value that fills its missing amounts in later loads."""
+    """Store `product_medians`: the value that stands in for each product's missing amounts.
+
+    One row per product text as ordered, with how many of its amounts are known and missing. The median is
+    exact, covers all statuses, and is null for a product that never has an amount.
+    """
     orders = Shop(spark, data_dir).unfilled_orders
     counts = (
         orders.where("product IS NOT NULL")
@@ -54,7 +79,11 @@ def _spellings(raw: DataFrame, column: str) -> DataFrame:
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for every distinct order date text, the day that it means and the rule that read it."""
+    """Show how each distinct order date text is read, and how often it occurs.
+
+    `date_form` names the rule: 'iso', 'day_first' for slashes, 'month_first' for hyphens, 'fallback' for any
+    other signup form, or 'unreadable'. Use it to check a new source before trusting its months.
+    """
     return _spellings(Shop(spark, data_dir).raw_orders, "order_date").select(
         "date_text",
         parse_order_date("date_text").alias("order_date"),
@@ -64,7 +93,11 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for every distinct signup text, the day and time of day that it means."""
+    """Show how each distinct signup text is read, and how often it occurs.
+
+    Unlike an order date, an ambiguous signup is read month first. The time of day is shown because it decides
+    between two records of one day. Both are null for unreadable text.
+    """
     return (
         _spellings(Shop(spark, data_dir).raw_customers, "signup_date")
         .withColumn("signup_at", parse_signup_time("date_text"))
@@ -78,7 +111,12 @@ def parse_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guess_free_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a day for every date text that cleaning cannot read, or say why there is none."""
+    """Suggest a day for each date text that cleaning cannot read, or say why there is none.
+
+    One row per export and text, with its number of rows. The guesses cover two-digit years, weekdays, ordinals,
+    zones, Unix times and spreadsheet day numbers; `reading` names the rule that applied. They are for whoever
+    repairs the source, and never enter the clean tables.
+    """
     shop = Shop(spark, data_dir)
     rejects = date_rejects(shop.customer_records, shop.unfilled_orders)
     texts = rejects.groupBy("table_name", "date_text").agg(F.expr("count(*) AS num_rows"))

@@ -6,7 +6,8 @@ WITH present AS (
         sent_at,
         CASE WHEN customer_id NOT IN (FROM missing_tokens) THEN customer_id END AS customer_id,
         CASE WHEN name NOT IN (FROM missing_tokens) THEN nullif(trim(name, (FROM whitespace)), '') END AS name,
-        CASE WHEN email NOT IN (FROM missing_tokens) THEN nullif(lower(trim(email, (FROM whitespace))), '') END AS email,
+        CASE WHEN email NOT IN (FROM missing_tokens) THEN nullif(lower(trim(email, (FROM whitespace))), '') END
+            AS email,
         CASE WHEN region NOT IN (FROM missing_tokens) THEN nullif(trim(region, (FROM whitespace)), '') END AS region,
         CASE WHEN signup_date NOT IN (FROM missing_tokens) THEN signup_date END AS date_text
     FROM (FROM raw_customers UNION ALL BY NAME FROM customer_feed)

@@ -14,7 +14,11 @@ AUDIT_SAMPLE_SIZE = 20
 
 
 def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing amounts from approximate product medians, marking the rows that were filled."""
+    """Fill missing order amounts from median sketches, which need one pass and fixed memory per product.
+
+    A fill value is within 0.05% in rank of the true median. Every kept order is returned with its amount as
+    given, its amount now, and `was_filled`.
+    """
     orders = Shop(spark, data_dir).unfilled_orders
     # A sketch depends on the order of its input. Storing the medians keeps a retried task from filling differently.
     medians = measure(sketches.approximate_medians(orders))
@@ -29,25 +33,40 @@ def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate distinct ordering customers per region by month, year and overall, from stored monthly sketches."""
+    """Count each region's distinct ordering customers per month, per year and in all, to about 1%.
+
+    Distinct counts cannot be added up, so a mergeable sketch per region and month is stored as
+    `customer_sketches`. Longer periods are answered from those alone.
+    """
     shop = Shop(spark, data_dir)
     monthly = sketches.monthly_customer_sketches(shop.unfilled_orders, shop.customers)
     return sketches.active_customers(write_table(monthly, output_folder(spark, out_dir), "customer_sketches"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of completed order values in each category."""
+    """Show what a small, a typical and a very large completed order is worth in each category.
+
+    One row per category and percent point (25, 50, 75, 90 and 99), within 0.05% in rank.
+    """
     shop = Shop(spark, data_dir)
     return sketches.amount_quantiles(shop.orders, shop.catalog)
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = sketches.FREQUENT_SHARE) -> DataFrame:
-    """Find the customers and products that each hold at least `share` of all orders."""
+    """Name the customers and products that each hold at least `share` of all orders.
+
+    These are the keys that skew joins and dominate reports. A sketch finds the candidates, and only those are
+    counted.
+    """
     return sketches.frequent_values(Shop(spark, data_dir).unfilled_orders, ["customer_id", "product"], share)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw exports' text columns: present values, padding, length and estimated distinct values."""
+    """Give a first look at each text column of the two exports, before any cleaning.
+
+    Each row counts the values that are present and those with padding, and gives the greatest length and, to
+    about 1%, the number of distinct values.
+    """
     shop = Shop(spark, data_dir)
     of_customers = sketches.column_profile("customers", shop.raw_customers)
     return of_customers.unionByName(sketches.column_profile("orders", shop.raw_orders))
@@ -56,5 +75,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample_orders(
     spark: SparkSession, data_dir: str, size: int = AUDIT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a repeatable, weighted sample of clean orders from every month and status, for checking by hand."""
+    """Pick `size` clean orders at random from each month and status, for an auditor to check.
+
+    The same seed always picks the same rows. `sample_weight` is the number of orders that a picked one stands
+    for, so findings can be scaled up to the whole table.
+    """
     return stratified_sample(Shop(spark, data_dir).orders, ["order_year_month", "status"], size, seed)

@@ -38,6 +38,8 @@ def name_sorted(name: Column) -> Column:
 def one_letter_less(text: Column) -> Column:
     """The text and all that lack one of its characters. Two texts one typo apart share at least one."""
     length = F.length(text)
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(0), length), lambda kept: F.concat(F.left(text, kept), text.substr(kept + 2, length)))
-    )
+
+    def without_letter_after(kept: Column) -> Column:
+        return F.concat(F.left(text, kept), text.substr(kept + 2, length))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), length), without_letter_after))

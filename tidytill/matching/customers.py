@@ -1,19 +1,41 @@
-"""Grouping the customer ids of one person. All records count, also those that a newer one supersedes."""
+"""Finding the ids that mean one customer. All records count, also those that a newer one supersedes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.emails import address_key, mailbox_key, validate_email
+from tidytill.functions.money import money_total
 from tidytill.functions.names import name_in_order, name_sorted, one_letter_less
+from tidytill.functions.text import fold_text
 from tidytill.operators.components import connected_components, link_by_shared_key
-from tidytill.operators.joins import salted_join
+from tidytill.operators.joins import lookup_join
+from tidytill.operators.rows import first_per_key
 from tidytill.operators.summaries import stack
-from tidytill.sources.tables import stage
+from tidytill.reports.selection import COMPLETED
+from tidytill.sources.tables import measure, stage
 
 # An address is a placeholder, and no evidence of identity, if no name has this share of its records.
 _OWNER_SHARE = 0.1
 
 
+def suggest_customers(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """For each id that has orders but no record: the `matched_id` that differs only in case or padding, if any.
+
+    Of several such ids, the one with the least padding wins, and then the smallest.
+    """
+    known = records.select("customer_id").dropna()
+    unknown = (
+        orders.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.expr("count(*) AS num_rows"), money_total(where=COMPLETED).alias("completed_revenue"))
+        .join(known.distinct(), "customer_id", "anti")
+    )
+    folded_id = fold_text("customer_id").alias("folded_id")
+    candidates = known.select(folded_id, F.col("customer_id").alias("matched_id"))
+    matches = first_per_key(candidates, ["folded_id"], [F.length("matched_id"), "matched_id"])
+    return unknown.select("*", folded_id).join(matches, "folded_id", "left").drop("folded_id")
+
+
 def identity_groups(records: DataFrame) -> DataFrame:
     """Each id with the smallest id and the size of its group; a shared valid email links two ids."""
     known = stage(records.where("customer_id IS NOT NULL").select("customer_id", "email").distinct())
@@ -34,9 +56,8 @@ def _spellings(records: DataFrame) -> DataFrame:
         "address": address_key("email"),
         "mailbox": mailbox_key("email"),
     }
-    spellings = stage(
-        records.dropna(subset=["customer_id", "name", "email"]).withColumns(keys).select("customer_id", *keys).distinct()
-    ).where("sorted != '' AND address != ''")
+    keyed = records.dropna(subset=["customer_id", "name", "email"]).withColumns(keys)
+    spellings = stage(keyed.select("customer_id", *keys).distinct()).where("sorted != '' AND address != ''")
     placeholders = (
         spellings.selectExpr("sorted", "explode(array_distinct(array(address, mailbox))) AS placeholder")
         .groupBy("placeholder", "sorted")
@@ -45,21 +66,20 @@ def _spellings(records: DataFrame) -> DataFrame:
         .agg(F.expr("max(count) / sum(count) AS owner_share"))
         .where(f"owner_share < {_OWNER_SHARE}")
     )
-    placeholders = stage(placeholders.select("placeholder"))
-    return spellings.join(placeholders.toDF("address"), "address", "anti").join(
-        placeholders.toDF("mailbox"), "mailbox", "anti"
-    )
+    excluded = measure(placeholders.selectExpr("placeholder AS address", "placeholder AS mailbox"))
+    return lookup_join(lookup_join(spellings, excluded, ["address"], "anti"), excluded, ["mailbox"], "anti")
 
 
 def _clues(spellings: DataFrame, evidence: str, same: str, *similar: str) -> DataFrame:
     """Keys that two ids share if they agree in the SQL expression `same` and a `similar` text is one typo off."""
     blocked = spellings.selectExpr("customer_id", f"{same} AS block", *similar).where("block != ''")
-    shared = blocked.groupBy("block").agg(F.expr("min(customer_id) != max(customer_id) AS is_shared")).where("is_shared")
+    blocks = blocked.groupBy("block").agg(F.expr("min(customer_id) != max(customer_id) AS is_shared"))
     return (
-        salted_join(blocked, shared, ["block"], "inner")
+        lookup_join(blocked, measure(blocks.where("is_shared")), ["block"], "inner")
         .withColumn("text", F.explode(F.array_distinct(F.array(*similar))))
         .withColumn("variant", F.explode(one_letter_less("text")))
-        .selectExpr("customer_id", f"'{evidence}' AS evidence", f"md5(concat_ws(' ', '{evidence}', block, variant)) AS clue")
+        .withColumn("evidence", F.lit(evidence))
+        .selectExpr("customer_id", "evidence", "md5(concat_ws(' ', evidence, block, variant)) AS clue")
     )
 
 

@@ -2,23 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.matching.customers import identity_groups, similar_customers
+from tidytill.matching.customers import identity_groups, similar_customers, suggest_customers
 from tidytill.matching.products import MAX_EDITS, suggest_products
 from tidytill.shop import Shop
 
 
 def match_unknown_products(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Suggest the catalogue product behind each misspelt product name."""
+    """Propose a catalogue product for each ordered name that the catalogue does not have.
+
+    The proposal is the nearest name within `max_edits` typing errors, ignoring case and padding, and null if
+    there is none. `num_rows` says how many orders the category report would regain.
+    """
     shop = Shop(spark, data_dir)
     return suggest_products(shop.unfilled_orders, shop.catalog, max_edits)
 
 
+def match_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a customer for each id on orders that the customer export does not have.
+
+    `matched_id` is a known id that differs only in case or padding, and null if there is none. Each row gives
+    the orders and completed revenue that the customer reports are missing.
+    """
+    shop = Shop(spark, data_dir)
+    return suggest_customers(shop.orders, shop.customer_records)
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids that are linked, directly or through others, by a shared valid email address."""
+    """Find the accounts that hang together through a valid email address, however long the chain.
+
+    Superseded records count too. Every customer id is returned with the smallest id of its group and the
+    group's size, which is 1 if nothing links it.
+    """
     return identity_groups(Shop(spark, data_dir).customer_records)
 
 
 def link_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids of one person despite misspelt or reordered names and broken or changed emails, for review."""
+    """Propose which accounts are one person, allowing for typing errors and changed addresses.
+
+    Name and email must both agree, one of them up to a typo; placeholder addresses link nobody. One row per
+    linked id, with its `person_id`, that person's number of ids, the strongest `evidence`, and the name and
+    email to check by eye.
+    """
     shop = Shop(spark, data_dir)
-    return similar_customers(shop.customer_records).join(shop.customers.select("customer_id", "name", "email"), "customer_id")
+    contacts = shop.customers.select("customer_id", "name", "email")
+    return similar_customers(shop.customer_records).join(contacts, "customer_id")

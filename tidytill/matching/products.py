@@ -17,7 +17,8 @@ def suggest_products(orders: DataFrame, catalog: DataFrame, max_edits: int = MAX
     Ties go to the smallest product id. A text without such a name stays, with nulls.
     """
     named = catalog.where("product_name IS NOT NULL").select("product_id", "product_name")
-    unknown = checkpoint(orders_per_product(orders).join(named.selectExpr("product_name AS product"), "product", "anti"))
+    known = named.selectExpr("product_name AS product")
+    unknown = checkpoint(orders_per_product(orders).join(known, "product", "anti"))
     listed = first_per_key(named.withColumn("listed_text", fold_text("product_name")), ["listed_text"], ["product_id"])
     ordered = unknown.select("product", fold_text("product").alias("ordered_text"))
     near = edit_distance_join(ordered, "ordered_text", listed, "listed_text", max_edits)

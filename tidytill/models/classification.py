@@ -32,7 +32,8 @@ def fit_logistic(examples: DataFrame, features: Mapping[str, Column], label: str
 
     regression = LogisticRegression(weightCol="weight", regParam=1 / total, maxIter=30, tol=1e-5)
     model = regression.fit(merged.withColumn("features", array_to_vector(F.array(*features))))
-    intercept, *slopes = (round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *slopes = (round(float(value), _COEFFICIENT_DECIMALS) for value in fitted)
     log_odds = sum((value * slope for value, slope in zip(features.values(), slopes)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))
 

@@ -22,28 +22,44 @@ def _evaluated(subject: str, predictions: DataFrame, evaluate: Callable[[DataFra
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate who will go 90 days without a completed order, tested on the last 90 days."""
+    """Give each past buyer a probability of completing no order in the next 90 days.
+
+    It is predicted as of 90 days before the latest order date, from earlier orders only, so `churned` can show
+    what really happened. Logs the ROC area beside that of ranking by inactivity alone.
+    """
     shop = Shop(spark, data_dir)
     predictions = churn.predict_churn(shop.unfilled_orders, recency_cutoff(shop.latest_date))
     return _evaluated("Churn", predictions, churn.evaluate).drop("days_inactive")
 
 
 def order_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each pending or recent order's chance of completing rather than being cancelled or refunded."""
+    """Give open orders a probability of ending as completed, to weigh revenue that is still pending.
+
+    It is learned from settled orders before the last 90 days. The orders of those days are scored too, and the
+    logged calibration and ROC area come from the ones that have settled.
+    """
     shop = Shop(spark, data_dir)
     predictions = completion.predict_completion(shop.unfilled_orders, shop.catalog, recency_cutoff(shop.latest_date))
     return _evaluated("Order completion", predictions, completion.evaluate)
 
 
 def learned_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate missing amounts from product and customer, tested on the known amounts of the last 90 days."""
+    """Estimate missing amounts from the product's price and how much the customer usually buys.
+
+    Known amounts of the last 90 days are held out and estimated too; `row_role` tells the two kinds apart. Logs
+    the mean absolute error on them beside that of the product median.
+    """
     shop = Shop(spark, data_dir)
     predictions = amounts.predict_amounts(shop.unfilled_orders, shop.catalog, recency_cutoff(shop.latest_date))
     return _evaluated("Order amounts", predictions, amounts.evaluate).drop("median_amount")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = segments.SEGMENTS) -> DataFrame:
-    """Group buying customers into `count` segments of similar recency, frequency and spend."""
+    """Cluster buyers into `count` segments that can be addressed differently.
+
+    It is k-means on the standardised logarithms of recency, frequency and spend. Segment 0 bought most
+    recently. Logs each segment's size and centre.
+    """
     profiles = buying_profiles(*Shop(spark, data_dir).orders_and_latest_date())
     segmented = segments.segment_customers(profiles, count)
     for segment in sorted(segments.describe(segmented).collect()):
@@ -52,21 +68,33 @@ def customer_segments(spark: SparkSession, data_dir: str, count: int = segments.
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, picks: int = PICKS) -> DataFrame:
-    """Recommend products that each customer has not bought, tested on the purchases of the last 90 days."""
+    """Pick products to show each past buyer, from what customers of the same taste have bought.
+
+    The `picks` are new to the customer and ranked by score. The last 90 days are held out, and the hit rate on
+    them is logged beside that of plain best-sellers.
+    """
     shop = Shop(spark, data_dir)
     recommender = Recommender(shop.unfilled_orders, shop.catalog, recency_cutoff(shop.latest_date), picks)
     return _evaluated("Recommendations", recommender.recommend(), recommender.evaluate)
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON) -> DataFrame:
-    """Forecast each category's monthly completed revenue from trend and season, tested on the latest months."""
+    """Project each category's completed revenue `horizon` months ahead, for purchasing and budgets.
+
+    The last `horizon` months are also projected from the time before them and shown with their actual revenue.
+    Logs that error beside the error of a twelve-month mean.
+    """
     shop = Shop(spark, data_dir)
     forecasts = forecast.forecast_revenue(shop.orders, shop.catalog, horizon)
     return _evaluated("Revenue forecast", forecasts, forecast.evaluate).drop("baseline_revenue")
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place retired and misspelt products in a category learned from catalogue names, tested on every fifth."""
+    """Guess a category for ordered products that have none, from their name alone.
+
+    Every fifth labelled catalogue name is held out and guessed too, with its `true_category`. Logs the accuracy
+    on those.
+    """
     shop = Shop(spark, data_dir)
     predictions = categories.predict_categories(shop.unfilled_orders, shop.catalog)
     return _evaluated("Product categories", predictions, categories.evaluate)

@@ -1,6 +1,8 @@
 """Grouping customers by recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +51,11 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     )
     if cells.isEmpty():
         return [[0.0] * len(_AXES)]
-    runs = [KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=60, tol=0.01) for attempt in range(_ATTEMPTS)]
-    models = concurrently(points.sparkSession, *(lambda run=run: run.fit(cells) for run in runs))
+
+    def fit(attempt: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=60, tol=0.01).fit(cells)
+
+    models = concurrently(points.sparkSession, *(partial(fit, attempt) for attempt in range(_ATTEMPTS)))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
     return sorted([round(float(value), 6) for value in centre] for centre in best.clusterCenters())
 

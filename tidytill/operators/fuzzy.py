@@ -7,6 +7,9 @@ equi-join on those pieces therefore misses no match, without comparing every tex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.operators.joins import lookup_join
+from tidytill.sources.tables import measure
+
 
 def _piece_key(text: str, pieces: int) -> str:
     """Identifies piece number `_piece` of a text of `_length`, as found `_shift` places on in `text`."""
@@ -20,7 +23,10 @@ def edit_distance_join(left: DataFrame, left_text: str, right: DataFrame, right_
     An edit inserts, deletes or replaces one code point. The tables must not share column names.
     """
     pieces = limit + 1
-    cut = right.selectExpr("*", f"length({right_text}) AS _length", "0 AS _shift", f"explode(sequence(0, {limit})) AS _piece")
+    cut = right.selectExpr(
+        "*", f"length({right_text}) AS _length", "0 AS _shift", f"explode(sequence(0, {limit})) AS _piece"
+    )
+    index = measure(cut.selectExpr(*right.columns, _piece_key(right_text, pieces)))
 
     # Some intact piece has at most as many edits before it as pieces, and likewise after it.
     probes = ", ".join(
@@ -34,8 +40,7 @@ def edit_distance_join(left: DataFrame, left_text: str, right: DataFrame, right_
         "*", f"length({left_text}) - _surplus AS _length"
     )
     return (
-        probed.selectExpr(*left.columns, _piece_key(left_text, pieces))
-        .join(cut.selectExpr(*right.columns, _piece_key(right_text, pieces)), "_key")
+        lookup_join(probed.selectExpr(*left.columns, _piece_key(left_text, pieces)), index, ["_key"], "inner")
         .withColumn("edit_distance", F.levenshtein(left_text, right_text, limit))
         .where("edit_distance >= 0")
         .drop("_key")

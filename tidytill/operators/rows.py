@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.functions.text import MISSING_TOKENS, finite_or_null, text_or_null
+from tidytill.operators.joins import lookup_join
+from tidytill.sources.tables import measure
 
 
 def missing_to_null(rows: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -41,6 +43,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
 
 
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs more than once. Only the keys are shuffled to find those."""
+    repeated = rows.select(key).dropna().groupBy(key).count().where("count > 1")
+    return lookup_join(rows, measure(repeated.select(key)), [key], "semi")
+
+
 def number_copies(rows: DataFrame, chunk_size: int = 10_000) -> DataFrame:
     """All rows, with identical ones told apart by `copy_no` (1, 2, ...) whatever the input order.
 

@@ -14,7 +14,11 @@ from tidytill.sources.text_files import csv_path, csv_scan, csv_sink
 
 
 def publish_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the four standard reports as CSV and publish them as JSON records for the dashboard."""
+    """Write the four standard reports as CSV, and from those files as JSON Lines for a dashboard.
+
+    Returns each record as text, with its report, its key and its position in display order. Nulls are written
+    out, so that every record of a report has the same members.
+    """
     shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
     orders, customers = concurrently(spark, lambda: stage(shop.orders), lambda: stage(shop.customers))
     write_standard_reports(orders, customers, shop.catalog, folder)
@@ -22,7 +26,11 @@ def publish_report_json(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def customer_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the raw customers as `customers.csv` and read them back; only missing values change, to null."""
+    """Export the raw customers as `customers.csv`, and return what a reader of that export gets.
+
+    Commas, quotes, line breaks, padding and all scripts survive. Only missing values change: they come back as
+    null.
+    """
     folder = output_folder(spark, out_dir)
     csv_sink(Shop(spark, data_dir).raw_customers, folder, "customers")
     return missing_to_null(csv_scan(spark, csv_path(folder, "customers"), RAW_CUSTOMERS))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.cleaning.customers import UNKNOWN_REGION
+from tidytill.cleaning.customers import UNKNOWN_REGION, as_clean_customers, dedup_latest
 from tidytill.functions.emails import email_domain, email_verdict, validate_email
+from tidytill.operators.rows import with_repeated_key
 
 
 def email_domain_quality(customers: DataFrame) -> DataFrame:
@@ -13,21 +14,18 @@ def email_domain_quality(customers: DataFrame) -> DataFrame:
     return groups.agg(F.expr("count(*) AS num_customers"))
 
 
-def duplicate_customers(records: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each id with several records: how far they disagree, and what the winner in `customers` lacks."""
-    repeated = (
-        records.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(*) AS num_rows"),
-            F.expr("count(DISTINCT name) AS distinct_names"),
-            F.expr("count(DISTINCT email) AS distinct_emails"),
-            F.expr(f"count(DISTINCT nullif(region, '{UNKNOWN_REGION}')) AS distinct_regions"),
-            F.bool_or(validate_email("email")).alias("any_valid_email"),
-        )
-        .where("num_rows > 1")
+def duplicate_customers(records: DataFrame) -> DataFrame:
+    """For each id with several standardised records: how far they disagree, and what the winning one lacks."""
+    repeated = with_repeated_key(records, "customer_id")
+    conflicts = repeated.groupBy("customer_id").agg(
+        F.expr("count(*) AS num_rows"),
+        F.expr("count(DISTINCT name) AS distinct_names"),
+        F.expr("count(DISTINCT email) AS distinct_emails"),
+        F.expr(f"count(DISTINCT nullif(region, '{UNKNOWN_REGION}')) AS distinct_regions"),
+        F.bool_or(validate_email("email")).alias("any_valid_email"),
     )
-    return repeated.join(customers, "customer_id").selectExpr(
+    winners = as_clean_customers(dedup_latest(repeated))
+    return conflicts.join(winners, "customer_id").selectExpr(
         "customer_id",
         "num_rows",
         "distinct_names",

@@ -9,65 +9,109 @@ from tidytill.sources.tables import write_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values of every raw column before and after cleaning."""
+    """Show, column by column, which gaps cleaning closes and which it opens.
+
+    `nulls_before` counts missing values in the export, tokens such as 'N/A' included, and `nulls_after` the
+    nulls in the clean table. Unreadable dates and blank names make the second larger.
+    """
     shop = Shop(spark, data_dir)
     of_customers = profiles.null_profile("customers", shop.raw_customers, shop.customers)
     return of_customers.unionByName(profiles.null_profile("orders", shop.raw_orders, shop.orders))
 
 
 def customer_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise customer cleaning: rows before and after, duplicates removed and invalid emails."""
+    """Give one row of control totals for `clean_customers`.
+
+    It holds the rows before and after, the duplicates removed, and the remaining customers without a valid
+    email.
+    """
     shop = Shop(spark, data_dir)
     return profiles.customer_cleaning_report(shop.raw_customers, shop.customers)
 
 
 def order_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise order cleaning: rows before and after, keyless rows, and amounts missing and filled."""
+    """Give one row of control totals for `clean_orders`.
+
+    It holds the rows before and after, the keyless rows dropped, and how many amounts were missing and how many
+    of those could be filled.
+    """
     return profiles.order_cleaning_report(Shop(spark, data_dir).raw_orders)
 
 
 def date_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every record whose date is present but unreadable as `date_rejects`, for repair at the source."""
+    """Store `date_rejects`: the work list of records whose date could not be read.
+
+    Each row names the export, the record's id and the text as written. Dates that are simply missing are not
+    listed, and neither are keyless orders.
+    """
     shop = Shop(spark, data_dir)
     rejects = profiles.date_rejects(shop.customer_records, shop.unfilled_orders)
     return write_table(rejects, output_folder(spark, out_dir), "date_rejects")
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders that find no customer or no product, and the rows added by repeated catalogue names."""
+    """Give one row on how well orders match customers and the catalogue.
+
+    It counts the rows of `enrich_orders`, the surplus caused by names listed more than once, and the rows
+    without a customer name and without a category.
+    """
     shop = Shop(spark, data_dir)
     return reconciliation.join_audit(shop.unfilled_orders, shop.customers, shop.catalog)
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why the four reports' totals differ, by accounting for every joined order in each of them."""
+    """Answer the question why the four standard reports do not add up to the same total.
+
+    For each report, every enriched order is either 'included' or booked under the first reason that keeps it
+    out, such as 'not_completed' or 'no_category'. One row per report and outcome, with rows and amount.
+    """
     shop = Shop(spark, data_dir)
     return reconciliation.report_reconciliation(shop.orders, shop.customers, shop.catalog)
 
 
 def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each raw status spelling is mapped, and how much falls to the default."""
+    """List the status words in use, to catch a new one before it hides revenue.
+
+    One row per stripped, lower-cased spelling, with the status that it becomes, its orders and their known
+    amounts. `defaulted` marks those that are pending only because nobody recognised them.
+    """
     return orders.status_spellings(Shop(spark, data_dir).unfilled_orders)
 
 
 def email_domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the validity of customer emails down by domain and kind of fault."""
+    """Count clean customers by mail domain and by what is wrong with their address.
+
+    The verdict is 'valid', 'missing', 'no_at', 'many_at', 'no_local' or 'bad_domain'. A cluster points at a
+    faulty signup form or import.
+    """
     return customers.email_domain_quality(Shop(spark, data_dir).customers)
 
 
 def duplicate_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which repeated customer ids conflict, and what keeping only the newest row throws away."""
-    shop = Shop(spark, data_dir)
-    return customers.duplicate_customers(shop.customer_records, shop.customers)
+    """Review the customers who have several records.
+
+    One row per such id, with how many different names, emails and regions it has. The two flags show where the
+    newest record won although an older one had a valid email or a region.
+    """
+    return customers.duplicate_customers(Shop(spark, data_dir).customer_records)
 
 
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the order ids that occur more than once, which cleaning leaves in, and the revenue they overstate."""
+    """Review the order ids that the clean table holds more than once.
+
+    Cleaning keeps repeats, so reports count them all. One row per such id, with its rows, its different
+    versions, and `excess_revenue`: the completed amounts beyond the largest.
+    """
     return orders.duplicate_orders(Shop(spark, data_dir).orders)
 
 
 def flag_problem_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List each order that cleaning drops, repairs or cannot match; `problem_orders` stores the raw rows too."""
+    """Store `problem_orders`: every raw order that has a fault, with all its faults.
+
+    `problems` is 'keyless', or a comma-separated list of 'no_order_id', 'no_customer_id', 'unknown_customer',
+    'unknown_product', 'no_amount', 'no_date' and 'unknown_status'. The stored table also has the untouched
+    values, so that they can be corrected and sent again.
+    """
     shop = Shop(spark, data_dir)
     flagged = orders.flag_problems(shop.raw_orders, shop.customer_records, shop.catalog)
     stored = write_table(flagged, output_folder(spark, out_dir), "problem_orders")
@@ -75,32 +119,56 @@ def flag_problem_orders(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each month's completed revenue rests on filled-in amounts."""
+    """Tell measured revenue from estimated revenue, month by month.
+
+    Completed orders are split into those whose amount was known, was filled with a median, or is still missing.
+    A month with a high `filled_share` deserves less trust.
+    """
     return orders.imputation_impact(Shop(spark, data_dir).filled_orders)
 
 
 def ambiguous_date_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the revenue that would change month if ambiguous order dates were read the other way."""
+    """Put a figure on the risk that day and month were mixed up.
+
+    A text such as 05/03/2023 can be read both ways. One row per month as read and month as it could have been,
+    with the completed orders and revenue at stake.
+    """
     return orders.ambiguous_date_impact(Shop(spark, data_dir).filled_orders)
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find catalogue rows that multiply orders, lack a name, category or price, or are never ordered."""
+    """Give every catalogue row a finding, for those who maintain it.
+
+    That is the first that applies of 'no_name', 'repeated_name', 'no_category', 'no_price' and 'never_ordered',
+    or else 'ok'. The number of orders for the name shows which to fix first.
+    """
     shop = Shop(spark, data_dir)
     return catalog.catalog_audit(shop.catalog, shop.unfilled_orders)
 
 
 def price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check order amounts against catalogue prices, and derive the units sold at list price."""
+    """Compare what was charged with the list price, product by product.
+
+    Known amounts are counted as whole multiples of the price, as zero or less, or as off price. The multiples
+    add up to the units sold at list price, which the orders themselves do not record.
+    """
     shop = Shop(spark, data_dir)
     return catalog.price_check(shop.unfilled_orders, shop.catalog)
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, threshold: float = outliers.OUTLIER_SCORE) -> DataFrame:
-    """Find order amounts far from their product's median, such as slipped decimal points."""
+    """List orders whose amount is implausible for their product.
+
+    The score is a robust z-score, from the product's median and median absolute deviation, so the errors
+    themselves cannot hide behind an inflated spread. Orders beyond `threshold` either way are returned.
+    """
     return outliers.amount_outliers(Shop(spark, data_dir).unfilled_orders, threshold)
 
 
 def clipped_product_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each product's typical order value by removing extreme amounts until none is left."""
+    """Give each product a mean order value that typing errors do not distort.
+
+    Known amounts beyond three standard deviations are discarded, and this is repeated on the rest until none
+    is. Each row also tells how many passes that took and how many amounts stayed and went.
+    """
     return outliers.clipped_means(Shop(spark, data_dir).unfilled_orders)

@@ -17,7 +17,11 @@ SAVED_SEARCHES = ("MAR", "île", "ËBREK", "k, ")
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach customer and catalogue columns to every clean order, and log how many found no match."""
+    """Give the wide table for ad hoc analysis: each clean order with its customer and its product.
+
+    Matches are exact. An order that finds none stays, with nulls, and a name that the catalogue lists twice
+    doubles its orders. Logs how many rows lack a customer and how many a product.
+    """
     shop = Shop(spark, data_dir)
     enriched = enrichment.enrich_orders(shop.orders, shop.customers, shop.catalog)
     log_unmatched(count_unmatched(enriched))
@@ -25,7 +29,11 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write completed revenue per calendar month as CSV, in month order."""
+    """Write `monthly_revenue.csv`: what completed orders brought in, month by month.
+
+    Totals are unrounded and include orders of unknown customers and products. Undated orders are left out, and
+    so are months without a completed order.
+    """
     shop = Shop(spark, data_dir)
     report = sales.monthly_revenue(shop.orders, shop.catalog)
     return write_report(report, output_folder(spark, out_dir), "monthly_revenue")
@@ -43,27 +51,45 @@ def top_customers(
     limit: int = sales.TOP_CUSTOMERS,
     churn_days: int = CHURN_DAYS,
 ) -> DataFrame:
-    """Write the customers with the highest completed spend as CSV, each with a churn flag."""
+    """Write `top_customers.csv`: the biggest spenders, and whether they have stopped buying.
+
+    Spend covers a named customer's completed orders of all time; ties go to the smaller id. A customer has
+    `churned` if none of those falls in the last `churn_days` before the latest order date in the data. Logs
+    that date and the cutoff.
+    """
     report = _top_customers(Shop(spark, data_dir), limit, churn_days)
     return write_report(report, output_folder(spark, out_dir), "top_customers")
 
 
 def category_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write completed revenue, average order value and order count per category as CSV, best first."""
+    """Write `category_performance.csv`: how each product category sells, best first.
+
+    Gives completed revenue and the average order value, both rounded to cents, and the number of orders that
+    have an id. Orders whose product has no category are left out.
+    """
     shop = Shop(spark, data_dir)
     report = sales.category_performance(shop.orders, shop.catalog)
     return write_report(report, output_folder(spark, out_dir), "category_performance")
 
 
 def regional_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write orders, revenue and ordering customers per region, over all statuses, as CSV."""
+    """Write `regional_analysis.csv`: the demand in each sales region.
+
+    Gives orders, revenue, customers who ordered and revenue per such customer, rounded to cents. Unlike the
+    other reports it counts every status. Orders of unknown customers are left out, while 'Unknown' holds known
+    customers without a region.
+    """
     shop = Shop(spark, data_dir)
     report = sales.regional_analysis(shop.orders, shop.customers, shop.catalog)
     return write_report(report, output_folder(spark, out_dir), "regional_analysis")
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the dashboard's headline figures: orders, customers, revenue and months with revenue."""
+    """Give the one row at the top of the dashboard.
+
+    It holds the number of clean orders and of clean customers, and the total and the number of months of
+    `monthly_revenue`.
+    """
     shop = Shop(spark, data_dir)
     customer_ids = shop.customer_records.select("customer_id").distinct()
     return dashboard.kpi_summary(shop.unfilled_orders, customer_ids, sales.monthly_revenue(shop.orders, shop.catalog))
@@ -76,49 +102,79 @@ def revenue_month_range(
     end: str | None = None,
     ranges: Mapping[str, dashboard.MonthRange] = SAVED_RANGES,
 ) -> DataFrame:
-    """Give monthly revenue from `start` to `end` ('YYYY-MM', inclusive), or for named `ranges` without either."""
+    """Cut `monthly_revenue` down to the months that a dashboard user picked.
+
+    `start` and `end` are 'YYYY-MM', inclusive, and each may be left out. Without either, all named `ranges` are
+    answered at once, and `range_name` tells them apart. A range never changes a month's figure.
+    """
     shop = Shop(spark, data_dir)
     requests = {"requested": (start, end)} if start or end else ranges
     return dashboard.label_month_ranges(sales.monthly_revenue(shop.orders, shop.catalog), requests)
 
 
 def search_top_customers(spark: SparkSession, data_dir: str, text: str = SAVED_SEARCHES[0]) -> DataFrame:
-    """Keep those of the ten top customers whose name or region contains `text`, and number them."""
+    """Filter the dashboard's top list by a search `text`, and number what is left.
+
+    The text may occur anywhere in the name or the region, in any case. The list is chosen first, so the search
+    never brings in a customer from outside it.
+    """
     return dashboard.search_top_customers(_top_customers(Shop(spark, data_dir)), text)
 
 
 def search_all_customers(spark: SparkSession, data_dir: str, texts: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
-    """Find every customer whose name or region contains one of `texts`, ignoring case."""
+    """Look up customers by part of their name or region, for several `texts` in one pass.
+
+    One row per text and matching customer; `matched_in` is 'name', 'region' or 'both'. Case is ignored, accents
+    are not, and there are no wildcards.
+    """
     return dashboard.search_customers(Shop(spark, data_dir).customers, texts)
 
 
 def category_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each category's share of completed orders and of completed revenue."""
+    """Give the slices of the category chart: each one's fraction of completed orders and revenue.
+
+    Orders without a category are left out altogether, so each column adds up to 1.
+    """
     shop = Shop(spark, data_dir)
     return dashboard.category_order_share(shop.orders, shop.catalog)
 
 
 def recent_completed_orders(spark: SparkSession, data_dir: str, days: int = CHURN_DAYS) -> DataFrame:
-    """Extract the completed orders of the last `days`, counted back from the data's own latest date."""
+    """List the completed orders that keep their customers from counting as churned.
+
+    These are dated on or after `cutoff_date`, which lies `days` before the latest order date in the data. The
+    clock plays no part, so a run on old data can be repeated.
+    """
     orders, latest = Shop(spark, data_dir).orders_and_latest_date()
     cutoff = recency_cutoff(latest, days)
     return filter_recent(completed(orders), cutoff).withColumn("cutoff_date", day_literal(cutoff))
 
 
 def customer_churn_flags(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Flag every customer as active or churned, with the days since their last completed order."""
+    """Apply the churn rule to the whole customer base, as input for win-back campaigns.
+
+    One row per customer, with the date of their last completed order and the days from then to the latest order
+    date. A customer who never completed a dated order counts as churned.
+    """
     shop = Shop(spark, data_dir)
     return retention.churn_flags(shop.unfilled_orders, shop.customers, shop.latest_date, churn_days)
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by completed spend, with the running share of spend that they account for."""
+    """Extend the top list to every named buyer, to show how concentrated revenue is.
+
+    `spend_rank` has no gaps or ties, and `running_share` is the part of all spend that comes from this customer
+    and those ranked higher.
+    """
     shop = Shop(spark, data_dir)
     return customers.spend_ranking(sales.customer_spend(shop.orders, shop.customers, shop.catalog))
 
 
 def top_customers_by_region(spark: SparkSession, data_dir: str, limit: int = sales.TOP_CUSTOMERS) -> DataFrame:
-    """List each region's highest-spending customers, with churn flags."""
+    """Give each regional team its own top list of `limit` customers.
+
+    Spend and the churn flag are as in `top_customers`, with one cutoff for all regions.
+    """
     shop = Shop(spark, data_dir)
     orders, latest = shop.orders_and_latest_date()
     spend = sales.customer_spend(orders, shop.customers, shop.catalog)
@@ -126,51 +182,87 @@ def top_customers_by_region(spark: SparkSession, data_dir: str, limit: int = sal
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and spend; equal values score alike."""
+    """Grade buyers by how recently, how often and for how much they bought, for targeting.
+
+    Each score runs from 1 to 5 by the fifth of buyers that the customer beats, so equal values score alike.
+    Only completed, dated orders count, and a customer record is not needed.
+    """
     return customers.rfm_scores(customers.buying_profiles(*Shop(spark, data_dir).orders_and_latest_date()))
 
 
 def customer_active_spells(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Split each customer's buying history into spells separated by churn, with the days away."""
+    """Cut each customer's purchases into unbroken runs, to see who returns after churning.
+
+    A gap of more than `churn_days` starts a new spell. One row per spell, with its first and last day, its
+    orders and spend, and the days away before it.
+    """
     return retention.active_spells(Shop(spark, data_dir).orders, churn_days)
 
 
 def monthly_churn(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Count active, churned, new, newly lost and returning customers at every month end."""
+    """Track the size of the active customer base from one month end to the next.
+
+    One row per month from the first purchase to the last. It counts active and churned customers, and the flows
+    between them: new, newly churned and reactivated.
+    """
     return retention.monthly_churn(Shop(spark, data_dir).unfilled_orders, churn_days)
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each signup month's customers through later months: how many buy, and for how much."""
+    """Compare how well customers of different signup months keep buying.
+
+    One row per signup month and number of months since, with the cohort's size, its buyers in that month, their
+    share of it and their completed revenue.
+    """
     shop = Shop(spark, data_dir)
     return retention.cohort_retention(shop.orders, shop.customers)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute completed revenue for every combination of month, region and category, with subtotals."""
+    """Total completed orders by month, region and category in every combination, for drilling down.
+
+    Each row has revenue, orders and distinct customers. `rollup_level` adds 4, 2 and 1 where month, region and
+    category are summed over, which tells a subtotal from a value that is really null.
+    """
     shop = Shop(spark, data_dir)
     return trends.revenue_cube(shop.orders, shop.customers, shop.catalog)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each region's gapless monthly revenue with growth ratios, a moving average and a running total."""
+    """Show where each region's completed revenue is heading.
+
+    One row per region and month, with 0 for a month without sales. It compares the month with the one before
+    and with a year ago, and adds a three-month mean and the total so far.
+    """
     shop = Shop(spark, data_dir)
     return trends.regional_growth(shop.orders, shop.customers, shop.catalog)
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = products.TOP_PRODUCTS) -> DataFrame:
-    """List each category's best-selling products and their share of its revenue."""
+    """Name the `limit` products that carry each category.
+
+    Catalogue rows are ranked by completed revenue. `revenue_share` is relative to the whole category, not just
+    to those listed.
+    """
     shop = Shop(spark, data_dir)
     return products.top_products(shop.orders, shop.catalog, limit)
 
 
 def status_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders by status for each category and month, with what cancellations and refunds cost."""
+    """Show when and in which categories orders get cancelled or refunded.
+
+    One row per category and month, with the orders of each status and the share and amount that were lost.
+    """
     shop = Shop(spark, data_dir)
     return products.status_mix(shop.orders, shop.catalog)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
-    """Find catalogue products that customers buy on the same day, with confidence and lift."""
+    """Find pairs of products to bundle or cross-sell.
+
+    A basket is what one customer completed on one day. One row per pair of catalogue products that shares at
+    least `min_baskets`, with how often each implies the other (confidence) and how far that exceeds chance
+    (lift).
+    """
     shop = Shop(spark, data_dir)
     return baskets.bought_together(shop.unfilled_orders, shop.catalog, min_baskets)

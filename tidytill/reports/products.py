@@ -16,7 +16,9 @@ _LOST = "status IN ('cancelled', 'refunded')"
 
 def top_products(orders: DataFrame, catalog: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
     """Each category's best-selling catalogue rows, with their share of its completed revenue."""
-    sold = completed(orders).groupBy("product").agg(money_sum().alias("revenue"), F.expr("count(order_id) AS num_orders"))
+    sold = (
+        completed(orders).groupBy("product").agg(money_sum().alias("revenue"), F.expr("count(order_id) AS num_orders"))
+    )
     listed = (
         join_products(sold, catalog)
         .where("category IS NOT NULL")

@@ -72,7 +72,7 @@ class Shop:
 
     @cached_property
     def order_days(self) -> DataFrame:
-        """The `order_date` of each readable date text among the orders. Each text is parsed once, not once per order."""
+        """The `order_date` of each readable date text. A text is parsed once, however many orders have it."""
         texts = self.unfilled_orders.select("date_text").distinct()
         return dated(texts.withColumn("order_date", parse_order_date("date_text")))
 

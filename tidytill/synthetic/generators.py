@@ -18,7 +18,14 @@ from tidytill.synthetic.faults import ORDER_FAULTS, Fault, in_mixed_formats, inj
 _SYLLABLES = ("ba", "dor", "el", "fin", "ga", "hul", "is", "jo", "kem", "lu", "mor", "na", "pri", "sol", "tan", "vi")
 _MAIL_HOSTS = ("post.example", "inbox.example", "letters.example", "office.example")
 _REGIONS = ("Coast", "Highlands", "Lakes", "Plains", "Valley")
-_ARTICLES = {"Kettle": "Kitchen", "Lamp": "Home", "Rake": "Garden", "Tent": "Outdoors", "Drill": "Tools", "Kite": "Toys"}
+_ARTICLES = {
+    "Kettle": "Kitchen",
+    "Lamp": "Home",
+    "Rake": "Garden",
+    "Tent": "Outdoors",
+    "Drill": "Tools",
+    "Kite": "Toys",
+}
 
 # The spellings of a status that order exports use, all equally common.
 _STATUS_TEXTS = (
@@ -58,9 +65,10 @@ def sequential_ids(spark: SparkSession, count: int, prefix: str, column: str) ->
 def generate_products(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A catalogue row with a unique name for each `product_id`."""
     draws = Draws(["product_id"], seed)
+    article = draws.choice("kind", list(_ARTICLES))
     return ids.select(
         "product_id",
-        F.concat_ws(" ", _word(draws, "brand"), draws.choice("kind", list(_ARTICLES)), "product_id").alias("product_name"),
+        F.concat_ws(" ", _word(draws, "brand"), article, "product_id").alias("product_name"),
         draws.choice("kind", list(_ARTICLES.values())).alias("category"),
         round_money(F.floor(F.pow(F.lit(200), draws.uniform("price")) * 5) + 0.99).alias("unit_price"),
     )
@@ -74,11 +82,11 @@ def generate_customers(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "email", F.concat(F.translate(F.lower("name"), " ", "."), F.lit("@"), draws.choice("host", _MAIL_HOSTS))
     )
     signup = draws.day("signup", *_SIGNUP_PERIOD)
+    names_month = draws.uniform("signup format") < NAMED_MONTH_RATE
+    is_repeated = draws.uniform("repeat") < REPEATED_CUSTOMER_RATE
     signups = F.array(
-        F.when(draws.uniform("signup format") < NAMED_MONTH_RATE, F.date_format(signup, "dd-MMM-yyyy")).otherwise(
-            signup.cast("string")
-        ),
-        F.when(draws.uniform("repeat") < REPEATED_CUSTOMER_RATE, draws.day("second signup", *_TRADING_PERIOD).cast("string")),
+        F.when(names_month, F.date_format(signup, "dd-MMM-yyyy")).otherwise(signup.cast("string")),
+        F.when(is_repeated, draws.day("second signup", *_TRADING_PERIOD).cast("string")),
     )
     records = inject_faults(people, draws, CUSTOMER_FAULTS).withColumn("signup_date", F.explode(signups))
     return records.where("signup_date IS NOT NULL").select(*RAW_CUSTOMERS.names)
@@ -108,7 +116,8 @@ def write_sample_shop(
     catalog = generate_products(sequential_ids(spark, products, "P", "product_id"), seed)
     buyer = _identifier("C", Draws(["order_id"], seed).below("customer", customers))
     keyed = sequential_ids(spark, orders, "O", "order_id").withColumn("customer_id", buyer)
-    keyless = spark.range(round(orders * KEYLESS_ORDER_RATE)).selectExpr(*(f"string(NULL) AS {key}" for key in keyed.columns))
+    no_keys = [f"string(NULL) AS {key}" for key in keyed.columns]
+    keyless = spark.range(round(orders * KEYLESS_ORDER_RATE)).selectExpr(*no_keys)
     csv_sink(catalog, raw_dir, "products")
     csv_sink(generate_customers(sequential_ids(spark, customers, "C", "customer_id"), seed), raw_dir, "customers")
     csv_sink(generate_orders(keyed.unionByName(keyless), catalog, seed), raw_dir, "orders")

@@ -10,17 +10,29 @@ from tidytill.synthetic.faults import corrupt_orders
 
 
 def inject_order_faults(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Corrupt clean orders at known rates, keeping the true values beside them, to test cleaning at full size."""
+    """Damage the clean orders on purpose, to test cleaning rules against a known truth.
+
+    Beside each order's true values stand dirty ones: 6% of amounts and 2% of customer ids are lost, and dates
+    are written in three formats. The same seed always does the same damage.
+    """
     return corrupt_orders(Shop(spark, data_dir).orders, seed)
 
 
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make up a dirty customer export with the real customer ids but no real names, emails or signups."""
+    """Make up a customer export that can be shared: the real ids, but no real personal data.
+
+    It has the usual faults at known rates: repeated ids, missing and broken emails, missing and padded regions,
+    and two date formats.
+    """
     ids = Shop(spark, data_dir).customer_records.select("customer_id").dropna().distinct()
     return generators.generate_customers(ids, seed)
 
 
 def generate_orders(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make up a dirty order export with the real ids, and so the real skew, but no real purchases."""
+    """Make up an order export that can be shared: the real ids and skew, but no real purchases.
+
+    Each order is one to five units of a catalogue product, with mixed date formats and status spellings and
+    some amounts and customer ids lost. It joins to `generate_customers`.
+    """
     shop = Shop(spark, data_dir)
     return generators.generate_orders(missing_to_null(shop.raw_orders), shop.catalog, seed)

@@ -28,31 +28,47 @@ def _read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame
 
 
 def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every uploaded file for being empty, lacking required columns or having no data."""
+    """Give every uploaded file a verdict, so that its branch can be told before anything is loaded.
+
+    The verdict is 'empty', 'bad_header', 'header_only' or 'ok'. Each row also names the required columns that
+    the header lacks and counts the file's data lines.
+    """
     return check_files(*_uploads(spark, data_dir))
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the uploaded lines that cannot be split under their header in `quarantine`, with the reason."""
+    """Store `quarantine`: the lines of accepted files that cannot be trusted.
+
+    The reason is 'bad_quotes', or 'extra_fields' for a line longer than its header. Each line is kept as it
+    came, with its file and number, and never affects its neighbours.
+    """
     rejected = rejected_lines(split_lines(*_uploads(spark, data_dir)))
     return write_table(rejected, output_folder(spark, out_dir), "quarantine")
 
 
 def read_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the uploaded customer files, whatever their column order, keeping each record's origin."""
+    """Gather the records of all accepted customer uploads, each with its file, line and arrival time.
+
+    Fields are matched to columns by each file's own header. Missing values become null; nothing else is cleaned
+    yet.
+    """
     return _read_dataset(spark, data_dir, "customers")
 
 
 def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the uploaded order files, whatever their column order; an amount that is no number is null."""
+    """Gather the records of all accepted order uploads, each with its file and line.
+
+    Fields are matched to columns by each file's own header. Missing values become null, and so does an amount
+    that is not a plain number, such as '$12.50'; nothing else is cleaned yet.
+    """
     return _read_dataset(spark, data_dir, "orders").drop("received_at")
 
 
 def load_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate, read, clean and report on all uploads, going on past bad files and lines.
+    """Take the branches' uploads all the way to reports, setting aside whatever is broken.
 
-    Writes `rejected_files`, `quarantine`, both clean tables and the four standard reports, and returns
-    the reports with one row per measure.
+    Writes `rejected_files`, `quarantine`, both clean tables and the four standard reports, all from the uploads
+    and the catalogue alone. Returns the reports in long form, with one row per measure.
     """
     folder = output_folder(spark, out_dir)
     files, lines = _uploads(spark, data_dir)

@@ -32,6 +32,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def _layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each file with its header's `width`, the `positions` of the required columns and any `header_fault`."""
     headers = lines.where("line_no = 1").select("file_id", F.regexp_replace("line_text", _MARK, "").alias("header"))
+    is_unusable = F.expr("names IS NULL OR missing_columns != ''")
     return (
         files.join(headers, "file_id", "left")
         .withColumns({"names": F.transform(split_fields("header"), unquote), "required": _required_columns()})
@@ -42,10 +43,7 @@ def _layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
                 "missing_columns": F.expr("array_join(array_except(required, coalesce(names, array())), ',')"),
             }
         )
-        .withColumn(
-            "header_fault",
-            F.when(~has_content("header"), "empty").when(F.expr("names IS NULL OR missing_columns != ''"), "bad_header"),
-        )
+        .withColumn("header_fault", F.when(~has_content("header"), "empty").when(is_unusable, "bad_header"))
     )
 
 
