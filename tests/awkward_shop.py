@@ -16,7 +16,10 @@ EMAILS = [
     *(f"user{number}@post.example" for number in range(60)),
     *(" USER1@Post.Example ", "NAN", "a b@c.d", "a@b..", "a@.c", "a@b.", "@b.c", "a@@b.c", "a@", "nobody", NBSP),
 ]
-REGIONS = [*ABSENT, "Northmarch", f"{WIDE_SPACE}Northmarch{NBSP}", "northmarch", "Île", "East, Far", " NA", " ", "Unknown"]
+REGIONS = [
+    *ABSENT,
+    *("Northmarch", f"{WIDE_SPACE}Northmarch{NBSP}", "northmarch", "Île", "East, Far", " NA", " ", "Unknown"),
+]
 STATUSES = [
     *("completed", "Done", " COMPLETE\t", "dOnE", f"{NBSP}completed") * 3,
     *("pending", "canceled", "CANCELLED", "Refunded", "shipped", " ", "N/A", None),
@@ -45,6 +48,7 @@ CATALOG = [
 ]
 PRODUCTS = [*{name: None for _, name, _, _ in CATALOG if name != "Never Sold"}, "Ghost", "lamp", "Lamp ", "Mgu", ""]
 AMOUNTS = [None, None, math.nan, math.inf, 0.0, -0.0, -10.0, 4.25, 8.5, 10.0, 10.0, 20.25, 30.0, 12.75, 17.5, 2500.0]
+ODD_AMOUNT_TEXTS = [" 1.5e1 ", ".5", "5.", "+7", "$12.50", "12,50", "1e999", "12d", "0x10", "inf", "."]
 FEED_START = datetime(2026, 1, 29, tzinfo=timezone.utc)
 
 
@@ -63,7 +67,11 @@ class _Maker:
     def day(self, first: date, days: int) -> str | None:
         if self.random.random() < 0.15:
             return self.pick(ODD_DATES)
-        return (first + timedelta(self.random.randrange(0, days, 15) + self.pick([0, 1]))).strftime(self.pick(DATE_FORMATS))
+        day = first + timedelta(self.random.randrange(0, days, 15) + self.pick([0, 1]))
+        return day.strftime(self.pick(DATE_FORMATS))
+
+    def instant(self) -> datetime:
+        return FEED_START + timedelta(hours=12 * self.random.randrange(12), microseconds=self.pick([0, 0, -1]))
 
     def customer(self, ids: int) -> tuple:
         signup = self.pick([self.day(date(2024, 1, 1), 600), f"2025-09-01 {self.pick([7, 19])}:00:00"])
@@ -76,20 +84,20 @@ class _Maker:
 
     def feed(self, records: list[tuple]) -> list[tuple]:
         """Messages in random order, some twice, with many sent at the same instant or exactly a day apart."""
-        messages = [
-            (number, *record, FEED_START + timedelta(hours=12 * self.random.randrange(12), microseconds=self.pick([0, 0, -1])))
-            for number, record in enumerate(records)
-        ]
+        messages = [(number, *record, self.instant()) for number, record in enumerate(records)]
         messages += self.random.sample(messages, len(messages) // 5)
         self.random.shuffle(messages)
         return messages
 
+    def csv_field(self, value: str) -> str:
+        return '"' + value.replace('"', '""') + '"' if "," in value or self.random.random() < 0.3 else value
+
     def csv_line(self, header: list[str], columns: list[str], record: tuple) -> str | None:
         values = dict(zip(columns, record))
         if "amount" in values and self.random.random() < 0.3:
-            values["amount"] = self.pick([" 1.5e1 ", ".5", "5.", "+7", "$12.50", "12,50", "1e999", "12d", "0x10", "inf", "."])
+            values["amount"] = self.pick(ODD_AMOUNT_TEXTS)
         cells = ["" if values.get(name) is None else str(values.pop(name)).replace("\n", " ") for name in header]
-        line = ",".join('"' + c.replace('"', '""') + '"' if "," in c or self.random.random() < 0.3 else c for c in cells)
+        line = ",".join(map(self.csv_field, cells))
         damaged = [line + ",", line + ',"open', '"closed"early,' + line, line.partition(",")[0], "", " ", None, ",,"]
         return self.pick(damaged) if self.random.random() < 0.2 else line
 
@@ -116,9 +124,10 @@ class _Maker:
             files.append((file_id, dataset, f"branch/{file_id}.csv", FEED_START + timedelta(hours=file_id)))
             lines.append((file_id, 1, header))
             names = (header or "").replace(BOM, "").replace('"', "").split(",")
+            columns = customer if dataset == "customers" else order
             for line_no in range(2, size + 2):
                 record = self.customer(50) if dataset == "customers" else self.order(400, date(2024, 6, 1), 570)
-                lines.append((file_id, line_no, self.csv_line(names, customer if dataset == "customers" else order, record)))
+                lines.append((file_id, line_no, self.csv_line(names, columns, record)))
         return files, lines
 
 

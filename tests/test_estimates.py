@@ -48,7 +48,8 @@ def test_quantiles_are_near_in_rank(spark, data_dir):
         WHERE status = 'completed' AND amount IS NOT NULL AND category IS NOT NULL GROUP BY category"""
     amounts = dict(select(data_dir, "enrich_orders", exact))
     result = rows_of(jobs.approx_amount_quantiles(spark, data_dir))
-    assert [row[:3] for row in result] == [(c, p, len(amounts[c])) for c in sorted(amounts) for p in (25, 50, 75, 90, 99)]
+    points = (25, 50, 75, 90, 99)
+    assert [row[:3] for row in result] == [(c, point, len(amounts[c])) for c in sorted(amounts) for point in points]
     assert all(is_quantile(value, amounts[category], point / 100, 0.005) for category, point, _, value in result)
 
 

@@ -15,12 +15,16 @@ from tidytill.plans.outputs import OUTPUTS, OutputFolder
 from tidytill.plans.publishing import publish_reports
 from tidytill.schemas import RAW_PRODUCTS, REPORTS
 from tidytill.shop import Shop
-from tidytill.sources.text_files import InputError, checked_scan, csv_scan, csv_sink
+from tidytill.sources import text_files
+from tidytill.sources.errors import InputError
+from tidytill.sources.text_files import checked_scan, csv_scan, csv_sink
 from tidytill.sql_definitions import definition
 
 TINY_FILES = {
     "customers": "customer_id,name,email,region,signup_date\nC1,Ann,,,2024-01-01\nC1,Old,old@post.example,West,soon\n",
-    "orders": "order_id,customer_id,product,amount,order_date,status\nO1,C1,Mug,4,2024-02-01,done\nO2,C1,Mug,,x,\n,,,,,\n",
+    "orders": (
+        "order_id,customer_id,product,amount,order_date,status\nO1,C1,Mug,4,2024-02-01,done\nO2,C1,Mug,,x,\n,,,,,\n"
+    ),
     "products": "product_id,product_name,category,unit_price\nP1,Mug,Kitchen,4\n",
 }
 
@@ -42,7 +46,8 @@ def records_on_disk(table: Path) -> list[dict[str, str]]:
 
 
 def test_columns_are_bound_by_header_name(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}unit_price,note,category,product_name,product_id\r\n 2.5 ,x,," a ""b"",\nc",P1\r\nfree,x\r\n'
+    header = "\N{BYTE ORDER MARK}unit_price,note,category,product_name,product_id"
+    text = f'{header}\r\n 2.5 ,x,," a ""b"",\nc",P1\r\nfree,x\r\n'
     path = f"{write_files(tmp_path, {'products': text})}/products.csv"
     assert_rows(csv_scan(spark, path, RAW_PRODUCTS), [("P1", ' a "b",\nc', None, 2.5), (None,) * 4])
     with pytest.raises(Exception, match="MALFORMED"):
@@ -55,6 +60,28 @@ def test_part_files_with_another_column_order_fail_rather_than_shift(spark, tmp_
         csv_scan(spark, write_files(tmp_path, parts), RAW_PRODUCTS).collect()
 
 
+@pytest.mark.parametrize("last_name", ["Rug, red", "Rug\nred"])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, monkeypatch, last_name):
+    rows = [(f"P{number}", 'Mug 5", "tall"', "Kitchen", 4.0) for number in range(500)] + [("P", last_name, None, None)]
+    with (tmp_path / "products.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([RAW_PRODUCTS.names, *rows])
+    monkeypatch.setattr(text_files, "MAX_UNSPLIT_BYTES", 4_000)
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    scanned = csv_scan(spark, str(tmp_path / "products.csv"), RAW_PRODUCTS)
+    assert_rows(scanned, rows)
+    assert (scanned.rdd.getNumPartitions() > 1) == ("\n" not in last_name)
+
+
+def test_a_parquet_input_that_is_absent_or_lacks_a_column_is_named(spark, tmp_path):
+    shop = Shop(spark, str(tmp_path))
+    with pytest.raises(InputError, match="raw_products.parquet does not exist"):
+        shop.read("raw_products")
+    renamed = frame(spark, [("P1", "Mug", "Kitchen", 4.0)], RAW_PRODUCTS).withColumnRenamed("unit_price", "price")
+    renamed.write.parquet(str(tmp_path / "raw_products.parquet"))
+    with pytest.raises(InputError, match="raw_products.parquet lacks .* unit_price"):
+        shop.read("raw_products")
+
+
 def test_a_header_alone_passes_only_where_allowed(spark, tmp_path):
     path = f"{write_files(tmp_path, {'products': ','.join(RAW_PRODUCTS.names)})}/products.csv"
     assert checked_scan(spark, path, RAW_PRODUCTS, allow_empty=True).count() == 0
@@ -110,7 +137,7 @@ def test_cleaning_reports_its_counts(spark, tmp_path):
         ({"orders": None}, "orders.csv does not exist"),
         ({"products": ""}, "products.csv is empty"),
         ({"customers": "customer_id,name,email,region,signup_date\n"}, "customers.csv has no rows"),
-        ({"orders": "order_id,customer_id,product,order_date\nO1,C1,Mug,2024-01-01\n"}, "orders.csv lacks .* amount, status"),
+        ({"orders": "order_id,customer_id,product,order_date\nO1,C1,Mug,x\n"}, "orders.csv lacks .* amount, status"),
     ],
 )
 def test_a_bad_input_is_named_before_anything_is_written(spark, tmp_path, damage, message):
@@ -187,3 +214,5 @@ def test_a_job_can_be_run_by_name_with_options(spark, small_shop, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "top_customers.parquet")).count() == 3
     assert cli.main([*command, "colour=red"]) == 1
     assert "has no option colour" in capsys.readouterr().err
+    assert cli.main([*command, "limit=few"]) == 1
+    assert "limit takes a number" in capsys.readouterr().err

@@ -161,11 +161,13 @@ def test_email_verdicts(spark):
 
 def test_unknown_statuses_are_pending(spark):
     expected = {" dOnE\t": "completed", "Complete": "completed", "CANCELED": "cancelled", "Refunded": "refunded"}
-    assert_maps(spark, status.normalize_status, expected | dict.fromkeys(["shipped", "not completed", "", None], "pending"))
+    defaulted = dict.fromkeys(["shipped", "not completed", "", None], "pending")
+    assert_maps(spark, status.normalize_status, expected | defaulted)
 
 
 def test_money_is_rounded_half_to_even_on_the_scaled_double(spark):
-    assert_maps(spark, money.round_money, {0.125: 0.12, 1.005: 1.0, 1.015: 1.01, 15.125: 15.12, 45.375: 45.38}, "double")
+    expected = {0.125: 0.12, 1.005: 1.0, 1.015: 1.01, 15.125: 15.12, 45.375: 45.38}
+    assert_maps(spark, money.round_money, expected, "double")
 
 
 def test_money_sums_are_exact(spark):

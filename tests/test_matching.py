@@ -11,7 +11,8 @@ from tidytill.matching import jobs
 @pytest.mark.parametrize("shop", ["small_shop", "awkward_shop"])
 def test_product_suggestions_equal_comparing_with_every_name(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
-    listed = select(data_dir, "catalog_rows", "SELECT product_id, product_name FROM catalog_rows WHERE product_name NOTNULL")
+    named = "SELECT product_id, product_name FROM catalog_rows WHERE product_name IS NOT NULL"
+    listed = select(data_dir, "catalog_rows", named)
     unknown = """SELECT product, count(*) FROM clean_orders ANTI JOIN catalog_rows ON product = product_name
         WHERE product IS NOT NULL GROUP BY product"""
     folded = [(row, row[1].strip().lower(), set(row[1].strip().lower())) for row in listed]
@@ -19,7 +20,8 @@ def test_product_suggestions_equal_comparing_with_every_name(spark, request, sho
     for product, count in select(data_dir, "clean_orders, catalog_rows", unknown):
         text = product.strip().lower()
         # Two edits change at most four distinct characters, which spares most of the slow comparisons.
-        distances = [(edit_distance(text, name), *row) for row, name, letters in folded if len(letters ^ set(text)) <= 4]
+        plausible = [(row, name) for row, name, letters in folded if len(letters ^ set(text)) <= 4]
+        distances = [(edit_distance(text, name), *row) for row, name in plausible]
         distance, *nearest = min((entry for entry in distances if entry[0] <= 2), default=(None, None, None))
         expected.append((product, count, *nearest, distance))
     assert_rows(jobs.match_unknown_products(spark, data_dir), expected)

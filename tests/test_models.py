@@ -1,6 +1,7 @@
 """Models: accuracy on held-out data, independence from that data, and repeatability."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from functools import cache
 
 import numpy as np
@@ -11,7 +12,8 @@ from tests.support import assert_rows, frame, rewrite_shop, rows_of, select
 from tidytill.models import jobs
 from tidytill.models.categories import classify
 from tidytill.models.classification import area_under_roc
-from tidytill.models.forecast import growth_factors
+from tidytill.models.forecast import forecast_revenue, growth_factors
+from tidytill.schemas import RAW_PRODUCTS
 from tidytill.session import concurrently
 
 MODELS = (
@@ -97,7 +99,8 @@ def test_segments_are_tight_and_stable(results, ask):
 
 def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(results, ask):
     owned, later, picks = defaultdict(set), defaultdict(set), defaultdict(list)
-    bought = f"SELECT customer_id, product, order_date < {CUTOFF} FROM purchases SEMI JOIN catalog_rows ON product = product_name"
+    bought = f"""SELECT customer_id, product, order_date < {CUTOFF}
+        FROM purchases SEMI JOIN catalog_rows ON product = product_name"""
     for customer, product, is_earlier in ask(bought):
         (owned if is_earlier else later)[customer].add(product)
     for customer, *pick in results[jobs.product_recommendations]:
@@ -123,7 +126,8 @@ def test_the_forecast_beats_the_yearly_mean(results, ask):
     revenue = defaultdict(float, {(category, pd.Period(month)): total for category, month, total in ask(monthly)})
     categories, latest = {category for category, _ in revenue}, max(month for _, month in revenue)
     predicted = results[jobs.category_revenue_forecast]
-    expected = [(c, str(latest + n), revenue[c, latest + n] if n <= 0 else None) for c in categories for n in range(-2, 4)]
+    months = [latest + step for step in range(-2, 4)]
+    expected = [(c, str(m), revenue[c, m] if m <= latest else None) for c in categories for m in months]
     assert_rows([row[:3] for row in predicted], expected)
     assert all(row[3] >= 0 for row in predicted)
     means = {c: np.mean([revenue[c, latest - back] for back in range(3, 15)]) for c in categories}
@@ -138,12 +142,24 @@ def test_growth_factors_continue_a_trend_and_a_season():
     assert np.allclose(np.array(growth_factors(seasonal, 2)) * seasonal[-12:].mean(), [30, 10])
 
 
+def test_one_mistyped_amount_barely_moves_the_forecast(spark):
+    catalog = [(f"P{number}", f"Pan {number}", f"Aisle {number}", 100.0) for number in range(4)]
+    months = [date(year, month, 1) for year in (2023, 2024, 2025) for month in range(1, 13)]
+    orders = [(name, 100.0, month, "completed") for _, name, _, _ in catalog for month in months]
+    orders.append(("Pan 0", 10_000.0, date(2024, 11, 5), "completed"))
+    forecasts = forecast_revenue(
+        frame(spark, orders, "product string, amount double, order_date date, status string"),
+        frame(spark, catalog, RAW_PRODUCTS),
+    )
+    assert [value for (value,) in rows_of(forecasts.select("forecast_revenue"))] == pytest.approx([100] * 24, rel=0.05)
+
+
 def test_held_out_names_get_their_category(results, ask):
     labelled = ask(
         """SELECT product_name, arg_min(category, product_id) FROM catalog_rows
         WHERE product_name IS NOT NULL AND category IS NOT NULL GROUP BY product_name"""
     )
-    ordered = Counter(dict(ask("SELECT product, count(*) FROM clean_orders WHERE product IS NOT NULL GROUP BY product")))
+    ordered = Counter(product for (product,) in ask("SELECT product FROM clean_orders WHERE product IS NOT NULL"))
     held_out = [(name, "held_out", ordered[name], category) for name, category in labelled[4::5]]
     unlabelled = [(name, "unlabelled", ordered[name], None) for name in ordered.keys() - dict(labelled).keys()]
     predicted = results[jobs.predict_product_category]
@@ -154,9 +170,12 @@ def test_held_out_names_get_their_category(results, ask):
 
 def test_categories_survive_typos_case_and_notes(spark):
     articles = {"Kettle": "Kitchen", "Teapot": "Kitchen", "Trowel": "Garden"}
-    training = [(f"{brand} {article}", category) for brand in ("Arvo", "Belt", "Cora") for article, category in articles.items()]
-    expected = {" ARVO TROWEL\t": "Garden", "Cora Trowl": "Garden", "Zed Trowel - leave at door": "Garden", "?": "Kitchen"}
-    predicted = classify(frame(spark, zip(expected), "product string"), frame(spark, training, "product string, category string"))
+    brands = ("Arvo", "Belt", "Cora")
+    names = [(f"{brand} {article}", category) for brand in brands for article, category in articles.items()]
+    trowels = (" ARVO TROWEL\t", "Cora Trowl", "Zed Trowel - leave at door")
+    expected = dict.fromkeys(trowels, "Garden") | {"?": "Kitchen"}
+    training = frame(spark, names, "product string, category string")
+    predicted = classify(frame(spark, zip(expected), "product string"), training)
     assert dict(predicted.collect()) == expected
 
 

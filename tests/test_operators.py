@@ -88,10 +88,12 @@ def test_components_of_chains_stars_and_cycles(spark):
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_edit_distance_join_misses_nothing(spark, limit):
     generator = random.Random(limit)
-    left, right = ({"".join(generator.choices("ab🌿", k=generator.randrange(9))) for _ in range(150)} for _ in range(2))
+    texts = ["".join(generator.choices("ab🌿", k=generator.randrange(9))) for _ in range(300)]
+    left, right = set(texts[:150]), set(texts[150:])
     left_rows, right_rows = frame(spark, zip(left), "x string"), frame(spark, zip(right), "y string")
     distances = ((x, y, edit_distance(x, y)) for x in left for y in right)
-    assert_rows(edit_distance_join(left_rows, "x", right_rows, "y", limit), [row for row in distances if row[2] <= limit])
+    expected = [row for row in distances if row[2] <= limit]
+    assert_rows(edit_distance_join(left_rows, "x", right_rows, "y", limit), expected)
 
 
 def test_cooccurrences_over_several_batches(spark, configure):

@@ -94,7 +94,8 @@ def test_clipped_means_of_the_shop(spark, small_shop):
 @pytest.mark.parametrize("max_in_memory", [0, 41])
 def test_clipping_gives_the_same_in_distributed_passes(spark, max_in_memory):
     generator = random.Random(1)
-    rows = [("long tail", 10 + generator.random()) for _ in range(40)] + [("long tail", 10.0**power) for power in (2, 4, 6)]
+    rows = [("long tail", 10 + generator.random()) for _ in range(40)]
+    rows += [("long tail", 10.0**power) for power in (2, 4, 6)]
     rows += [("flat", 5.0)] * 30 + [("single", -3.0)] + [("wide", float(number)) for number in range(60)]
     clipped = clipped_means(frame(spark, rows, "product string, amount double"), max_in_memory)
     assert_rows(clipped, clip_by_hand(rows))

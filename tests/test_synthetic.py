@@ -21,7 +21,8 @@ def assert_rate(outcomes, rate: float) -> None:
 def assert_fault_rates(rows: list[tuple]) -> None:
     assert_rate((row[4] is None for row in rows if row[1] is not None), 0.02)
     assert_rate((row[5] is None for row in rows if row[2] is not None), 0.06)
-    assert all(row[4] in (None, row[1]) and row[5] in (None, row[2]) and (row[6] is None) == (row[3] is None) for row in rows)
+    assert all(row[4] in (None, row[1]) and row[5] in (None, row[2]) for row in rows)
+    assert all((row[6] is None) == (row[3] is None) for row in rows)
     for pattern in ("%Y-%m-%d", "%d/%m/%Y", "%m-%d-%Y"):
         assert_rate((row[6] == row[3].strftime(pattern) for row in rows if row[3]), 1 / 3)
 
@@ -52,7 +53,8 @@ def test_generated_customers_are_dirty_but_cleanable(spark, medium_shop):
     assert_rate(("@" not in row[2] for row in people if row[2]), 0.06)
     assert_rate((row[3] is None for row in people), 1 / 8)
     assert_rate((row[3] is not None and row[3] != row[3].strip() for row in people), 2 / 8)
-    real_ids = select(medium_shop, "clean_customers", "SELECT customer_id FROM clean_customers WHERE customer_id NOTNULL")
+    known = "SELECT customer_id FROM clean_customers WHERE customer_id IS NOT NULL"
+    real_ids = select(medium_shop, "clean_customers", known)
     assert_rows(clean_customers(generated).where("signup_date IS NOT NULL").select("customer_id"), real_ids)
 
 
@@ -61,7 +63,8 @@ def test_generated_orders_are_whole_units_of_catalogue_products(spark, small_sho
     assert generated.columns == RAW_ORDERS.names
     real_ids = select(small_shop, "order_records", "SELECT order_id FROM order_records WHERE message_id IS NULL")
     assert_rows(generated.select("order_id"), real_ids)
-    listed = select(small_shop, "catalog_rows", "SELECT product_name, unit_price FROM catalog_rows WHERE unit_price > 0")
+    priced = "SELECT product_name, unit_price FROM catalog_rows WHERE unit_price > 0"
+    listed = select(small_shop, "catalog_rows", priced)
     possible = {(name, round(price * units, 2)) for name, price in listed for units in range(1, 6)}
     sold = rows_of(generated.select("product", "amount"))
     assert {row for row in sold if row[1] is not None} <= possible

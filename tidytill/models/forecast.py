@@ -1,14 +1,17 @@
 """Forecasting each category's monthly revenue.
 
 Single categories are too noisy to show their own season. Trend and season are therefore taken from
-the whole shop, and each category keeps its share of the last twelve months.
+the whole shop, and each category keeps its share of the last twelve months. One mistyped amount can
+outweigh a category's whole month, so such spikes are capped first.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.functions.money import money_sum
+from tidytill.functions.dates import year_month
+from tidytill.functions.money import money_sum, money_total, safe_ratio
+from tidytill.operators.summaries import stack
 from tidytill.reports.enrichment import categorized
 from tidytill.reports.selection import completed, dated
 from tidytill.sources.tables import checkpoint
@@ -17,6 +20,10 @@ HORIZON = 3
 
 _YEAR = 12
 _HISTORY = 3 * _YEAR
+_MAX_SURPRISE = 1.25
+
+# A season rests on two or three observations, so growth factors are drawn a little toward 1.
+_DAMPING = 0.9
 
 
 def growth_factors(history: np.ndarray, horizon: int) -> list[float]:
@@ -41,6 +48,34 @@ def growth_factors(history: np.ndarray, horizon: int) -> list[float]:
     return factors
 
 
+def _cap_spikes(monthly: DataFrame) -> DataFrame:
+    """Add `capped`: the revenue, cut off a little above what the other categories suggest for that month."""
+    others = F.sum("revenue").over(Window.partitionBy("month")) - F.col("revenue")
+    usual_ratio = F.median(safe_ratio("revenue", "others")).over(Window.partitionBy("category"))
+    capped = F.least(F.col("revenue").cast("double"), _MAX_SURPRISE * usual_ratio * F.col("others"))
+    return monthly.withColumn("others", F.when(others > 0, others.cast("double"))).withColumn("capped", capped)
+
+
+def _project(monthly: DataFrame, origin: int, horizon: int) -> DataFrame:
+    """Each category's `horizon` months after the month `origin`, judged from nothing later than that."""
+    known = range(origin - _HISTORY + 1, origin + 1)
+    history = _cap_spikes(monthly.where(F.col("month").between(known[0], known[-1])))
+    shop = dict(history.groupBy("month").agg(money_total("capped")).collect())
+    factors = growth_factors(np.array([shop.get(month, 0.0) for month in known]), horizon)
+    last_year = (
+        history.where(F.col("month") > origin - _YEAR)
+        .groupBy("category")
+        .agg(money_total("capped").alias("capped"), F.sum("revenue").cast("double").alias("revenue"))
+    )
+    categories = monthly.select("category").distinct().join(last_year, "category", "left").fillna(0.0)
+    return categories.select("*", F.posexplode(F.lit(factors)).alias("step", "factor")).select(
+        "category",
+        (F.col("step") + origin + 1).alias("month"),
+        F.greatest(F.col("capped") / _YEAR * F.pow("factor", _DAMPING), F.lit(0.0)).alias("forecast_revenue"),
+        (F.col("revenue") / _YEAR).alias("baseline_revenue"),
+    )
+
+
 def forecast_revenue(orders: DataFrame, catalog: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Per category: the last `horizon` months, forecast from the months before them, and as many to come.
 
@@ -51,24 +86,15 @@ def forecast_revenue(orders: DataFrame, catalog: DataFrame, horizon: int = HORIZ
         .groupBy("category", F.expr(f"year(order_date) * {_YEAR} + month(order_date) - 1").alias("month"))
         .agg(money_sum(times="listings").alias("revenue"))
     )
-    shop = dict(monthly.groupBy("month").agg(F.sum("revenue").cast("double")).collect())
-    latest = max(shop, default=0)
-
-    def revenue_between(first: int, last: int) -> str:
-        return f"double(sum(IF(month BETWEEN {first} AND {last}, revenue, 0)))"
-
-    rows = []
-    for origin in (latest - horizon, latest):
-        history = np.array([shop.get(month, 0.0) for month in range(origin - _HISTORY + 1, origin + 1)])
-        mean = f"{revenue_between(origin - _YEAR + 1, origin)} / {_YEAR}"
-        for month, factor in enumerate(growth_factors(history, horizon), origin + 1):
-            actual = revenue_between(month, month) if month <= latest else "double(NULL)"
-            rows.append(
-                f"struct('{month // _YEAR}-{month % _YEAR + 1:02d}' AS order_year_month, {actual} AS actual_revenue,"
-                f" greatest({mean} * {factor}D, 0D) AS forecast_revenue, {mean} AS baseline_revenue)"
-            )
-    months = monthly.groupBy("category").agg(F.expr(f"array({', '.join(rows)}) AS months"))
-    return months.selectExpr("category", "inline(months)")
+    (latest,) = monthly.selectExpr("coalesce(max(month), 0)").first()
+    forecasts = stack(_project(monthly, origin, horizon) for origin in (latest - horizon, latest))
+    return forecasts.join(monthly, ["category", "month"], "left").select(
+        "category",
+        year_month(F.expr(f"make_date(month DIV {_YEAR}, month % {_YEAR} + 1, 1)")).alias("order_year_month"),
+        F.when(F.col("month") <= latest, F.expr("double(coalesce(revenue, 0))")).alias("actual_revenue"),
+        "forecast_revenue",
+        "baseline_revenue",
+    )
 
 
 def evaluate(forecasts: DataFrame) -> dict[str, float]:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, REPORTS
+from tidytill.sources.errors import InputError
 from tidytill.sources.folders import child, fingerprint, read_note, write_note
-from tidytill.sources.text_files import InputError, checked_scan, csv_path, csv_sink
+from tidytill.sources.text_files import checked_scan, csv_path, csv_sink
 
 CLEAN_TABLES = {"customers_clean": CLEAN_CUSTOMERS, "orders_clean": CLEAN_ORDERS}
 OUTPUTS = CLEAN_TABLES | REPORTS

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tidytill.schemas import INPUT_TABLES
-from tidytill.sources.folders import child, scratch_folder, shared_folder
+from tidytill.sources.errors import InputError, require_columns
+from tidytill.sources.folders import child, exists, scratch_folder, shared_folder
 
 # The session setting that says up to how many bytes a table may be broadcast or handled by one task.
 SMALL_TABLE_SETTING = "spark.tidytill.smallTableBytes"
@@ -21,8 +22,12 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    """One of the input tables, read with its declared schema. Fails if it is absent or lacks a column."""
+    path, schema = input_path(data_dir, name), INPUT_TABLES[name]
+    if not exists(spark, path):
+        raise InputError(f"{path} does not exist")
+    require_columns(path, spark.read.parquet(path).columns, schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """Headed CSV and JSON Lines. A table called `orders` is the file, or folder of part files, `orders.csv`."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidytill.functions.csv_text import split_fields
 from tidytill.functions.text import parse_number, text_or_null
+from tidytill.sources.errors import InputError, require_columns
 from tidytill.sources.folders import child, data_files, exists
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: inner quotes are doubled, and padding is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A file that may hold quoted line breaks is read by a single task, so no part file may grow large.
-_MAX_ROWS_PER_FILE = 2_000_000
-
-
-class InputError(ValueError):
-    """An input is missing, empty or incomplete. The message names it."""
+_MAX_ROWS_PER_FILE = 1_000_000
+MAX_UNSPLIT_BYTES = 128 * 2**20
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -29,22 +32,34 @@ def _typed(field: StructField) -> Column:
     return text_or_null(field.name, ("",)).try_cast(field.dataType).alias(field.name)
 
 
+def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
+    """False if a file is large enough to be worth splitting, and no line leaves a quote open."""
+    if all(file.size <= MAX_UNSPLIT_BYTES for file in data_files(spark, path)):
+        return True
+    quoted = spark.read.text(str(path)).where(F.col("value").contains('"'))
+    if quoted.where(split_fields("value").isNull()).isEmpty():
+        return False
+    log.warning("%s may have line breaks within values, so each of its files is read by one task", path)
+    return True
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True, strict: bool = False
 ) -> DataFrame:
     """Read the columns of `schema` by header name. Empty cells and values of the wrong type are null.
 
     Part files must share one header; a file that differs fails the read rather than shifting columns.
-    Turn `multiline` off if no value holds a line break: large files are then read in parallel.
-    With `strict`, a record with too many or too few fields fails the read.
+    A large file is read in parallel if a first scan finds no line break within a value. Turn `multiline`
+    off to vouch for that and save the scan. With `strict`, a record with too many or too few fields fails
+    the read.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
     text = spark.read.options(**_DIALECT, columnPruning=not strict).csv(
-        str(path), multiLine=multiline, enforceSchema=False, mode=mode
+        str(path),
+        multiLine=multiline and _must_read_whole_files(spark, path),
+        enforceSchema=False,
+        mode="FAILFAST" if strict else "PERMISSIVE",
     )
-    lacking = [name for name in schema.names if name not in text.columns]
-    if lacking:
-        raise InputError(f"{path} lacks the column(s) {', '.join(lacking)}")
+    require_columns(path, text.columns, schema.names)
     return text.select(*map(_typed, schema))
 
 
