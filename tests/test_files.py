@@ -211,6 +211,9 @@ def test_the_commands_chain_from_generated_data_to_json(spark, tmp_path):
 def test_a_job_can_be_run_by_name_with_options(spark, small_shop, tmp_path, capsys):
     command = ["job", "top_customers", "--data-dir", small_shop, "--out-dir", str(tmp_path), "--set"]
     assert cli.main([*command, "limit=3"]) == 0
+    assert len(records_on_disk(tmp_path / "top_customers.csv")) == 3
+    assert not (tmp_path / "top_customers.parquet").exists()
+    assert cli.main([*command, "limit=3", "--snapshot"]) == 0
     assert spark.read.parquet(str(tmp_path / "top_customers.parquet")).count() == 3
     assert cli.main([*command, "colour=red"]) == 1
     assert "has no option colour" in capsys.readouterr().err

@@ -1,7 +1,6 @@
 """Column functions on single values. All addresses, names and broken texts are made up."""
 
 import csv
-import math
 import random
 import re
 from datetime import date, datetime, timezone

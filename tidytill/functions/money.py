@@ -29,7 +29,10 @@ def money_sum(amount: str = "amount", *, times: str = "1", where: str = "true")
 
 
 def money_total(amount: str = "amount", *, times: str = "1", where: str = "true") -> Column:
-    """Aggregate: `money_sum` as a double, for totals that are not added up any further."""
+    """Aggregate: `money_sum` as a double, for totals that are not added up any further.
+
+    Models use it for other figures too, because a plain sum of doubles would make them vary from run to run.
+    """
     return money_sum(amount, times=times, where=where).cast("double")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tidytill.functions.text import fold_text
 from tidytill.operators.fuzzy import edit_distance_join
 from tidytill.operators.rows import first_per_key
-from tidytill.quality.catalog import orders_per_product
+from tidytill.reports.products import orders_per_product
 from tidytill.sources.tables import checkpoint
 
 MAX_EDITS = 2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.orders import product_medians
 from tidytill.functions.money import money_total, round_money
 from tidytill.operators.joins import lookup_join
-from tidytill.quality.catalog import first_listings
+from tidytill.reports.enrichment import first_listings
 from tidytill.reports.selection import day_literal
 from tidytill.sources.tables import checkpoint, measure, stage
 

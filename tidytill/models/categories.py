@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.ranking import rank_rows
 from tidytill.operators.rows import first_per_key
-from tidytill.quality.catalog import first_listings, orders_per_product
+from tidytill.reports.enrichment import first_listings
+from tidytill.reports.products import orders_per_product
 from tidytill.sources.tables import checkpoint, measure
 
 HOLD_OUT_EVERY = 5

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidytill.models.classification import area_under_roc, fit_logistic
 from tidytill.operators.joins import lookup_join
-from tidytill.quality.catalog import first_listings
+from tidytill.reports.enrichment import first_listings
 from tidytill.reports.selection import COMPLETED, day_literal
 from tidytill.sources.tables import Measured, checkpoint, measure, stage
 

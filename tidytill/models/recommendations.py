@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.rows import first_per_key, top_per_group
 from tidytill.operators.summaries import side_by_side
-from tidytill.quality.catalog import first_listings
+from tidytill.reports.enrichment import first_listings
 from tidytill.reports.selection import day_literal, purchases
 from tidytill.sources.tables import checkpoint, measure, stage
 

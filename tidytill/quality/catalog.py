@@ -6,21 +6,11 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.orders import amount_histogram
 from tidytill.functions.money import cents
 from tidytill.operators.joins import lookup_join
-from tidytill.operators.rows import first_per_key
+from tidytill.reports.enrichment import first_listings
+from tidytill.reports.products import orders_per_product
 from tidytill.sources.tables import measure
 
 
-def first_listings(catalog: DataFrame) -> DataFrame:
-    """One catalogue row per name, the one with the smallest id, with the name as `product`."""
-    named = catalog.where("product_name IS NOT NULL").withColumnRenamed("product_name", "product")
-    return first_per_key(named, ["product"], ["product_id"])
-
-
-def orders_per_product(orders: DataFrame) -> DataFrame:
-    """Each distinct product text with its `num_rows`, over all statuses."""
-    return orders.where("product IS NOT NULL").groupBy("product").agg(F.expr("count(*) AS num_rows"))
-
-
 def catalog_audit(catalog: DataFrame, orders: DataFrame) -> DataFrame:
     """Each catalogue row with its namesakes, its orders, and the first thing that is wrong with it."""
     namesakes = catalog.groupBy("product_name").agg(F.expr("count(*) AS listings"))

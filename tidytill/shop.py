@@ -83,5 +83,6 @@ class Shop:
 
     def orders_and_latest_date(self) -> tuple[DataFrame, date | None]:
         """`orders` and `latest_date`, with the two scans that they need run side by side."""
-        orders, latest = concurrently(self.spark, lambda: self.orders, lambda: self.latest_date)
+        days = self.order_days
+        orders, latest = concurrently(self.spark, lambda: self.orders, lambda: latest_order_date(days))
         return orders, latest

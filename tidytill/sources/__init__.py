@@ -1 +1 @@
-"""Reading and writing: Parquet inputs, CSV and JSON files, working folders and tables that change."""
+"""Reading and writing: Parquet tables, CSV and JSON files, and working data in the shared folder."""

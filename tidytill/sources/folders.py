@@ -1,12 +1,15 @@
 """Paths on any file system that Spark can reach, and the shared folder for working data."""
 
 import hashlib
+import logging
 import tempfile
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class FileInfo(NamedTuple):
     """One data file of a table."""
@@ -100,7 +103,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The caller's folder, or else a new one in the shared folder."""
-    return str(chosen) if chosen else child(shared_folder(spark), f"tidytill-output-{uuid.uuid4().hex}")
+    folder = str(chosen) if chosen else child(shared_folder(spark), f"tidytill-output-{uuid.uuid4().hex}")
+    log.info("Output folder: %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

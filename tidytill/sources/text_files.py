@@ -83,7 +83,8 @@ def csv_sink(rows: DataFrame, folder: str, name: str) -> DataFrame:
     Nulls become empty cells and dates YYYY-MM-DD. Sorted rows stay sorted across the part files.
     """
     path = csv_path(folder, name)
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path, mode="overwrite")
+    rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or _MAX_ROWS_PER_FILE
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
     return rows.sparkSession.read.options(**_DIALECT).csv(path, rows.schema, multiLine=True, lineSep="\n")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.cleaning.orders import kept_orders
+from tidytill.incremental.batches import KeyedTable, stored_once
 from tidytill.reports.selection import CHURN_DAYS, day_literal, latest_order_date, purchases
 from tidytill.shop import Shop
-from tidytill.sources.batches import KeyedTable, stored_once
 from tidytill.sources.folders import child
 from tidytill.sources.tables import stage
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.customers import RECORD_COLUMNS, as_clean_customers, precedence, standardize_customers
 from tidytill.cleaning.orders import standardize_orders
 from tidytill.functions.emails import validate_email
+from tidytill.incremental.batches import AppendTable, KeyedTable, MessageLog, sent_span
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.summaries import stack
 from tidytill.schemas import CLEAN_CUSTOMERS, ddl
-from tidytill.sources.batches import AppendTable, KeyedTable, MessageLog, sent_span
 from tidytill.sources.folders import child
 from tidytill.sources.tables import measure
 

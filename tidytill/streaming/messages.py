@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.orders import KEYLESS, standardize_orders
 from tidytill.functions.dates import utc_day
 from tidytill.functions.text import text_or_null
+from tidytill.incremental.batches import KeyedTable, MessageLog
 from tidytill.incremental.feeds import CLEAN_MESSAGE_SCHEMA, clean_messages, stored_medians
 from tidytill.incremental.totals import Totals
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.summaries import stack
 from tidytill.schemas import INPUT_TABLES, ddl
 from tidytill.shop import Shop
-from tidytill.sources.batches import KeyedTable, MessageLog
 from tidytill.sources.folders import child
 from tidytill.sources.tables import measure
 
