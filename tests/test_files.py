@@ -200,6 +200,7 @@ def test_publishing_accepts_a_header_alone_but_not_less(spark, tmp_path):
 def test_the_commands_chain_from_generated_data_to_json(spark, tmp_path):
     raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
     assert cli.main(["generate", "--raw-dir", raw, "--customers", "80", "--orders", "300", "--products", "20"]) == 0
+    assert cli.main(["generate", "--raw-dir", raw]) == 1
     assert cli.main(["clean", "--raw-dir", raw, "--out-dir", out, "--single-line"]) == 0
     assert cli.main(["analyze", "--processed-dir", out, "--raw-dir", raw]) == 0
     assert cli.main(["publish", "--processed-dir", out, "--out-dir", out]) == 0

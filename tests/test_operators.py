@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, edit_distance, executed_plan, frame, rows_of
+from tidytill.operators import cooccurrence
 from tidytill.operators.components import connected_components
 from tidytill.operators.cooccurrence import count_cooccurrences
 from tidytill.operators.fuzzy import edit_distance_join
@@ -96,10 +97,12 @@ def test_edit_distance_join_misses_nothing(spark, limit):
     assert_rows(edit_distance_join(left_rows, "x", right_rows, "y", limit), expected)
 
 
-def test_cooccurrences_over_several_batches(spark, configure):
+@pytest.mark.parametrize("items_per_piece", [1, 7, 100])
+def test_cooccurrences_over_several_batches_and_pieces(spark, configure, monkeypatch, items_per_piece):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_IN_MEMORY", 200)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     generator = random.Random(4)
     sets = [sorted(generator.sample(range(60), generator.choice([0, 1, 2, 3, 8, 60]))) for _ in range(300)]
     expected = Counter(pair for items in sets for pair in combinations(items, 2))
-    counted = count_cooccurrences(frame(spark, zip(sets), "items array<long>"), "items")
+    counted = count_cooccurrences(frame(spark, zip(sets), "items array<long>"), "items", items_per_piece)
     assert_rows(counted, [(*pair, count) for pair, count in expected.items()])

@@ -2,16 +2,22 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, select
+from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, rows_of, select
 from tidytill.cli import find_jobs
+from tidytill.incremental.batches import KeyedTable
 from tidytill.quality.jobs import clipped_product_means
 from tidytill.quality.outliers import clipped_means
 from tidytill.reports import sales
 from tidytill.shop import Shop
+from tidytill.sources.folders import shared_folder
+from tidytill.sources.tables import checkpoint, stage
 from tidytill.sql_definitions import definition
 
 
@@ -69,6 +75,38 @@ def test_results_do_not_depend_on_small_table_shortcuts(spark, together, awkward
     together(check)
 
 
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert all(file.startswith(shared.as_uri()) for file in stage(spark.range(3)).inputFiles())
+    before = set(shared.glob("*/rdd-*"))
+    stored = checkpoint(spark.range(3))
+    assert set(shared.glob("*/rdd-*")) - before and stored.count() == 3
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+@pytest.fixture
+def table_with_a_hot_key(spark, tmp_path) -> KeyedTable:
+    table = KeyedTable(spark, str(tmp_path), "key long, id long", ["key"])
+    table.replace(0, spark.range(0, 60_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id"))
+    table.upsert(1, spark.range(2).selectExpr("id AS key", "-1L AS id"))
+    return table
+
+
+def test_a_few_changes_shuffle_no_stored_row(table_with_a_hot_key):
+    assert "Exchange hashpartitioning" not in executed_plan(table_with_a_hot_key.read())
+
+
+def test_many_changes_spread_the_stored_rows_of_a_hot_key(table_with_a_hot_key, as_if_large):
+    removed = table_with_a_hot_key.changes(1).where("sign < 0")
+    sizes = Counter(rows_of(removed.select(F.spark_partition_id())))
+    assert sizes.total() == 20_001 and max(sizes.values()) < 12_000
+
+
 def clip_by_hand(rows: list[tuple[str, float]]) -> list[tuple]:
     amounts = defaultdict(list)
     for product, amount in rows:

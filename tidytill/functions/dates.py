@@ -6,8 +6,6 @@ cast, which also rejects days that do not exist.
 """
 
 import re
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +32,13 @@ SIGNUP_FORMS = (
 )
 ORDER_FORMS = {"iso": "{Y}-{M}-{D}", "day_first": "{D}/{M}/{Y}", "month_first": "{M}-{D}-{Y}"}
 NAMED_MONTH_FORMS = ("{D}-{Mon}-{Y}", "{Mon} {D}, {Y}", "{Month} {D}, {Y}")
-_PADDED_ORDER_FORMS = ("YYYY-MM-DD", "DD/MM/YYYY", "MM-DD-YYYY")
+
+# How the order forms are usually written, which allows a shortcut.
+_PADDED_FORMS = {
+    "iso": r"20\d\d-(?:0\d|1[0-2])-\d\d",
+    "day_first": r"\d\d/(?:0\d|1[0-2])/20\d\d",
+    "month_first": r"(?:0\d|1[0-2])-\d\d-20\d\d",
+}
 
 # Each field captures one group; its initial says whether that is the year, month, day or time.
 # Years outside FIRST_YEAR to LAST_YEAR are placeholders such as 9999, not dates.
@@ -74,46 +78,32 @@ def _named_month_date(text: Column) -> Column:
     return utc_day(F.try_to_timestamp(in_utc, F.lit("yyyy-MMM-dX")))
 
 
-def _read_by_position(text: Column, layout: str) -> Column:
-    """The day of this century that the text gives in a fixed-width layout such as 'DD/MM/YYYY', else null.
+def _padded_order_date(text: Column) -> Column:
+    """The day of a zero-padded order form of this century, else null.
 
-    Nine in ten dates look like that, and cutting bytes apart is cheaper than any regular expression.
-    The cast checks the digits, except that it would ignore a last character such as 'T'.
+    Nine in ten order dates look like that, and cutting them apart by position halves their cost.
     """
-
-    def cut(start: int, length: int = 1) -> Column:
-        return text.cast("binary").substr(start + 1, length)
-
-    century, year, month, day = (cut(layout.index(part), len(part)) for part in ("YY", "YYYY", "MM", "DD"))
-    checks = [
-        F.octet_length(text) == len(layout),
-        *(cut(place) == mark.encode() for place, mark in enumerate(layout) if not mark.isalpha()),
-        century == b"20",
-        month <= b"12",
-        cut(layout.rindex("D")).between(b"0", b"9"),
-    ]
-    dash = F.lit(b"-")
-    return F.when(reduce(and_, checks), F.concat(year, dash, month, dash, day).cast("string").try_cast("date"))
+    year = text.substr(7, 4)
+    iso = (
+        F.when(text.contains("/"), F.concat_ws("-", year, text.substr(4, 2), text.substr(1, 2)))
+        .when(text.startswith("20"), text)
+        .otherwise(F.concat_ws("-", year, text.substr(1, 5)))
+    )
+    return F.when(text.rlike(rf"^(?:{'|'.join(_PADDED_FORMS.values())})\z"), iso).try_cast("date")
 
 
 @column_function
 def parse_signup_time(text: Column) -> Column:
     """A signup as a timestamp without zone (midnight if it names no time), else null."""
-    return F.coalesce(
-        _read_by_position(text, "YYYY-MM-DD").cast("timestamp_ntz"),
-        _rearranged(text, *SIGNUP_FORMS).try_cast("timestamp_ntz"),
-        _named_month_date(text).cast("timestamp_ntz"),
-    )
+    numeric = F.when(text.rlike(rf"^{_PADDED_FORMS['iso']}\z"), text).otherwise(_rearranged(text, *SIGNUP_FORMS))
+    return F.coalesce(numeric.try_cast("timestamp_ntz"), _named_month_date(text).cast("timestamp_ntz"))
 
 
 @column_function
 def parse_order_date(text: Column) -> Column:
     """An order's day by the order forms, then the signup forms, else null."""
-    return F.coalesce(
-        *(_read_by_position(text, layout) for layout in _PADDED_ORDER_FORMS),
-        _rearranged(text, *dict.fromkeys((*ORDER_FORMS.values(), *SIGNUP_FORMS))).try_cast("date"),
-        _named_month_date(text),
-    )
+    numeric = _rearranged(text, *dict.fromkeys((*ORDER_FORMS.values(), *SIGNUP_FORMS)))
+    return F.coalesce(_padded_order_date(text), numeric.try_cast("date"), _named_month_date(text))
 
 
 @column_function

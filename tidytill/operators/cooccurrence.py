@@ -7,40 +7,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ITEMS_PER_PIECE = 512
 
-def count_cooccurrences(sets: DataFrame, items: str) -> DataFrame:
+_PAIRS_IN_MEMORY = 1_000_000
+
+
+def _pieces(sets: DataFrame, items: str, items_per_piece: int) -> DataFrame:
+    """Cut the work on each set into pieces, and deal those out to all cores.
+
+    A piece is a `tail` of a set, and stands for the pairs that start with one of its first `items_per_piece`.
+    """
+    starts = F.explode(F.sequence(F.lit(1), F.size(items) - 1, F.lit(items_per_piece)))
+    tails = (
+        sets.where(F.size(items) > 1)
+        .withColumn("start", starts)
+        .select(F.slice(items, F.col("start"), F.size(items)).alias("tail"))
+    )
+    return tails.repartition(sets.sparkSession.sparkContext.defaultParallelism)
+
+
+def count_cooccurrences(sets: DataFrame, items: str, items_per_piece: int = ITEMS_PER_PIECE) -> DataFrame:
     """(item_a, item_b, together) with item_a < item_b, from a column of ascending arrays of distinct longs.
 
     A self-join would make a row for every pair in every set, and a few large sets would swamp it.
     Here each task takes thousands of sets at a time and tallies one item's companions after another,
-    so its memory stays linear in its input and a pair leaves it once per batch, already counted.
+    so a pair leaves it once per batch, already counted. A very large set is shared among tasks.
     """
+    pairs_in_memory = _PAIRS_IN_MEMORY
+
+    # Both are nested, so that they are shipped by value and executors do not need this package.
+    def companions(tails: pa.ListArray) -> Iterator[np.ndarray]:
+        """For one item after another: itself, the later items that it meets and how often, as three rows."""
+        members, sizes = tails.flatten().to_numpy(), tails.value_lengths().to_numpy()
+        followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(members)) - 1
+        leading = np.flatnonzero(np.repeat(sizes, sizes) - followers <= items_per_piece)
+        by_item = leading[np.argsort(members[leading])]
+        anchors, starts = np.unique(members[by_item], return_index=True)
+        for anchor, places in zip(anchors, np.split(by_item, starts[1:])):
+            lengths = followers[places]
+            later = np.repeat(places + 1 - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+            met, counts = np.unique(members[later], return_counts=True)
+            yield np.stack([np.full(len(met), anchor), met, counts])
 
-    # Nested, so that it is shipped by value and executors do not need this package.
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, found, size = ["item_a", "item_b", "together"], [], 0
         for batch in batches:
-            members = batch.column(0).flatten().to_numpy()
-            sizes = batch.column(0).value_lengths().to_numpy()
-            followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(members)) - 1
-            by_item = np.argsort(members)
-            anchors, starts = np.unique(members[by_item], return_index=True)
-            tallies = []
-            for places in np.split(by_item, starts[1:]):
-                lengths = followers[places]
-                later = np.repeat(places + 1 - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-                tallies.append(np.unique(members[later], return_counts=True))
-            companions, counts = zip(*tallies)
-            yield pa.record_batch(
-                {
-                    "item_a": np.repeat(anchors, [len(found) for found in companions]),
-                    "item_b": np.concatenate(companions),
-                    "together": np.concatenate(counts),
-                }
-            )
+            for pairs in companions(batch.column("tail")):
+                found.append(pairs)
+                size += pairs.shape[1]
+                if size >= pairs_in_memory:
+                    yield pa.record_batch(list(np.hstack(found)), names=names)
+                    found, size = [], 0
+        if found:
+            yield pa.record_batch(list(np.hstack(found)), names=names)
 
     return (
-        sets.select(items)
-        .where(F.size(items) > 1)
+        _pieces(sets, items, items_per_piece)
         .mapInArrow(tally, "item_a long, item_b long, together long")
         .groupBy("item_a", "item_b")
         .agg(F.expr("sum(together) AS together"))

@@ -89,7 +89,7 @@ def _clip_in_passes(kept: DataFrame, products: Measured) -> Iterator[DataFrame]:
                 F.expr("max(amount) AS high"),
             )
         )
-        is_settled = F.expr("greatest(high - clipped_mean, clipped_mean - low) <= reach")
+        is_settled = F.expr("low >= clipped_mean - reach AND high <= clipped_mean + reach")
         yield summary.where(is_settled).selectExpr("product", f"{passes} AS rounds", "kept_rows", "clipped_mean")
         ranges = summary.where(~is_settled).selectExpr(
             "product", "greatest(low, clipped_mean - reach) AS low", "least(high, clipped_mean + reach) AS high"

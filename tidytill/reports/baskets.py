@@ -23,7 +23,6 @@ def bought_together(orders: DataFrame, catalog: DataFrame, min_baskets: int = MI
         lookup_join(purchases(orders), codes, ["product"], "inner")
         .select("customer_id", "order_date", "code")
         .distinct()
-        .repartition(orders.sparkSession.sparkContext.defaultParallelism, "customer_id", "order_date")
         .groupBy("customer_id", "order_date")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .select("codes")

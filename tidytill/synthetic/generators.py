@@ -11,8 +11,9 @@ from tidytill.operators.joins import lookup_join
 from tidytill.operators.ranking import rank_rows
 from tidytill.operators.rows import number_copies
 from tidytill.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from tidytill.sources.folders import exists
 from tidytill.sources.tables import measure
-from tidytill.sources.text_files import csv_sink
+from tidytill.sources.text_files import csv_path, csv_sink
 from tidytill.synthetic.faults import ORDER_FAULTS, Fault, in_mixed_formats, inject_faults
 
 _SYLLABLES = ("ba", "dor", "el", "fin", "ga", "hul", "is", "jo", "kem", "lu", "mor", "na", "pri", "sol", "tan", "vi")
@@ -112,7 +113,13 @@ def generate_orders(keys: DataFrame, catalog: DataFrame, seed: int = DEFAULT_SEE
 def write_sample_shop(
     spark: SparkSession, raw_dir: str, customers: int, orders: int, products: int, seed: int = DEFAULT_SEED
 ) -> None:
-    """Write `customers.csv`, `orders.csv` and `products.csv` of a made-up shop, plus some keyless orders."""
+    """Write `customers.csv`, `orders.csv` and `products.csv` of a made-up shop.
+
+    Some keyless orders are added. Fails if one of the files exists, because that might be real data.
+    """
+    for name in ("customers", "orders", "products"):
+        if exists(spark, csv_path(raw_dir, name)):
+            raise FileExistsError(f"{csv_path(raw_dir, name)} already exists")
     catalog = generate_products(sequential_ids(spark, products, "P", "product_id"), seed)
     buyer = _identifier("C", Draws(["order_id"], seed).below("customer", customers))
     keyed = sequential_ids(spark, orders, "O", "order_id").withColumn("customer_id", buyer)
