@@ -9,7 +9,7 @@ from tidytill.models.classification import area_under_roc, fit_logistic
 from tidytill.operators.joins import lookup_join
 from tidytill.reports.enrichment import first_listings
 from tidytill.reports.selection import COMPLETED, day_literal
-from tidytill.sources.tables import Measured, checkpoint, measure, stage
+from tidytill.sources.tables import Measured, checkpoint, measure
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "product", "order_date", "status")
 
@@ -36,7 +36,7 @@ def predict_completion(orders: DataFrame, catalog: DataFrame, cutoff: date | Non
     before the cutoff.
     """
     categorized = lookup_join(orders, measure(first_listings(catalog).select("product", "category")), ["product"])
-    orders = stage(categorized.selectExpr(*_ORDER_COLUMNS, "coalesce(category, '') AS category"))
+    orders = categorized.selectExpr(*_ORDER_COLUMNS, "coalesce(category, '') AS category")
     is_recent, is_pending = F.col("order_date") >= day_literal(cutoff), F.col("status") == "pending"
     outcomes = checkpoint(
         orders.where(~is_recent & ~is_pending)
