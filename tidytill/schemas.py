@@ -55,6 +55,7 @@ CLEAN_ORDERS = _table(
     status=_TEXT,
     order_year_month=_TEXT,
 )
+CLEAN_MESSAGES = _feed(CLEAN_ORDERS)
 
 # The first column of each report is its row key.
 REPORTS = {

@@ -7,11 +7,11 @@ from tidytill.cleaning.orders import KEYLESS, standardize_orders
 from tidytill.functions.dates import utc_day
 from tidytill.functions.text import text_or_null
 from tidytill.incremental.batches import KeyedTable, MessageLog
-from tidytill.incremental.feeds import CLEAN_MESSAGE_SCHEMA, clean_messages, stored_medians
+from tidytill.incremental.feeds import clean_messages, stored_medians
 from tidytill.incremental.totals import Totals
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.summaries import stack
-from tidytill.schemas import INPUT_TABLES, ddl
+from tidytill.schemas import CLEAN_MESSAGES, INPUT_TABLES, ddl
 from tidytill.shop import Shop
 from tidytill.sources.folders import child
 from tidytill.sources.tables import measure
@@ -23,7 +23,7 @@ class CleanOrders:
     def __init__(self, shop: Shop, folder: str):
         self.folder = folder
         self.medians = stored_medians(shop.unfilled_orders, folder)
-        self.clean = MessageLog(shop.spark, child(folder, "orders_clean"), CLEAN_MESSAGE_SCHEMA)
+        self.clean = MessageLog(shop.spark, child(folder, "orders_clean"), ddl(CLEAN_MESSAGES))
         self.quarantine = MessageLog(shop.spark, child(folder, "quarantine"), ddl(INPUT_TABLES["order_feed"]))
 
     def apply(self, version: int, batch: DataFrame) -> None:
