@@ -13,6 +13,7 @@ from tidytill.models import jobs
 from tidytill.models.categories import classify
 from tidytill.models.classification import area_under_roc
 from tidytill.models.forecast import forecast_revenue, growth_factors
+from tidytill.models.segments import segment_customers
 from tidytill.schemas import RAW_PRODUCTS
 from tidytill.session import concurrently
 
@@ -97,6 +98,14 @@ def test_segments_are_tight_and_stable(results, ask):
     assert distances[segments, np.arange(len(points))].sum() <= 0.35 * (points**2).sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_buyer_than_segments_get_one_each(spark, kinds):
+    profiles = [(f"C{number}", 10 * (number % kinds), 1, 5.0) for number in range(12)]
+    schema = "customer_id string, recency_days int, frequency long, total_spend double"
+    segmented = segment_customers(frame(spark, profiles, schema))
+    assert_rows(segmented.select("recency_days", "segment").distinct(), [(10 * kind, kind) for kind in range(kinds)])
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(results, ask):
     owned, later, picks = defaultdict(set), defaultdict(set), defaultdict(list)
     bought = f"""SELECT customer_id, product, order_date < {CUTOFF}

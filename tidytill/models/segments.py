@@ -53,7 +53,9 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
         return [[0.0] * len(_AXES)]
 
     def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=60, tol=0.01).fit(cells)
+        # The default block solver fails if there are fewer distinct points than segments.
+        k_means = KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=60, tol=0.01, solver="row")
+        return k_means.fit(cells)
 
     models = concurrently(points.sparkSession, *(partial(fit, attempt) for attempt in range(_ATTEMPTS)))
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
