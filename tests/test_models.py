@@ -7,15 +7,18 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rewrite_shop, rows_of, select
-from tidytill.models import jobs
+from tidytill.models import amounts, jobs
 from tidytill.models.categories import classify
 from tidytill.models.classification import area_under_roc
 from tidytill.models.forecast import forecast_revenue, growth_factors
 from tidytill.models.segments import segment_customers
+from tidytill.reports.selection import recency_cutoff
 from tidytill.schemas import RAW_PRODUCTS
 from tidytill.session import concurrently
+from tidytill.shop import Shop
 
 MODELS = (
     jobs.churn_prediction,
@@ -87,6 +90,15 @@ def test_learned_amounts_beat_the_median(results, ask):
     assert sum(abs(row[6] - row[5]) for row in held_out) < 0.8 * sum(abs(medians[row[2]] - row[5]) for row in held_out)
 
 
+def test_a_best_seller_that_ignores_its_list_price_does_not_spoil_the_estimates(spark, medium_shop):
+    shop = Shop(spark, medium_shop)
+    (best_seller,) = shop.unfilled_orders.select(F.mode("product")).first()
+    relabelled = F.when(F.xxhash64("order_id") % 3 == 0, best_seller).otherwise(F.col("product"))
+    orders = shop.unfilled_orders.withColumn("product", relabelled)
+    errors = amounts.evaluate(amounts.predict_amounts(orders, shop.catalog, recency_cutoff(shop.latest_date)))
+    assert errors["model_error"] < 0.95 * errors["median_error"]
+
+
 def test_segments_are_tight_and_stable(results, ask):
     predicted = results[jobs.customer_segments]
     assert_rows([row[:4] for row in predicted], [row[:4] for row in ask("FROM rfm_scores")])

@@ -1,4 +1,7 @@
-"""Estimating an order's amount as its product's unit value times its customer's usual quantity."""
+"""Estimating an order's amount as its product's unit value times its customer's usual quantity.
+
+A product whose orders keep missing that estimate, say because it rarely sells at list price, is corrected.
+"""
 
 from datetime import date
 
@@ -8,12 +11,17 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.orders import product_medians
 from tidytill.functions.money import money_total, round_money
 from tidytill.operators.joins import lookup_join
+from tidytill.operators.quantiles import exact_median, histogram
 from tidytill.reports.enrichment import first_listings
 from tidytill.reports.selection import day_literal
 from tidytill.sources.tables import checkpoint, measure, stage
 
 # Amounts outside this range of units are slips or refunds, which say nothing about quantity.
 _PLAUSIBLE_UNITS = "BETWEEN 0.25 AND 20"
+_SHOWS_QUANTITY = f"units {_PLAUSIBLE_UNITS} AND abs(units - rint(units)) < 0.01"
+
+# A product's correction starts out as if this many of its orders had needed none.
+_PRIOR_ORDERS = 20
 
 
 def _unit_values(training: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def _usual_quantities(examples: DataFrame) -> tuple[DataFrame, float]:
     that between them (empirical Bayes), so that one order says little and many say much.
     """
     customers = checkpoint(
-        examples.where(f"customer_id IS NOT NULL AND units {_PLAUSIBLE_UNITS}")
+        examples.where(f"customer_id IS NOT NULL AND {_SHOWS_QUANTITY}")
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS n"),
@@ -57,6 +65,18 @@ def _usual_quantities(examples: DataFrame) -> tuple[DataFrame, float]:
     return customers.selectExpr("customer_id", quantity), mean
 
 
+def _corrections(training: DataFrame) -> DataFrame:
+    """Each product's `correction`: the median ratio of amount to `estimate`, drawn toward 1 if orders are few."""
+    ratios = training.selectExpr("product", "rint(100 * try_divide(amount, estimate)) / 100 AS ratio")
+    counted = measure(histogram(ratios, ["product"], "ratio"))
+    sizes = counted.rows.groupBy("product").agg(F.expr("sum(weight) AS n"))
+    return (
+        exact_median(counted, ["product"], "ratio", "usual_ratio")
+        .join(sizes, "product")
+        .selectExpr("product", f"(n * usual_ratio + {_PRIOR_ORDERS}) / (n + {_PRIOR_ORDERS}) AS correction")
+    )
+
+
 def predict_amounts(kept: DataFrame, catalog: DataFrame, cutoff: date | None) -> DataFrame:
     """A `predicted_amount`, beside the product's `median_amount`, for each order in one of two roles.
 
@@ -69,15 +89,17 @@ def predict_amounts(kept: DataFrame, catalog: DataFrame, cutoff: date | None) ->
     valued = lookup_join(orders, measure(products), ["product"])
     examples = valued.where("row_role IS NULL").withColumn("units", F.try_divide("amount", "unit_value"))
     quantities, mean_quantity = _usual_quantities(examples)
-    asked = lookup_join(valued.where("row_role IS NOT NULL"), measure(quantities), ["customer_id"])
-    return asked.select(
+    estimate = F.col("unit_value") * F.coalesce("quantity", F.lit(mean_quantity))
+    estimated = lookup_join(valued, measure(quantities), ["customer_id"]).withColumn("estimate", estimate)
+    corrections = measure(_corrections(estimated.where("row_role IS NULL")))
+    return lookup_join(estimated.where("row_role IS NOT NULL"), corrections, ["product"]).select(
         "order_id",
         "customer_id",
         "product",
         "order_date",
         "row_role",
         F.col("amount").alias("known_amount"),
-        round_money(F.expr(f"unit_value * coalesce(quantity, {mean_quantity}D)")).alias("predicted_amount"),
+        round_money(F.expr("estimate * coalesce(correction, 1)")).alias("predicted_amount"),
         "median_amount",
     )
 
