@@ -1,5 +1,6 @@
 """Joins for tables that cannot be aggregated first."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tidytill.sources.tables import Measured
 
-_HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
-_MIN_SALTS = 32
+_MIN_SAMPLED_ROWS = 5
+_MAX_HOT_KEYS = 1_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -19,35 +20,47 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that at most 100 keys meet, among them those that hold about a hundredth of the facts or more.
+def _salts(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Among how many tasks to share each key: as many as its facts would fill, for the 1,000 largest keys.
 
-    It comes from a sample, and only steers where rows are sent, never which rows result.
+    The sizes come from a sample, and only steer where rows are sent, never which rows result.
     """
     # Equal keys of different types hash differently, so both sides of a join use the facts' types.
     types = facts.schema.toNullable()
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
     sample = facts.select(key_hash.alias("key_hash")).sample(_SAMPLED_SHARE, seed=0)
-    return key_hash.isin(sample.freqItems(["key_hash"], _HOT_SHARE).first()[0])
+    frequent = sample.rollup("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    sizes = dict(frequent.orderBy(F.desc("count"), "key_hash").head(_MAX_HOT_KEYS + 1))
+    per_task = sizes.pop(None, 0) / int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {key: math.ceil(size / per_task) for key, size in sizes.items() if size > per_task}
+    if not hot:
+        return F.lit(1)
+    salts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+    return F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key gathers all its facts in one task.
 
-    Facts with a hot or null key are salted with the number of the partition that they come from,
-    which is the same when a task is retried and also spreads rows that are exact copies. The lookup
+    Facts with a hot key, which may be null, are salted with the number of the partition that they come
+    from. That is the same when a task is retried, and also spreads rows that are exact copies. The lookup
     rows of hot keys are repeated for every salt. Both sides are shuffled right before the join, so
     adaptive execution can split what lesser keys pile up.
+
+    Finding the hot keys takes a pass over the facts' keys, or over those of `skewed_like`: a table with
+    the same key columns and about the same skew that is cheaper to compute.
     """
-    is_hot, is_null = _is_hot(facts, keys), F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salts = max(facts.sparkSession.sparkContext.defaultParallelism, _MIN_SALTS)
-    spread = facts.withColumn("_salt", F.when(is_null | is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salts = _salts(facts if skewed_like is None else skewed_like, keys)
+    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join skewed facts to a table: by broadcast if it was measured to be small, and else by `salted_join`.
 
     The columns are those of the facts, followed by the lookup's other columns.
@@ -55,5 +68,5 @@ def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str], how: st
     if lookup.is_small:
         joined = facts.join(F.broadcast(lookup.rows), list(keys), how)
     else:
-        joined = salted_join(facts, lookup.rows, keys, how)
+        joined = salted_join(facts, lookup.rows, keys, how, skewed_like)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

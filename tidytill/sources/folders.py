@@ -29,6 +29,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -63,16 +69,21 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a one-line file, such as a marker."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("ascii"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a one-line file, such as a marker."""
+    write_bytes(spark, path, text.encode("ascii"))
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text that `write_note` left at `path`, or None if there is no such file."""
     file_system, location = _locate(spark, path)
