@@ -70,9 +70,9 @@ def test_only_ordered_and_nested_classes_are_valid(tokens, valid):
         ("<div><h1>T</h1></div><div class=a><p>The long body</p><ul><li>x<li>y</ul></div>", "T\nThe long body\nx\ny"),
         (
             "<header><h1>Site</h1></header><nav>menu</nav><div class=cookie-notice>ok?</div><main><article><header>"
-            "<h1>T</h1><p>today</p></header><section><p>one <a href=/x>link</a></p></section><aside>see</aside><h2>H</h2>"
-            "<form>Name<input></form><div class=comments><article>a much longer comment</article></div></article>"
-            "<p>teaser</p></main><footer>end</footer>",
+            "<h1>T</h1><p>today</p></header><section><p>one <a href=/x>link</a></p></section><aside>see</aside>"
+            "<h2>H</h2><form>Name<input></form><div class=comments><article>a much longer comment</article></div>"
+            "</article><p>teaser</p></main><footer>end</footer>",
             "T\none link\nH",
         ),
     ],

@@ -13,7 +13,8 @@ LABELLED = "lang string, text string"
 
 def test_ngrams_stay_within_words_and_texts():
     rows, buckets, counts = count_ngrams(["Abab, ÉB9ab", "", "ab"])
-    grams = [word[i : i + n] for word in (" abab ", " éb ", " ab ") for n in (1, 2, 3) for i in range(len(word) - n + 1)]
+    words = [" abab ", " éb ", " ab "]
+    grams = [word[i : i + n] for word in words for n in (1, 2, 3) for i in range(len(word) - n + 1)]
     assert sorted(counts[rows == 0]) == sorted(Counter(gram for gram in grams if gram != " ").values())
     assert 1 not in rows
     assert buckets[rows == 2].tolist() == count_ngrams(["ab"])[1].tolist()
@@ -28,11 +29,13 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark):
     mostly_greek = " ".join(prose(7, 2_000, "abcdefgh") + prose(8, 30_000, "αβγδεζηθ"))
     rows = [(1, mostly_greek), (2, "ΑΒΓΔ ΕΖΗ"), (3, "bad cafe"), (3, "bad cafe"), (None, "face")]
     table = documents(spark, rows + [(4, None), (5, ""), (6, "12 ² ́ ?!")])
-    expected = [(1, "greek"), (2, "greek"), (3, "latin"), (3, "latin"), (None, "latin"), (4, "und"), (5, "und"), (6, "und")]
+    expected = [(1, "greek"), (2, "greek"), (3, "latin"), (3, "latin"), (None, "latin")]
+    expected += [(4, "und"), (5, "und"), (6, "und")]
     assert_rows(identify_languages(table, model).drop("score"), expected)
     assert_rows(keep_identified(table, model), documents(spark, rows))
     assert_rows(keep_identified(table, model, languages=["greek"]).select("doc_id"), [(1,), (2,)])
-    assert all(0 <= row.score <= 1 for row in identify_languages(documents(spark, enumerate(ODD_TEXTS)), model).collect())
+    odd = documents(spark, enumerate(ODD_TEXTS))
+    assert all(0 <= row.score <= 1 for row in identify_languages(odd, model).collect())
 
 
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):

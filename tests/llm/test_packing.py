@@ -43,7 +43,8 @@ def test_sequences_hold_every_id_once_without_gaps(spark):
         for start in range(0, len(ids) + 1, 256)
     }
     found = placed.collect()
-    assert_rows([row[:5] for row in found], [(*key, len(ids), zlib.crc32(pack_ids(ids))) for key, ids in expected.items()])
+    digests = [(*key, len(ids), zlib.crc32(pack_ids(ids))) for key, ids in expected.items()]
+    assert_rows([row[:5] for row in found], digests)
 
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed, pieces).collect()}
     for row in found:

@@ -7,6 +7,7 @@ from tests.llm.corpus import library_ids, prose, with_clashes
 from tests.support import assert_rows, frame
 from tidytill.sources.tables import input_path, stage
 
+DOCUMENTS = "doc_id long, text string, lang string"
 TEXTS = {
     1: " ".join(prose(1, 200)),
     2: " ".join(prose(1, 200)),
@@ -23,7 +24,7 @@ TEXTS = {
 def test_pipeline(spark, together, tmp_path, case):
     def check(case: str) -> None:
         rows = [(doc_id, text, "xx" if doc_id != 4 else None) for doc_id, text in [*TEXTS.items(), (4, TEXTS[4])]]
-        docs = with_clashes(frame(spark, [] if case == "no documents" else rows, "doc_id long, text string, lang string"))
+        docs = with_clashes(frame(spark, [] if case == "no documents" else rows, DOCUMENTS))
         if case == "stage by stage":
             for (_, apply_stage), left in zip(corpus_pipeline.STAGES, [[1, 2, 3, 4, 4, 5, 6], [1, 2, 3, 4, 4], [1, 4]]):
                 before, docs = docs.dtypes, stage(apply_stage(spark, docs, str(tmp_path)))

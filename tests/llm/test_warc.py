@@ -31,7 +31,8 @@ def test_pages_survive_the_archive_and_standard_files(spark, tmp_path, as_if_lar
     restored = restore_records(spark, first)
 
     payloads = [(html or "").encode() for html in htmls]
-    expected = [(n, payload, *(("revisit", -1) if n in (0, 1) else ("response", None))) for n, payload in enumerate(payloads, -1)]
+    revisits = dict.fromkeys([0, 1], ("revisit", -1))
+    expected = [(n, payload, *revisits.get(n, ("response", None))) for n, payload in enumerate(payloads, -1)]
     fields = header_field("record", "WARC-Type").alias("type"), page_id(header_field("record", "WARC-Refers-To"))
     assert_rows(restored.select("record_id", "payload", *fields), expected)
     assert_rows(pq.read_table(f"{first}/payloads"), [(hashlib.sha256(one).hexdigest(), one) for one in set(payloads)])
@@ -49,7 +50,8 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     archive_records(read_warc_files(spark, str(tmp_path)), str(tmp_path / "archive"))
     rows = restore_records(spark, str(tmp_path / "archive")).orderBy("record_id").collect()
     assert b"".join(row.record for row in rows) == content * 2
-    assert_rows(pq.read_table(tmp_path / "archive/payloads", columns=["payload"]), [(b"a: b\r\n\r\nc",), (b"\xff\x00",)])
+    stored = pq.read_table(tmp_path / "archive/payloads", columns=["payload"])
+    assert_rows(stored, [(b"a: b\r\n\r\nc",), (b"\xff\x00",)])
 
 
 @pytest.mark.parametrize("broken", [b"not a record", b"WARC/1.1\r\nA: b\r\n\r\n", _record(b"A: b", b"payload")[:-6]])

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tidytill.llm.perfect_hash import PerfectHash
 from tidytill.llm.piece_cache import LOOKUP_BYTES, PieceCache
-from tidytill.llm.tasks import ship_package, text_column
+from tidytill.llm.tasks import text_column
 from tidytill.llm.tokenizing import ID_BYTES, pack_ids
 from tidytill.llm.words import WHITESPACE, encode_pieces, offsets
+from tidytill.sources.shipping import ship_package
 
 # The pre-token pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -135,14 +135,6 @@ def _totals(page: Page, amounts: dict[Element, float]) -> dict[Element, float]:
     return totals
 
 
-def _lineage(element: Element | None) -> list[Element]:
-    lineage = []
-    while element:
-        lineage.append(element)
-        element = element.parent
-    return lineage
-
-
 def _unmarked_blocks(page: Page) -> list[Block]:
     """The blocks outside marked elements, and the headline in an article's own header.
 
@@ -167,6 +159,13 @@ def _unmarked_blocks(page: Page) -> list[Block]:
     return [block for block in page.blocks if block.element not in hidden]
 
 
+def _is_one_of_a_series(container: Element, siblings: list[Element]) -> bool:
+    """Whether a container stands among paragraphs or among its own kind, as the parts of one article do."""
+    kind = container.tag, container.label
+    is_named = bool(container.label) or container.tag == "section"
+    return any(one.tag == "p" or is_named and (one.tag, one.label) == kind for one in siblings if one is not container)
+
+
 def _main_slot(page: Page, data: list[Block], slot_prose: dict[int, float]) -> Element:
     """Descend through the nested containers for as long as one of them holds the bulk of the changing prose.
 
@@ -187,13 +186,8 @@ def _main_slot(page: Page, data: list[Block], slot_prose: dict[int, float]) -> E
     slot = page.elements[0]
     while slot.tag != "article" and children[slot]:
         best = max(children[slot], key=lambda child: weights[child] + landmarks[child])
-        others = [child for child in children[slot] if child is not best]
-        is_one_of_a_series = any(
-            other.tag == "p" or (other.tag, other.label) == (best.tag, best.label) and (best.label or best.tag == "section")
-            for other in others
-        )
-        dominates = weights[best] >= _MAIN_SLOT_SHARE * weights[slot] and not is_one_of_a_series
-        if not (landmarks[best] or best.tag in CONTAINERS and dominates):
+        dominates = best.tag in CONTAINERS and weights[best] >= _MAIN_SLOT_SHARE * weights[slot]
+        if not landmarks[best] and (not dominates or _is_one_of_a_series(best, children[slot])):
             break
         slot = best
     return slot

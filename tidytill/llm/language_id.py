@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.llm.tasks import Batches, chunks, map_batches, text_column, utf8
+from tidytill.llm.tasks import chunks, text_column, utf8
 from tidytill.llm.words import run_starts
 from tidytill.sources.errors import InputError
+from tidytill.sources.shipping import Batches, map_batches
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16

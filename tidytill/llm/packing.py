@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.llm.rows import one_row_per_id
-from tidytill.llm.tasks import ship_package
 from tidytill.llm.tokenizing import ID_BYTES, encode_documents
+from tidytill.sources.shipping import ship_package
 from tidytill.sources.tables import stage
 
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -116,7 +116,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 25_000) ->
 
 
 def assemble_sequences(placed: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): the training sequences themselves, and where each document's piece begins."""
+    """(sequence_id, ids, doc_ids, offsets): the training sequences themselves, and where each piece begins."""
     filled = placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
     parts = filled.groupBy("sequence_id").agg(F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts"))
     return parts.selectExpr(

@@ -1,52 +1,25 @@
-"""Running NumPy code inside Spark tasks: shipping it, feeding it bounded chunks of text, and reaching shared files."""
+"""Running NumPy code inside Spark tasks: feeding it bounded chunks of text, and reaching shared files."""
 
-import io
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import tidytill
-from tidytill.sources.folders import child, qualified, scratch_folder, write_bytes
+from tidytill.sources.folders import child
+from tidytill.sources.shipping import ship_package
 
 # A chunk this small keeps the working arrays of a kernel in the processor's cache.
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 2**11
 
-Batches = Iterator[pa.RecordBatch]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-_supplying = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on all present and future executors, unless it already came as an archive."""
-    package = Path(tidytill.__file__).parent
-    with _supplying:
-        if spark.sparkContext in _supplied or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = child(scratch_folder(spark), f"tidytill-{uuid.uuid4().hex}.zip")
-        write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(qualified(spark, path))
-        _supplied.add(spark.sparkContext)
-
 
 def utf8(text: Column | str) -> Column:
     """A text as valid UTF-8 bytes. Null becomes empty, and broken byte sequences become U+FFFD."""
@@ -83,12 +56,6 @@ def text_column(
     return F.arrow_udf(compute, result_type)(*map(utf8, texts))
 
 
-def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a kernel that uses this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
-
-
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 

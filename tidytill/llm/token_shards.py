@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 from tidytill.llm.piece_cache import LOOKUP_BYTES
 from tidytill.llm.rows import one_row_per_id
 from tidytill.llm.seekable import ShardReader, write_shard
-from tidytill.llm.tasks import Batches, chunks, create_file, map_batches, open_file, utf8
+from tidytill.llm.tasks import chunks, create_file, open_file, utf8
 from tidytill.llm.tokenizing import pack_ids, share_vocabulary, text_encoder
 from tidytill.operators.ranking import running_totals
 from tidytill.sources.folders import child, qualified
+from tidytill.sources.shipping import Batches, map_batches
 
 _MANIFEST = "shard string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 _TOKENS_PER_BATCH = 2**20

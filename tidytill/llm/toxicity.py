@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tidytill.llm.rows import join_by_id
 from tidytill.llm.superminhash import band_keys, shingle_sets
-from tidytill.llm.tasks import Batches, chunks, map_batches, text_column, utf8
+from tidytill.llm.tasks import chunks, text_column, utf8
 from tidytill.llm.words import WHITESPACE, Words, run_starts, split_words
+from tidytill.sources.shipping import Batches, map_batches
 from tidytill.sources.tables import checkpoint, stage
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()

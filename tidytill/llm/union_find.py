@@ -6,15 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidytill.llm.tasks import Batches, map_batches
 from tidytill.operators.components import connected_components
+from tidytill.sources.shipping import Batches, map_batches
 from tidytill.sources.tables import stage
 
 LINKS = "node long, root long"
 
 
 def union(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of each left and right item. `roots`, before and after, holds the smallest item of each one's set."""
+    """Merge the sets of each left and right item. An item's root is the smallest item of its set."""
     while (roots[left] != roots[right]).any():
         np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
         while (roots[roots] != roots).any():

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.llm.rows import one_row_per_id
-from tidytill.llm.tasks import Batches, map_batches
 from tidytill.operators.rows import top_per_group
 from tidytill.sources.errors import InputError
+from tidytill.sources.shipping import Batches, map_batches
 from tidytill.sources.tables import stage
 
 # The rotation has a cell for each pair of dimensions, so this bounds its broadcast by 128 MiB.

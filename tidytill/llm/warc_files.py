@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.llm.tasks import Batches, create_file, map_batches, open_file
+from tidytill.llm.tasks import create_file, open_file
 from tidytill.sources.errors import InputError
 from tidytill.sources.folders import child, qualified
+from tidytill.sources.shipping import Batches, map_batches
 
 RECORD_END = b"\r\n\r\n"
 
