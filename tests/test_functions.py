@@ -179,6 +179,17 @@ def test_money_sums_are_exact(spark):
     assert tuple(totals.first()) == (sum(figures), 3 * sum(figures), 0)
 
 
+@pytest.mark.parametrize(
+    "figures", [["1000000000.01"] * 20_000, ["1e15", "1000000000.01", "-1e15"], ["-123456789012.345", "1e22", "0.1"]]
+)
+def test_huge_amounts_are_summed_exactly_in_any_order_and_can_be_taken_back(spark, figures):
+    for ordered in (figures, figures[1:] + figures[:1]):
+        signed = [(float(figure), sign) for sign in (1, -1) for figure in ordered]
+        rows = frame(spark, signed, "amount double, sign int")
+        totals = rows.agg(money.money_sum(where="sign > 0"), money.money_sum(times="sign"))
+        assert tuple(totals.first()) == (sum(map(Decimal, figures)), 0)
+
+
 def test_lines_split_like_a_strict_csv_reader(spark):
     def strictly(line: str) -> list[str] | None:
         try:

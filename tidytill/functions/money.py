@@ -12,20 +12,22 @@ def money_sum(amount: str = "amount", *, times: str = "1", where: str = "true")
     """Aggregate: the exact `MONEY` total of a double, 0 if there is nothing to add.
 
     The arguments are SQL expressions: `times` is a whole-number weight and `where` picks the rows.
-    Decimal arithmetic on every row would dominate most reports. So whole cents and millionths of a cent
-    are added as integers, and only the totals become decimals. Amounts of a billion or more, which
-    could overflow those integers, are added as doubles.
+    Decimal arithmetic on every row would dominate most reports. So billions, whole cents and millionths
+    of a cent are added as integers, and only the totals become decimals. Only an amount of a billion or
+    more, which double arithmetic could not split exactly, passes through a decimal itself.
     """
-    in_cents = f"({amount}) * 100"
-    ordinary, huge = (f"({where}) AND abs({amount}) {test} 1e9" for test in ("<", ">="))
-
-    def total(condition: str, value: str) -> str:
-        return f"coalesce(sum(IF({condition}, ({value}) * ({times}), 0)), 0)"
-
-    whole_cents = total(ordinary, f"bigint(rint({in_cents}))")
-    millionths = total(ordinary, f"bigint(rint(({in_cents} - rint({in_cents})) * 1e6))")
-    rest = f"CAST({total(huge, amount)} AS DECIMAL(37,8))"
-    return F.expr(f"{whole_cents} * 0.01BD + {millionths} * 0.00000001BD + {rest}")
+    in_cents, exact = f"({amount}) * 100", f"CAST({amount} AS DECIMAL(33,6))"
+
+    def total(ordinary: str, huge: str) -> str:
+        part = f"IF(abs({amount}) < 1e9, bigint({ordinary}), bigint({huge}))"
+        return f"coalesce(sum(IF({where}, {part} * ({times}), 0)), 0)"
+
+    billions = total("0", f"{exact} DIV 1000000000")
+    whole_cents = total(f"rint({in_cents})", f"{exact} % 1000000000 * 100")
+    millionths = total(f"rint(({in_cents} - rint({in_cents})) * 1e6)", f"{exact} % 0.01 * 100000000")
+    return F.expr(
+        f"CAST({billions} * 1000000000BD AS DECIMAL(28,0)) + {whole_cents} * 0.01BD + {millionths} * 0.00000001BD"
+    )
 
 
 def money_total(amount: str = "amount", *, times: str = "1", where: str = "true") -> Column:
