@@ -107,6 +107,25 @@ def test_many_changes_spread_the_stored_rows_of_a_hot_key(table_with_a_hot_key,
     assert sizes.total() == 20_001 and max(sizes.values()) < 12_000
 
 
+@pytest.mark.parametrize(
+    ("name", "is_large", "scans"),
+    [("enrich_orders", True, 5), ("top_customers", False, 2), ("kpi_summary", False, 2), ("null_profile", False, 1)],
+)
+def test_how_often_a_job_reads_the_orders(spark, small_shop, request, monkeypatch, name, is_large, scans):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    orders, rows_read = Shop(spark, small_shop).raw_orders, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Shop, "raw_orders", orders.mapInArrow(counted, orders.schema))
+    find_jobs()[name](spark, small_shop).write.format("noop").mode("append").save()
+    assert rows_read.value == scans * orders.count()
+
+
 def clip_by_hand(rows: list[tuple[str, float]]) -> list[tuple]:
     amounts = defaultdict(list)
     for product, amount in rows:

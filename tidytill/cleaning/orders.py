@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.dates import parse_order_date, year_month
 from tidytill.functions.status import normalize_status
 from tidytill.functions.text import finite_or_null, text_or_null
-from tidytill.operators.joins import salted_join
+from tidytill.operators.joins import Skew, salted_join
 from tidytill.operators.quantiles import exact_median, histogram
 from tidytill.schemas import CLEAN_ORDERS
 from tidytill.sources.tables import Measured, measure
@@ -50,12 +50,17 @@ def amount_histogram(kept: DataFrame) -> DataFrame:
     return histogram(kept.where("product IS NOT NULL"), ["product"], "amount")
 
 
+def histogram_medians(amounts: Measured) -> DataFrame:
+    """The exact `median_amount` of each product of an `amount_histogram`."""
+    return exact_median(amounts, ["product"], "amount", "median_amount")
+
+
 def product_medians(kept: DataFrame) -> DataFrame:
     """The exact `median_amount` of each product that has a known amount."""
-    return exact_median(measure(amount_histogram(kept)), ["product"], "amount", "median_amount")
+    return histogram_medians(measure(amount_histogram(kept)))
 
 
-def fill_amounts(orders: DataFrame, medians: Measured) -> DataFrame:
+def fill_amounts(orders: DataFrame, medians: Measured, skew: Skew | None = None) -> DataFrame:
     """Give orders without an amount their product's `median_amount`, if it has one.
 
     Misspellings make the product list grow with the data. Once it is too large to broadcast, only the
@@ -67,13 +72,13 @@ def fill_amounts(orders: DataFrame, medians: Measured) -> DataFrame:
         return matched.withColumn("amount", F.expr("coalesce(amount, _median)")).drop("_product", "_median")
     fillable = "amount IS NULL AND product IS NOT NULL"
     values = medians.rows.selectExpr("product", "median_amount AS amount")
-    filled = salted_join(orders.where(fillable).drop("amount"), values, ["product"])
+    filled = salted_join(orders.where(fillable).drop("amount"), values, ["product"], skew=skew)
     return orders.where(f"NOT ({fillable})").unionByName(filled)
 
 
-def impute_amounts(kept: DataFrame) -> DataFrame:
+def impute_amounts(kept: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Fill missing amounts from the medians of these same orders, which are computed right away."""
-    return fill_amounts(kept, measure(product_medians(kept)))
+    return fill_amounts(kept, measure(product_medians(kept)), skew)
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def customer_segments(spark: SparkSession, data_dir: str, count: int = segments.
     It is k-means on the standardised logarithms of recency, frequency and spend. Segment 0 bought most
     recently. Logs each segment's size and centre.
     """
-    profiles = buying_profiles(*Shop(spark, data_dir).orders_and_latest_date())
+    orders, latest, _ = Shop(spark, data_dir).tallied_orders()
+    profiles = buying_profiles(orders, latest)
     segmented = segments.segment_customers(profiles, count)
     for segment in sorted(segments.describe(segmented).collect()):
         log.info("Customer segment: %s", segment.asDict())

@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.sources.tables import Measured
+from tidytill.sources.tables import Measured, checkpoint
 
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 5
 _MAX_HOT_KEYS = 1_000
 
+# Salts fall on tasks at random, so each gets only a fraction of what fills one.
+_SALTS_PER_TASK = 8
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns are those of `left`."""
@@ -20,19 +24,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _salts(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Among how many tasks to share each key: as many as its facts would fill, for the 1,000 largest keys.
+def _sampled(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return facts.select(*keys).sample(_SAMPLED_SHARE, seed=0)
+
+
+class Skew:
+    """A sample of a table's keys, drawn when first needed, from which any number of joins learn the hot ones."""
+
+    def __init__(self, facts: DataFrame, *keys: str):
+        self._facts, self._keys = facts, keys
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The stored sample."""
+        return checkpoint(_sampled(self._facts, self._keys))
+
+
+def _salts(sample: DataFrame, keys: Sequence[str]) -> Column:
+    """Each key's number of salts, which follows the number of tasks that it would fill, for the 1,000 largest keys.
 
     The sizes come from a sample, and only steer where rows are sent, never which rows result.
     """
     # Equal keys of different types hash differently, so both sides of a join use the facts' types.
-    types = facts.schema.toNullable()
+    types = sample.schema.toNullable()
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
-    sample = facts.select(key_hash.alias("key_hash")).sample(_SAMPLED_SHARE, seed=0)
-    frequent = sample.rollup("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    hashes = sample.select(key_hash.alias("key_hash"))
+    frequent = hashes.rollup("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
     sizes = dict(frequent.orderBy(F.desc("count"), "key_hash").head(_MAX_HOT_KEYS + 1))
-    per_task = sizes.pop(None, 0) / int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {key: math.ceil(size / per_task) for key, size in sizes.items() if size > per_task}
+    per_task = sizes.pop(None, 0) / int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {key: _SALTS_PER_TASK * math.ceil(size / per_task) for key, size in sizes.items() if size > per_task}
     if not hot:
         return F.lit(1)
     salts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
@@ -40,7 +60,12 @@ def _salts(facts: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skew: Skew | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key gathers all its facts in one task.
 
@@ -49,24 +74,24 @@ def salted_join(
     rows of hot keys are repeated for every salt. Both sides are shuffled right before the join, so
     adaptive execution can split what lesser keys pile up.
 
-    Finding the hot keys takes a pass over the facts' keys, or over those of `skewed_like`: a table with
-    the same key columns and about the same skew that is cheaper to compute.
+    Finding the hot keys takes a pass over the facts' keys, unless their `skew` is given. Facts that are
+    stored in key order come from few partitions, and should name further columns to be `spread_by`.
     """
-    salts = _salts(facts if skewed_like is None else skewed_like, keys)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    salts = _salts(skew.sample if skew else _sampled(facts, keys), keys)
+    scatter = F.hash(*spread_by) % salts if spread_by else 0
+    spread = facts.withColumn("_salt", F.pmod(F.spark_partition_id() + scatter, salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    facts: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left", **salting) -> DataFrame:
     """Join skewed facts to a table: by broadcast if it was measured to be small, and else by `salted_join`.
 
-    The columns are those of the facts, followed by the lookup's other columns.
+    The columns are those of the facts, followed by the lookup's other columns. `salting` holds options of
+    `salted_join`.
     """
     if lookup.is_small:
         joined = facts.join(F.broadcast(lookup.rows), list(keys), how)
     else:
-        joined = salted_join(facts, lookup.rows, keys, how, skewed_like)
+        joined = salted_join(facts, lookup.rows, keys, how, **salting)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

@@ -16,7 +16,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     of_customers = profiles.null_profile("customers", shop.raw_customers, shop.customers)
-    return of_customers.unionByName(profiles.null_profile("orders", shop.raw_orders, shop.orders))
+    return of_customers.unionByName(profiles.order_null_profile(shop.raw_orders))
 
 
 def customer_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

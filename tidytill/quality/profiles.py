@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidytill.cleaning.customers import UNREADABLE_SIGNUP
 from tidytill.cleaning.orders import KEYLESS, UNREADABLE_ORDER_DATE
+from tidytill.functions.dates import parse_order_date
 from tidytill.operators.rows import missing_to_null
 from tidytill.operators.summaries import count_matching, side_by_side
 
@@ -23,6 +24,25 @@ def null_profile(table_name: str, raw: DataFrame, clean: DataFrame) -> DataFrame
     return before.join(after, "column_name").select(F.lit(table_name).alias("table_name"), "*")
 
 
+def order_null_profile(raw: DataFrame) -> DataFrame:
+    """`null_profile` of the orders from one scan: an amount stays null exactly if its product has no known one."""
+    nulls = (F.expr(f"count_if({column} IS NULL) AS no_{column}") for column in raw.columns)
+    per_product = (
+        missing_to_null(raw)
+        .withColumn("day", parse_order_date("order_date"))
+        .groupBy("product", F.expr(KEYLESS).alias("keyless"))
+        .agg(F.expr("count(amount) AS known"), F.expr("count_if(day IS NULL) AS no_day"), *nulls)
+    )
+    changed = {"amount": "IF(product IS NULL OR known = 0, no_amount, 0)", "order_date": "no_day", "status": "0"}
+    figures = (
+        f"struct('{column}' AS column_name, coalesce(sum(no_{column}), 0) AS nulls_before,"
+        f" coalesce(sum(IF(keyless, 0, {changed.get(column, f'no_{column}')})), 0) AS nulls_after)"
+        for column in raw.columns
+    )
+    totals = per_product.selectExpr(f"array({', '.join(figures)}) AS columns")
+    return totals.selectExpr("'orders' AS table_name", "inline(columns)")
+
+
 def customer_cleaning_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row: rows before and after, duplicates removed, and invalid emails among the survivors."""
     counts = side_by_side(
@@ -54,12 +74,18 @@ def order_cleaning_report(raw: DataFrame) -> DataFrame:
     return per_product.selectExpr(*(f"coalesce(sum({figure}), 0) AS {name}" for name, figure in figures.items()))
 
 
+def unreadable_signups(customer_records: DataFrame) -> DataFrame:
+    """(table_name, record_id, date_text) for each standardised customer row whose date is present but unreadable."""
+    rejects = customer_records.where(UNREADABLE_SIGNUP)
+    return rejects.selectExpr("'customers' AS table_name", "customer_id AS record_id", "date_text")
+
+
+def unreadable_order_dates(kept_orders: DataFrame) -> DataFrame:
+    """(table_name, record_id, date_text) for each standardised order row whose date is present but unreadable."""
+    rejects = kept_orders.where(UNREADABLE_ORDER_DATE)
+    return rejects.selectExpr("'orders' AS table_name", "order_id AS record_id", "date_text")
+
+
 def date_rejects(customer_records: DataFrame, kept_orders: DataFrame) -> DataFrame:
-    """One row per standardised customer or order row whose date is present but unreadable."""
-    signups = customer_records.where(UNREADABLE_SIGNUP).selectExpr(
-        "'customers' AS table_name", "customer_id AS record_id", "date_text"
-    )
-    orders = kept_orders.where(UNREADABLE_ORDER_DATE).selectExpr(
-        "'orders' AS table_name", "order_id AS record_id", "date_text"
-    )
-    return signups.unionByName(orders)
+    """The unreadable dates of both exports."""
+    return unreadable_signups(customer_records).unionByName(unreadable_order_dates(kept_orders))

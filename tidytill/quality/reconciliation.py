@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.money import money_sum
-from tidytill.operators.joins import lookup_join
-from tidytill.operators.summaries import count_matching
+from tidytill.operators.joins import Skew, lookup_join
 from tidytill.reports.enrichment import with_listings
 from tidytill.reports.sales import TOP_CUSTOMERS, by_spend
 from tidytill.reports.selection import COMPLETED
@@ -28,7 +27,7 @@ _EXCLUSIONS = {
 }
 
 
-def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame, skew: Skew | None = None) -> DataFrame:
     """One row on the enriched orders, computed from counts without building them.
 
     It gives their number, how many of them repeated catalogue names added, and how many lack a customer
@@ -44,7 +43,7 @@ def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> D
         "unmatched_products": "uncategorized",
     }
     return (
-        lookup_join(orders, measure(listed), ["product"])
+        lookup_join(orders, measure(listed), ["product"], skew=skew)
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS num_rows"),
@@ -56,13 +55,8 @@ def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> D
     )
 
 
-def count_unmatched(enriched: DataFrame) -> DataFrame:
-    """The two unmatched counts of `join_audit`, for a caller that has the enriched orders."""
-    return count_matching(enriched, unmatched_customers="name IS NULL", unmatched_products="category IS NULL")
-
-
 def log_unmatched(audit: DataFrame) -> None:
-    """Log the unmatched counts of `join_audit` or `count_unmatched`."""
+    """Log the unmatched counts of `join_audit`."""
     counts = audit.first()
     log.info("Orders without a matching customer: %d", counts.unmatched_customers)
     log.info("Orders without a matching product: %d", counts.unmatched_products)

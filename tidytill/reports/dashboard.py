@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.money import money_total
 from tidytill.functions.text import contains_text
-from tidytill.operators.summaries import share_of_total, side_by_side
+from tidytill.operators.summaries import share_of_total
 from tidytill.reports.sales import by_spend, category_totals
 
 MonthRange = tuple[str | None, str | None]
 
 
-def kpi_summary(orders: DataFrame, customers: DataFrame, monthly: DataFrame) -> DataFrame:
+def kpi_summary(num_orders: int, num_customers: int, monthly: DataFrame) -> DataFrame:
     """The headline figures: all orders, all customers, and the total and length of the monthly report."""
-    return side_by_side(
-        orders.selectExpr("count(*) AS total_orders"),
-        customers.selectExpr("count(*) AS total_customers"),
-        monthly.agg(money_total("total_revenue").alias("total_revenue"), F.expr("count(*) AS active_months")),
+    return monthly.agg(
+        F.expr(f"{num_orders}L AS total_orders"),
+        F.expr(f"{num_customers}L AS total_customers"),
+        money_total("total_revenue").alias("total_revenue"),
+        F.expr("count(*) AS active_months"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.operators.joins import lookup_join
+from tidytill.operators.joins import Skew, lookup_join
 from tidytill.operators.rows import first_per_key
 from tidytill.sources.tables import measure
 
@@ -11,19 +11,19 @@ from tidytill.sources.tables import measure
 LISTED_ORDERS = "sum(IF(order_id IS NULL, 0, listings)) AS num_orders"
 
 
-def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def join_customers(orders: DataFrame, customers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Add the customer's columns to every order."""
-    return lookup_join(orders, measure(customers), ["customer_id"])
+    return lookup_join(orders, measure(customers), ["customer_id"], skew=skew)
 
 
-def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_products(orders: DataFrame, catalog: DataFrame, skew: Skew | None = None) -> DataFrame:
     """One row per order and catalogue row of the same name: a name listed twice doubles its orders."""
-    return lookup_join(orders, measure(catalog.selectExpr("product_name AS product", "*")), ["product"])
+    return lookup_join(orders, measure(catalog.selectExpr("product_name AS product", "*")), ["product"], skew=skew)
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Every order with all customer and catalogue columns."""
-    return join_products(join_customers(orders, customers), catalog)
+    return join_products(join_customers(orders, customers, skew), catalog, skew)
 
 
 def first_listings(catalog: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.quality.reconciliation import count_unmatched, log_unmatched
+from tidytill.quality.reconciliation import join_audit, log_unmatched
 from tidytill.reports import baskets, customers, dashboard, enrichment, products, retention, sales, trends
 from tidytill.reports.files import announced_cutoff, write_report
 from tidytill.reports.selection import CHURN_DAYS, completed, day_literal, filter_recent, recency_cutoff
+from tidytill.session import concurrently
 from tidytill.shop import Shop
 from tidytill.sources.folders import output_folder
+from tidytill.sources.tables import checkpoint
 
 # The dashboard's saved requests, answered when the caller names none.
 SAVED_RANGES = {"between": ("2024-03", "2025-02"), "from": ("2025-07", None), "until": (None, "2023-04")}
@@ -23,8 +25,13 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     doubles its orders. Logs how many rows lack a customer and how many a product.
     """
     shop = Shop(spark, data_dir)
-    enriched = enrichment.enrich_orders(shop.orders, shop.customers, shop.catalog)
-    log_unmatched(count_unmatched(enriched))
+    skew = shop.order_skew
+    orders, clean_customers = concurrently(spark, lambda: shop.orders, lambda: checkpoint(shop.customers))
+    enriched, _ = concurrently(
+        spark,
+        lambda: enrichment.enrich_orders(orders, clean_customers, shop.catalog, skew),
+        lambda: log_unmatched(join_audit(shop.unfilled_orders, clean_customers, shop.catalog, skew)),
+    )
     return enriched
 
 
@@ -40,7 +47,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _top_customers(shop: Shop, limit: int = sales.TOP_CUSTOMERS, churn_days: int = CHURN_DAYS) -> DataFrame:
-    orders, latest = shop.orders_and_latest_date()
+    orders, latest, _ = shop.tallied_orders()
     return sales.top_customers(orders, shop.customers, shop.catalog, announced_cutoff(latest, churn_days), limit)
 
 
@@ -92,7 +99,8 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     customer_ids = shop.customer_records.select("customer_id").distinct()
-    return dashboard.kpi_summary(shop.unfilled_orders, customer_ids, sales.monthly_revenue(shop.orders, shop.catalog))
+    tallied, num_customers = concurrently(spark, shop.tallied_orders, customer_ids.count)
+    return dashboard.kpi_summary(tallied.num_rows, num_customers, sales.monthly_revenue(tallied.orders, shop.catalog))
 
 
 def revenue_month_range(
@@ -145,7 +153,7 @@ def recent_completed_orders(spark: SparkSession, data_dir: str, days: int = CHUR
     These are dated on or after `cutoff_date`, which lies `days` before the latest order date in the data. The
     clock plays no part, so a run on old data can be repeated.
     """
-    orders, latest = Shop(spark, data_dir).orders_and_latest_date()
+    orders, latest, _ = Shop(spark, data_dir).tallied_orders()
     cutoff = recency_cutoff(latest, days)
     return filter_recent(completed(orders), cutoff).withColumn("cutoff_date", day_literal(cutoff))
 
@@ -176,7 +184,7 @@ def top_customers_by_region(spark: SparkSession, data_dir: str, limit: int = sal
     Spend and the churn flag are as in `top_customers`, with one cutoff for all regions.
     """
     shop = Shop(spark, data_dir)
-    orders, latest = shop.orders_and_latest_date()
+    orders, latest, _ = shop.tallied_orders()
     spend = sales.customer_spend(orders, shop.customers, shop.catalog)
     return customers.top_by_region(spend, recency_cutoff(latest), limit)
 
@@ -187,7 +195,8 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Each score runs from 1 to 5 by the fifth of buyers that the customer beats, so equal values score alike.
     Only completed, dated orders count, and a customer record is not needed.
     """
-    return customers.rfm_scores(customers.buying_profiles(*Shop(spark, data_dir).orders_and_latest_date()))
+    orders, latest, _ = Shop(spark, data_dir).tallied_orders()
+    return customers.rfm_scores(customers.buying_profiles(orders, latest))
 
 
 def customer_active_spells(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:

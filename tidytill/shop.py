@@ -2,17 +2,28 @@
 
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidytill.cleaning.customers import as_clean_customers, dedup_latest, standardize_customers
-from tidytill.cleaning.orders import impute_amounts, kept_orders
+from tidytill.cleaning.orders import fill_amounts, histogram_medians, impute_amounts, kept_orders
 from tidytill.functions.dates import parse_order_date
+from tidytill.operators.joins import Skew
 from tidytill.operators.rows import missing_to_null
 from tidytill.reports.selection import dated, latest_order_date
 from tidytill.schemas import CLEAN_ORDERS
 from tidytill.session import concurrently
-from tidytill.sources.tables import read_input
+from tidytill.sources.tables import Measured, measure, read_input
+
+
+class TalliedOrders(NamedTuple):
+    """The clean order table, with its latest date and its size."""
+
+    orders: DataFrame
+    latest_date: date | None
+    num_rows: int
 
 
 class Shop:
@@ -60,10 +71,15 @@ class Shop:
         """The rows of the clean order table before amounts are filled, with the values as given."""
         return kept_orders(self.raw_orders)
 
+    @cached_property
+    def order_skew(self) -> Skew:
+        """How the orders spread over customers and products."""
+        return Skew(self.unfilled_orders, "customer_id", "product")
+
     @cached_property
     def filled_orders(self) -> DataFrame:
         """The rows of the clean order table, with the values as given."""
-        return impute_amounts(self.unfilled_orders)
+        return impute_amounts(self.unfilled_orders, self.order_skew)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -81,8 +97,13 @@ class Shop:
         """The latest order date of any status, which stands for "today" in all recency rules."""
         return latest_order_date(self.order_days)
 
-    def orders_and_latest_date(self) -> tuple[DataFrame, date | None]:
-        """`orders` and `latest_date`, with the two scans that they need run side by side."""
-        days = self.order_days
-        orders, latest = concurrently(self.spark, lambda: self.orders, lambda: latest_order_date(days))
-        return orders, latest
+    def tallied_orders(self) -> TalliedOrders:
+        """`orders`, `latest_date` and the number of orders, from the one scan that the medians need anyway."""
+        groups = [["product", "amount"], ["date_text"]]
+        grouped = self.unfilled_orders.groupingSets(groups, "product", "amount", "date_text")
+        tallies = measure(grouped.agg(F.expr("count(*) AS weight")))
+        amounts = Measured(tallies.rows.drop("date_text").dropna(), tallies.is_small)
+        totals = tallies.rows.agg(F.max(parse_order_date("date_text")), F.sum("weight"))
+        medians, (latest, weight) = concurrently(self.spark, lambda: measure(histogram_medians(amounts)), totals.first)
+        orders = fill_amounts(self.unfilled_orders, medians, self.order_skew).select(*CLEAN_ORDERS.names)
+        return TalliedOrders(orders, latest, (weight or 0) // len(groups))
