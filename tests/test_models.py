@@ -1,7 +1,7 @@
 """Models: accuracy on held-out data, independence from that data, and repeatability."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 
 import numpy as np
@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rewrite_shop, rows_of, select
+from tests.support import assert_rows, frame, rewrite_shop, rows_of, select, write_shop
 from tidytill.models import amounts, jobs
 from tidytill.models.categories import classify
 from tidytill.models.classification import area_under_roc
@@ -246,3 +246,41 @@ def test_models_cope_with_awkward_data_and_with_none(spark, awkward_shop, empty_
     for job, rows in run_all(spark, awkward_shop).items():
         assert rows and (job is jobs.learned_amount_imputation or not any(pd.isna(row[-1]) for row in rows))
     assert not any(run_all(spark, empty_shop).values())
+
+
+def shop_of_purchases(folder, purchases) -> str:
+    orders = [(f"O{n}", f"C{who}", "Mug", amount, str(day), "done") for n, (who, day, amount) in enumerate(purchases)]
+    return write_shop(folder, {"raw_orders": orders, "raw_products": [("P1", "Mug", "Kitchen", 4.0)]})
+
+
+def test_close_buyers_beside_an_outlier_still_fill_all_segments(spark, tmp_path):
+    amounts = [100 + cents / 100 for cents in range(200)] + [1e6]
+    shop = shop_of_purchases(tmp_path, [(n, date(2024, 1, 1), amount) for n, amount in enumerate(amounts)])
+    assert {row.segment for row in jobs.customer_segments(spark, shop).collect()} == set(range(5))
+
+
+@pytest.mark.parametrize("history_days", [170, 93])
+def test_churn_is_ranked_in_a_young_shop(spark, tmp_path, history_days):
+    generator, opening = np.random.default_rng(0), date(2024, 1, 1)
+    last_days = np.minimum(generator.exponential(history_days - 85, 1_500).astype(int), history_days - 1)
+    last_days[0] = history_days - 1
+    days = {buyer: {0, *range(last, -1, -generator.integers(1, 9))} for buyer, last in enumerate(last_days)}
+    purchases = [(buyer, opening + timedelta(day), 4.0) for buyer in days for day in days[buyer]]
+    rows = jobs.churn_prediction(spark, shop_of_purchases(tmp_path, purchases)).toPandas()
+    inactivity = [-max(day for day in days[int(key[1:])] if day < history_days - 91) for key in rows.customer_id]
+    assert auc(rows.churn_probability, rows.churned) >= auc(pd.Series(inactivity), rows.churned) - 0.02
+
+
+def test_the_forecast_uses_all_of_a_five_year_history(spark, tmp_path):
+    def next_january(first_january: float) -> float:
+        months = [(1, date(2020 + n // 12, n % 12 + 1, 1), 100.0 if n else first_january) for n in range(60)]
+        forecasts = jobs.category_revenue_forecast(spark, shop_of_purchases(tmp_path / str(first_january), months))
+        return forecasts.where("order_year_month = '2025-01'").first().forecast_revenue
+
+    usual, peaked = concurrently(spark, lambda: next_january(100.0), lambda: next_january(200.0))
+    assert usual == pytest.approx(100) and peaked > 105
+
+
+def test_a_stray_early_date_is_no_part_of_the_history():
+    history = np.arange(100.0, 136.0)
+    assert growth_factors(np.concatenate([[5.0], np.zeros(600), history]), 3) == growth_factors(history, 3)

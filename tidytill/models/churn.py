@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.models.classification import area_under_roc, fit_logistic
-from tidytill.reports.selection import CHURN_DAYS, COMPLETED, dated, day_literal, recency_cutoff
+from tidytill.reports.selection import CHURN_DAYS, COMPLETED, dated, day_literal, purchases, recency_cutoff
 from tidytill.sources.tables import checkpoint
 
 # What is known of a customer on a given day, from orders that are `age` days old by then.
@@ -20,6 +20,14 @@ _HABITS = {
 }
 
 
+def _training_days(orders: DataFrame, cutoff: date | None, days: int) -> int:
+    """The longest period, up to `days`, before which half of the buyers known at the cutoff had bought."""
+    age = F.datediff(day_literal(cutoff), F.min("order_date"))
+    ages = purchases(orders).groupBy("customer_id").agg(age.alias("age"))
+    (middle,) = ages.where("age > 0").selectExpr(f"median(least(age - 1, {days}))").first()
+    return int(middle or 0)
+
+
 def _snapshots(orders: DataFrame, cutoff: date | None, days: int) -> DataFrame:
     """Each buyer's habits and later outcome, as seen at the cutoff and, for training, one period before it."""
     viewpoints = F.array(
@@ -44,10 +52,13 @@ def predict_churn(orders: DataFrame, cutoff: date | None, days: int = CHURN_DAYS
     """For everyone who bought before the cutoff: `churn_probability`, `days_inactive` and whether they `churned`.
 
     The model learns from the same question asked `days` earlier, so nothing from the cutoff on reaches it.
+    If most buyers are newer than that, it asks about the shorter time since half of them first bought. Without
+    both outcomes to learn from, the probability simply rises with inactivity.
     """
-    snapshots = checkpoint(_snapshots(orders, cutoff, days))
+    snapshots = checkpoint(_snapshots(orders, cutoff, _training_days(orders, cutoff, days)))
     features = {f"log_{name}": F.log1p(name) for name in _HABITS}
-    probability = fit_logistic(snapshots.where("is_training"), features, "churned")
+    by_inactivity = F.expr(f"days_inactive / (days_inactive + {days})")
+    probability = fit_logistic(snapshots.where("is_training"), features, "churned", fallback=by_inactivity)
     return snapshots.where("NOT is_training").select(
         "customer_id", "churned", probability.alias("churn_probability"), "days_inactive"
     )

@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 
 from tidytill.sources.tables import checkpoint
 
-_FEATURE_DECIMALS = 1
 _COEFFICIENT_DECIMALS = 5
 
 
-def fit_logistic(examples: DataFrame, features: Mapping[str, Column], label: str, weight: str = "1") -> Column:
+def fit_logistic(
+    examples: DataFrame, features: Mapping[str, Column], label: str, weight: str = "1", fallback: Column | None = None
+) -> Column:
     """Fit a logistic regression, and return the probability of `label` as an expression over `features`.
 
-    Examples with nearly equal features are merged into one weighted row, so the optimiser's passes do
-    not grow with the data. Coefficients are rounded, which hides the order in which tasks finished.
+    Equal examples are merged into one weighted row. Coefficients are rounded, which hides the order in which
+    tasks finished. Unless both outcomes occur, the result is `fallback`, or else the smoothed share of positives.
     """
     merged = checkpoint(
         examples.groupBy(
             F.col(label).cast("double").alias("label"),
-            *(F.round(value, _FEATURE_DECIMALS).alias(name) for name, value in features.items()),
+            *(value.alias(name) for name, value in features.items()),
         ).agg(F.expr(f"double(sum({weight})) AS weight"))
     )
     positives, total = merged.selectExpr("coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)").first()
     if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
+        return F.lit((positives + 1) / (total + 2)) if fallback is None else fallback
 
     regression = LogisticRegression(weightCol="weight", regParam=1 / total, maxIter=30, tol=1e-5)
     model = regression.fit(merged.withColumn("features", array_to_vector(F.array(*features))))

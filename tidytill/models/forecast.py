@@ -19,20 +19,26 @@ from tidytill.sources.tables import checkpoint
 HORIZON = 3
 
 _YEAR = 12
-_HISTORY = 3 * _YEAR
 _MAX_SURPRISE = 1.25
 
-# A season rests on two or three observations, so growth factors are drawn a little toward 1.
+# A season rests on one observation a year, so growth factors are drawn a little toward 1.
 _DAMPING = 0.9
 
 
+def _since_opening(history: np.ndarray) -> np.ndarray:
+    """All months since the last whole year without trade, so that a stray date like 1970-01-01 starts no history."""
+    trading = np.flatnonzero(history)
+    openings = trading[np.diff(trading, prepend=-np.inf) > _YEAR]
+    return history[openings[-1] :] if len(openings) else history[:0]
+
+
 def growth_factors(history: np.ndarray, horizon: int) -> list[float]:
     """The next `horizon` months of a monthly series, as multiples of its mean over the last twelve.
 
     The trend is the mean change from one year to the next, which no season distorts. A month's season is
     how far the same month of earlier years stood above or below that trend.
     """
-    history = np.trim_zeros(history[-_HISTORY:], "f")
+    history = _since_opening(history)
     year_total = history[-_YEAR:].sum()
     if year_total <= 0:
         return [1.0] * horizon
@@ -58,9 +64,9 @@ def _cap_spikes(monthly: DataFrame) -> DataFrame:
 
 def _project(monthly: DataFrame, origin: int, horizon: int) -> DataFrame:
     """Each category's `horizon` months after the month `origin`, judged from nothing later than that."""
-    known = range(origin - _HISTORY + 1, origin + 1)
-    history = _cap_spikes(monthly.where(F.col("month").between(known[0], known[-1])))
+    history = _cap_spikes(monthly.where(F.col("month") <= origin))
     shop = dict(history.groupBy("month").agg(money_total("capped")).collect())
+    known = range(min(shop, default=origin), origin + 1)
     factors = growth_factors(np.array([shop.get(month, 0.0) for month in known]), horizon)
     last_year = (
         history.where(F.col("month") > origin - _YEAR)

@@ -16,50 +16,52 @@ SEGMENTS = 5
 
 _MEASURES = ("recency_days", "frequency", "total_spend")
 _AXES = ("x", "y", "z")
-_CELLS_PER_DEVIATION = 16
-_TRAINING_PARTITIONS = 4
+_POINTS_PER_TASK = 500_000
 _ATTEMPTS = 4
 
 
 def _standardized(profiles: DataFrame) -> DataFrame:
     """Add each measure's logarithm, scaled to mean 0 and deviation 1, as one of the `_AXES`."""
     logs = [f"ln(1 + greatest(double({measure}), 0))" for measure in _MEASURES]
-    count, *sums = profiles.agg(
-        F.count("*"), *(money_total(f"pow({value}, {power})") for value in logs for power in (1, 2))
-    ).first()
-    axes = {}
-    for axis, value, total, squares in zip(_AXES, logs, sums[::2], sums[1::2]):
-        mean = total / max(count, 1)
-        variance = squares / max(count, 1) - mean**2
-        axes[axis] = F.expr(f"({value} - {mean}D) / sqrt({variance}D)") if variance > 1e-6 else F.lit(0.0)
+    ends = profiles.selectExpr(*(f"{end}({log})" for log in logs for end in ("min", "max"))).first()
+    # Stretching each to the range from 0 to 1 first keeps even a tiny spread clear of rounding.
+    stretched = {
+        axis: f"(({log} - {low}D) / {high - low}D)"
+        for axis, log, low, high in zip(_AXES, logs, ends[::2], ends[1::2])
+        if low != high
+    }
+    moments = (money_total(f"pow({value}, {power})") for value in stretched.values() for power in (1, 2))
+    count, *sums = profiles.agg(F.count("*"), *moments).first()
+    axes = dict.fromkeys(_AXES, F.lit(0.0))
+    for (axis, value), total, squares in zip(stretched.items(), sums[::2], sums[1::2]):
+        mean = total / count
+        axes[axis] = F.expr(f"({value} - {mean}D) / sqrt({squares / count - mean**2}D)")
     return profiles.withColumns(axes)
 
 
 def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    """The best of several k-means runs, sorted.
+    """The sorted centres of k-means over all distinct points, from the best of several rough starts.
 
-    Customers are first merged into the cells of a fine grid, whose number depends on the spread of the
-    data and not on its size. The cells are laid out in a fixed order, because the start depends on that.
+    The points are laid out in a fixed order, because the start depends on that.
     """
-    cell = F.array(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES))
-    cells = checkpoint(
-        points.groupBy(cell.alias("cell"))
-        .agg(F.expr("count(*) AS weight"), F.array(*(money_total(axis) / F.count("*") for axis in _AXES)).alias("mean"))
-        .repartition(_TRAINING_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select("weight", array_to_vector("mean").alias("features"))
+    distinct = checkpoint(
+        points.groupBy(*_AXES)
+        .agg(F.expr("count(*) AS weight"))
+        .repartition(points.count() // _POINTS_PER_TASK + 1, *_AXES)
+        .sortWithinPartitions(*_AXES)
+        .select("weight", array_to_vector(F.array(*_AXES)).alias("features"))
     )
-    if cells.isEmpty():
+    if distinct.isEmpty():
         return [[0.0] * len(_AXES)]
 
-    def fit(attempt: int) -> KMeansModel:
+    def fit(attempt: int, tolerance: float) -> KMeansModel:
         # The default block solver fails if there are fewer distinct points than segments.
-        k_means = KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=60, tol=0.01, solver="row")
-        return k_means.fit(cells)
+        k_means = KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=60, tol=tolerance, solver="row")
+        return k_means.fit(distinct)
 
-    models = concurrently(points.sparkSession, *(partial(fit, attempt) for attempt in range(_ATTEMPTS)))
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
-    return sorted([round(float(value), 6) for value in centre] for centre in best.clusterCenters())
+    rough = concurrently(points.sparkSession, *(partial(fit, attempt, 0.01) for attempt in range(_ATTEMPTS)))
+    best = min(range(_ATTEMPTS), key=lambda attempt: float(f"{rough[attempt].summary.trainingCost:.8g}"))
+    return sorted([round(float(value), 10) for value in centre] for centre in fit(best, 1e-9).clusterCenters())
 
 
 def segment_customers(profiles: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
