@@ -1,6 +1,9 @@
 """Fuzzy matching. All people and addresses are made up."""
 
+import random
+import string
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -76,3 +79,20 @@ def test_similar_customers_include_the_plain_cases_of_the_shop(spark, medium_sho
             twins[email, name].append(customer_id)
     plain_cases = [ids for ids in twins.values() if len(ids) > 1]
     assert plain_cases and all(len({person[member] for member in ids}) == 1 for ids in plain_cases)
+
+
+def test_a_common_mailbox_and_a_huge_name_hide_no_twins(spark, tmp_path):
+    huge = "".join(random.Random(0).choices(string.ascii_lowercase, k=50_000))
+    names = ["".join(letters) for letters in product("bcdfghklmnprs", repeat=3)]
+    people = [
+        ("A1", "Ada Lindqvist", "info@lindqvist.example"),
+        ("A2", "Ada Lindqvist", "info@lindqvist.example"),
+        ("namesake", "Ada Lindqvist", "info@elsewhere.example"),
+        ("B1", huge + "a", "b7@post.example"),
+        ("B2", huge + "b", "b7@post.example"),
+        ("differs at the end", huge + "xyz", "b7@post.example"),
+        *((name, name, f"info@{name}.example") for name in names),
+    ]
+    shop = write_shop(tmp_path, {"raw_customers": [(*person, "North", "2024-01-01") for person in people]})
+    linked = jobs.link_similar_customers(spark, shop).select("customer_id", "person_id")
+    assert_rows(linked, [("A1", "A1"), ("A2", "A1"), ("B1", "B1"), ("B2", "B1")])

@@ -32,14 +32,3 @@ def name_in_order(name: Column) -> Column:
 def name_sorted(name: Column) -> Column:
     """Just the letters, without case or accents, and with the words in alphabetical order."""
     return F.array_join(F.sort_array(F.split(_bare(name), r"\P{L}+")), "")
-
-
-@column_function
-def one_letter_less(text: Column) -> Column:
-    """The text and all that lack one of its characters. Two texts one typo apart share at least one."""
-    length = F.length(text)
-
-    def without_letter_after(kept: Column) -> Column:
-        return F.concat(F.left(text, kept), text.substr(kept + 2, length))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), length), without_letter_after))

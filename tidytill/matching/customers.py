@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.emails import address_key, mailbox_key, validate_email
 from tidytill.functions.money import money_total
-from tidytill.functions.names import name_in_order, name_sorted, one_letter_less
+from tidytill.functions.names import name_in_order, name_sorted
 from tidytill.functions.text import fold_text
 from tidytill.operators.components import connected_components, link_by_shared_key
+from tidytill.operators.fuzzy import typo_keys
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.rows import first_per_key
 from tidytill.operators.summaries import stack
 from tidytill.reports.selection import COMPLETED
 from tidytill.sources.tables import measure, stage
 
-# An address is a placeholder, and no evidence of identity, if no name has this share of its records.
+# An address or a mailbox is no evidence of identity if no name has this share of its records.
 _OWNER_SHARE = 0.1
 
 
@@ -48,6 +49,12 @@ def identity_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def _personal(spellings: DataFrame, key: str) -> DataFrame:
+    """The spellings whose address or mailbox belongs to someone, rather than being used under all sorts of names."""
+    owners = spellings.groupBy(key, "sorted").count().groupBy(key).agg(F.expr("max(count) / sum(count) AS share"))
+    return lookup_join(spellings, measure(owners.where(f"share < {_OWNER_SHARE}").select(key)), [key], "anti")
+
+
 def _spellings(records: DataFrame) -> DataFrame:
     """The distinct name and email keys of each id, leaving out placeholder addresses."""
     keys = {
@@ -58,29 +65,17 @@ def _spellings(records: DataFrame) -> DataFrame:
     }
     keyed = records.dropna(subset=["customer_id", "name", "email"]).withColumns(keys)
     spellings = stage(keyed.select("customer_id", *keys).distinct()).where("sorted != '' AND address != ''")
-    placeholders = (
-        spellings.selectExpr("sorted", "explode(array_distinct(array(address, mailbox))) AS placeholder")
-        .groupBy("placeholder", "sorted")
-        .count()
-        .groupBy("placeholder")
-        .agg(F.expr("max(count) / sum(count) AS owner_share"))
-        .where(f"owner_share < {_OWNER_SHARE}")
-    )
-    excluded = measure(placeholders.selectExpr("placeholder AS address", "placeholder AS mailbox"))
-    return lookup_join(lookup_join(spellings, excluded, ["address"], "anti"), excluded, ["mailbox"], "anti")
+    return _personal(spellings, "address")
 
 
 def _clues(spellings: DataFrame, evidence: str, same: str, *similar: str) -> DataFrame:
     """Keys that two ids share if they agree in the SQL expression `same` and a `similar` text is one typo off."""
-    blocked = spellings.selectExpr("customer_id", f"{same} AS block", *similar).where("block != ''")
+    blocked = spellings.where(f"{same} != ''").selectExpr("customer_id", f"md5({same}) AS block", *similar)
     blocks = blocked.groupBy("block").agg(F.expr("min(customer_id) != max(customer_id) AS is_shared"))
-    return (
-        lookup_join(blocked, measure(blocks.where("is_shared")), ["block"], "inner")
-        .withColumn("text", F.explode(F.array_distinct(F.array(*similar))))
-        .withColumn("variant", F.explode(one_letter_less("text")))
-        .withColumn("evidence", F.lit(evidence))
-        .selectExpr("customer_id", "evidence", "md5(concat_ws(' ', evidence, block, variant)) AS clue")
-    )
+    shared = lookup_join(blocked, measure(blocks.where("is_shared")), ["block"], "inner")
+    texts = shared.select("customer_id", "block", F.explode(F.array(*similar)).alias("text"))
+    variants = typo_keys(texts, "text", "variant").withColumn("evidence", F.lit(evidence))
+    return variants.selectExpr("customer_id", "evidence", "md5(concat_ws(' ', evidence, block, variant)) AS clue")
 
 
 def similar_customers(records: DataFrame) -> DataFrame:
@@ -89,7 +84,8 @@ def similar_customers(records: DataFrame) -> DataFrame:
     Two ids are linked when name and email both agree, one of them up to a typo:
 
     - 'same_address': the same address apart from punctuation, a lost '@' or a lost ending;
-    - 'same_mailbox': the same text before the '@' at another provider, unless it is just the name;
+    - 'same_mailbox': the same text before the '@' at another provider, unless it is just the name or,
+      like 'info', common among strangers;
     - 'mistyped_address': the same name, and addresses with the same digits that differ in one letter.
 
     A name alone never links, since namesakes are common, and an address alone never does, since
@@ -97,9 +93,10 @@ def similar_customers(records: DataFrame) -> DataFrame:
     Agreement is expressed as equal keys, so no two records are ever compared directly.
     """
     spellings = _spellings(records)
+    telling_mailboxes = _personal(spellings, "mailbox").where("NOT contains(in_order, mailbox)")
     clues = [
         _clues(spellings, "same_address", "address", "in_order", "sorted"),
-        _clues(spellings.where("NOT contains(in_order, mailbox)"), "same_mailbox", "mailbox", "in_order", "sorted"),
+        _clues(telling_mailboxes, "same_mailbox", "mailbox", "in_order", "sorted"),
         _clues(spellings, "mistyped_address", r"concat(sorted, regexp_replace(address, '[^0-9]', ''))", "address"),
     ]
     links = stage(link_by_shared_key(stage(stack(clues)), "customer_id", "clue").drop("clue").distinct())

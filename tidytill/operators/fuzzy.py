@@ -4,7 +4,7 @@ Cut a text into k + 1 pieces, and k edits leave at least one piece intact and ne
 equi-join on those pieces therefore misses no match, without comparing every text with every other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.operators.joins import lookup_join
@@ -17,6 +17,26 @@ def _piece_key(text: str, pieces: int) -> str:
     return f"xxhash64(_length, _piece, substring({text}, {start} + _shift + 1, {end} - {start})) AS _key"
 
 
+def typo_keys(rows: DataFrame, text: str, key: str) -> DataFrame:
+    """Replace a non-empty text by a `key` for itself and for each text that lacks one of its characters.
+
+    Two texts one typo apart share at least one key. A key is the XOR of the hashes of all (character,
+    position) pairs, so running totals give all of them in time and space linear in the text's length.
+    The other columns are repeated for each key, and should be short.
+    """
+    others = [column for column in rows.columns if column != text]
+    letters = rows.distinct().selectExpr(
+        *others, f"xxhash64({text}) AS _text", f"posexplode(array_append(split({text}, ''), '')) AS (_place, _letter)"
+    )
+    in_place, moved_up = (F.expr(f"IF(_letter = '', 0, xxhash64(_letter, _place - {shift}))") for shift in (0, 1))
+    in_order = Window.partitionBy(*others, "_text").orderBy("_place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    return letters.select(*others, before.bitwiseXOR(after).alias(key))
+
+
 def edit_distance_join(left: DataFrame, left_text: str, right: DataFrame, right_text: str, limit: int) -> DataFrame:
     """All distinct pairs of rows whose texts are within `limit` edits, with their `edit_distance`.
 
