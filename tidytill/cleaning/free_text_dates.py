@@ -15,6 +15,12 @@ CENTURY_PIVOT = 69
 
 _CLOCK = r"(?<![\d:])\d{1,2}:\d{1,2}(?::\d{1,2}(?:[.,]\d+)?)?|(?<=\d)t\d{4}(?:\d\d)?|\b\d{1,2}(?=\s*[ap]\.?m\b)"
 _TIME_OF_DAY = rf"(?:{_CLOCK})\s*(?:[ap]\.?m\b\.?)?\s*(?:z\b|utc|gmt)?\s*(?:[+-]\d\d?(?::?\d\d)?)?"
+# Common abbreviations of time zones. Without a clock time, a bare offset is recognised only at the end.
+_ZONE_NAMES = "utc|gmt|bst|ist|jst|msk|[cew]es?t|a?[cempw][sd]t"
+_ZONE = (
+    rf"(?<!\p{{L}})(?:{_ZONE_NAMES})(?!\p{{L}})\s*(?:[+-]\d\d?(?::?\d\d)?)?"
+    r"|(?:\+|(?<=\s|\d{4}-\d\d-\d\d)-)[01]\d:?[0-5]\d\s*$"
+)
 _MONTH_WORD = r"(?<!\p{{L}})({}|sept)(?!\p{{L}})".format("|".join(f"{name}|{name[:3]}" for name in MONTH_NAMES))
 
 
@@ -73,13 +79,14 @@ def guess_dates(rows: DataFrame, text: str, slashes_day_first: Column) -> DataFr
         WHEN shape RLIKE '^[M124] [124] [124]$' THEN 'impossible_day'
         ELSE 'not_a_date'
     END"""
+    rest = F.regexp_replace(F.lower(text), f"{_ZONE}|{_TIME_OF_DAY}", " ")
     return (
-        rows.withColumns({"rest": F.regexp_replace(F.lower(text), _TIME_OF_DAY, " "), "day_first": day_first})
+        rows.withColumns({"rest": rest, "day_first": day_first})
         .withColumns(
             {
                 "numbers": F.regexp_extract_all("rest", F.lit(r"(\d+)")),
                 "month": F.nullif(F.array_position(F.lit([name[:3] for name in MONTH_NAMES]), month_word), F.lit(0)),
-                "is_bare": ~F.col("rest").rlike("[a-z]"),
+                "is_bare": ~F.col("rest").rlike(r"\p{L}"),
             }
         )
         .selectExpr(
