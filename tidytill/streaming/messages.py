@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.cleaning.orders import KEYLESS, standardize_orders
 from tidytill.functions.dates import utc_day
 from tidytill.functions.text import text_or_null
-from tidytill.incremental.batches import KeyedTable, MessageLog
+from tidytill.incremental.batches import KeyedTable, MessageLog, near_keys
 from tidytill.incremental.feeds import clean_messages, stored_medians
 from tidytill.incremental.totals import Totals
 from tidytill.operators.joins import lookup_join
@@ -126,9 +126,10 @@ class OrderStatus:
         self.statuses = KeyedTable(spark, child(folder, "order_status"), schema, ["order_id"])
 
     def apply(self, version: int, batch: DataFrame) -> None:
-        unseen = self.seen.add(version, standardize_orders(batch).where("order_id IS NOT NULL"))
+        unseen = self.seen.add(version, standardize_orders(batch).where("order_id IS NOT NULL"), sorted_by="order_id")
         affected = measure(unseen.select("order_id").distinct())
-        messages = lookup_join(self.seen.read(version), affected, ["order_id"], "semi")
+        nearby = self.seen.read(version).where(near_keys(affected.rows, "order_id"))
+        messages = lookup_join(nearby, affected, ["order_id"], "semi")
         self.statuses.upsert(version, status_history(messages))
 
     def result(self) -> DataFrame:
