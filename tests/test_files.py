@@ -10,12 +10,12 @@ from tests.support import assert_rows, frame, rows_of, run_sql, select
 from tidytill import cli
 from tidytill.functions.text import MISSING_TOKENS
 from tidytill.plans import analysis, jobs
-from tidytill.plans.cleaning import RAW_FILES, run_cleaning
+from tidytill.plans.cleaning import RAW_FILES, read_cleaning_log, run_cleaning
+from tidytill.plans.dashboard import answer_dashboard
 from tidytill.plans.outputs import OUTPUTS, OutputFolder
 from tidytill.plans.publishing import publish_reports
 from tidytill.schemas import RAW_PRODUCTS, REPORTS
 from tidytill.shop import Shop
-from tidytill.sources import text_files
 from tidytill.sources.errors import InputError
 from tidytill.sources.text_files import checked_scan, csv_scan, csv_sink
 from tidytill.sql_definitions import definition
@@ -50,8 +50,9 @@ def test_columns_are_bound_by_header_name(spark, tmp_path):
     text = f'{header}\r\n 2.5 ,x,," a ""b"",\nc",P1\r\nfree,x\r\n'
     path = f"{write_files(tmp_path, {'products': text})}/products.csv"
     assert_rows(csv_scan(spark, path, RAW_PRODUCTS), [("P1", ' a "b",\nc', None, 2.5), (None,) * 4])
-    with pytest.raises(Exception, match="MALFORMED"):
-        csv_scan(spark, path, RAW_PRODUCTS, strict=True).collect()
+    write_files(tmp_path, {"products": f"{text}1,2,3,4,5,6"})
+    with pytest.raises(InputError, match="products.csv has more fields than the header in record 4"):
+        csv_scan(spark, path, RAW_PRODUCTS)
 
 
 def test_part_files_with_another_column_order_fail_rather_than_shift(spark, tmp_path):
@@ -61,15 +62,14 @@ def test_part_files_with_another_column_order_fail_rather_than_shift(spark, tmp_
 
 
 @pytest.mark.parametrize("last_name", ["Rug, red", "Rug\nred"])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, monkeypatch, last_name):
+def test_a_large_file_is_split_even_if_a_value_spans_lines(spark, tmp_path, configure, last_name):
     rows = [(f"P{number}", 'Mug 5", "tall"', "Kitchen", 4.0) for number in range(500)] + [("P", last_name, None, None)]
     with (tmp_path / "products.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([RAW_PRODUCTS.names, *rows])
-    monkeypatch.setattr(text_files, "MAX_UNSPLIT_BYTES", 4_000)
     configure({"spark.sql.files.maxPartitionBytes": "4000"})
     scanned = csv_scan(spark, str(tmp_path / "products.csv"), RAW_PRODUCTS)
     assert_rows(scanned, rows)
-    assert (scanned.rdd.getNumPartitions() > 1) == ("\n" not in last_name)
+    assert scanned.rdd.getNumPartitions() > 1
 
 
 def test_a_parquet_input_that_is_absent_or_lacks_a_column_is_named(spark, tmp_path):
@@ -130,6 +130,49 @@ def test_cleaning_reports_its_counts(spark, tmp_path):
     assert customers.items() <= cleaned["customers_clean"].counts.items()
     assert orders.items() <= cleaned["orders_clean"].counts.items()
 
+    outputs = OutputFolder(spark, str(tmp_path / "new" / "folder"))
+    assert_rows(outputs.read("customers_date_rejects"), [("customers", "C1", "soon")])
+    assert_rows(outputs.read("orders_date_rejects"), [("orders", "O2", "x")])
+    some_entries = {
+        ("customers", "unreadable_date", "soon", 1),
+        ("customers", "nulls_after", "region", 0),
+        ("orders", "nulls_before", "amount", 2),
+        ("orders", "dropped_keyless", "all", 1),
+    }
+    entries = rows_of(read_cleaning_log(spark, outputs.folder))
+    assert some_entries <= set(entries) and len(entries) == 2 + 2 * 11 + 4 + 5
+
+
+def test_exports_without_rows_are_cleaned_and_logged(spark, tmp_path):
+    headers = {name: text.splitlines()[0] for name, text in TINY_FILES.items()}
+    run_cleaning(spark, write_files(tmp_path, headers), str(tmp_path / "out"))
+    assert [row.num_rows for row in read_cleaning_log(spark, str(tmp_path / "out")).collect()] == [0] * 31
+
+
+def test_the_dashboard_is_answered_from_stored_outputs_alone(spark, tmp_path):
+    rows = {
+        "orders_clean": "O1\nO2\nO3",
+        "customers_clean": 'C1,"two\nlines"\nC2',
+        "monthly_revenue": "2024-01,1.5\n2024-02,2\n2024-03,4",
+        "top_customers": 'C2,Bo,West,9,false\nC1," Mar\nia ",East,5,true',
+        "category_performance": "Home,0,,1",
+    }
+    contents = {name: f"{','.join(kind.names)}\n{rows.get(name, '')}" for name, kind in OUTPUTS.items()}
+    folder = write_files(tmp_path, contents)
+    before = sorted(tmp_path.rglob("*"))
+    figures = {
+        ("summary", "all"): {"total_orders": 3, "total_customers": 2, "total_revenue": 7.5, "active_months": 3},
+        ("revenue", "2024-02"): {"total_revenue": 2},
+        ("customers", "C1", " Mar\nia ", "East"): {"row_position": 1, "total_spend": 5, "churned": 1},
+        ("categories", "Home"): {"total_revenue": 0, "avg_order_value": None, "num_orders": 1},
+    }
+    found = {}
+    for panel, key, measure, value, *labels in answer_dashboard(spark, folder, "2024-02", "2024-02", "MAR").collect():
+        found.setdefault((panel, key, *filter(None, labels)), {})[measure] = value
+    assert found == figures and sorted(tmp_path.rglob("*")) == before
+    with pytest.raises(InputError, match="regional_analysis.csv is empty"):
+        answer_dashboard(spark, write_files(tmp_path, {"regional_analysis": ""}))
+
 
 @pytest.mark.parametrize(
     ("damage", "message"),
@@ -201,7 +244,7 @@ def test_the_commands_chain_from_generated_data_to_json(spark, tmp_path):
     raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
     assert cli.main(["generate", "--raw-dir", raw, "--customers", "80", "--orders", "300", "--products", "20"]) == 0
     assert cli.main(["generate", "--raw-dir", raw]) == 1
-    assert cli.main(["clean", "--raw-dir", raw, "--out-dir", out, "--single-line"]) == 0
+    assert cli.main(["clean", "--raw-dir", raw, "--out-dir", out]) == 0
     assert cli.main(["analyze", "--processed-dir", out, "--raw-dir", raw]) == 0
     assert cli.main(["publish", "--processed-dir", out, "--out-dir", out]) == 0
     sizes = {"raw/orders": 303, "out/orders_clean": 300, "out/customers_clean": 80, "out/top_customers": 10}

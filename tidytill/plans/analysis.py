@@ -46,21 +46,19 @@ def _write_reports(
 def run_analysis(spark: SparkSession, processed_dir: str, raw_dir: str, *, resume: bool = False) -> list[str]:
     """Write the four standard reports into `processed_dir`, from its clean tables and the raw `products.csv`.
 
-    Fails before writing if an input is missing, partly written or has no rows. With `resume`, a report
-    that is complete for these very inputs is left alone. Returns the names of the reports written.
+    Fails before writing if an input is missing, malformed, partly written or has no rows. With `resume`,
+    a report that is complete for these very inputs is left alone. Returns the names of the reports written.
     """
     products = read_raw(spark, raw_dir, "products")
     return _write_reports(OutputFolder(spark, processed_dir), raw_dir, products, {}, resume)
 
 
-def run_end_to_end(
-    spark: SparkSession, raw_dir: str, out_dir: str, *, resume: bool = False, multiline: bool = True
-) -> list[str]:
+def run_end_to_end(spark: SparkSession, raw_dir: str, out_dir: str, *, resume: bool = False) -> list[str]:
     """Go from the three CSV inputs in `raw_dir` to two clean tables and four reports in `out_dir`.
 
-    A missing or empty input or a missing column stops the run before it writes. With `resume`, it goes
-    on where an earlier run on the same inputs stopped. Returns the names of the outputs written.
+    A missing, empty or malformed input or a missing column stops the run before it writes. With `resume`,
+    it goes on where an earlier run on the same inputs stopped. Returns the names of the outputs written.
     """
     products = read_raw(spark, raw_dir, "products")
-    cleaned = run_cleaning(spark, raw_dir, out_dir, resume=resume, allow_empty=False, multiline=multiline)
+    cleaned = run_cleaning(spark, raw_dir, out_dir, resume=resume, allow_empty=False)
     return [*cleaned, *_write_reports(OutputFolder(spark, out_dir), raw_dir, products, cleaned, resume)]

@@ -1,19 +1,21 @@
 """The cleaning stage: from raw CSV files to clean CSV files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidytill.cleaning.customers import UNREADABLE_SIGNUP, as_clean_customers, dedup_latest, standardize_customers
 from tidytill.cleaning.orders import UNREADABLE_ORDER_DATE, impute_amounts, kept_orders
 from tidytill.operators.rows import missing_to_null
 from tidytill.operators.summaries import count_in_passing
 from tidytill.plans.outputs import OutputFolder
+from tidytill.quality.profiles import unreadable_order_dates, unreadable_signups
 from tidytill.schemas import CLEAN_ORDERS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
-from tidytill.session import for_each
+from tidytill.session import concurrently, for_each
 from tidytill.sources.folders import fingerprint
 from tidytill.sources.tables import stage
 from tidytill.sources.text_files import checked_scan, csv_path
@@ -30,73 +32,111 @@ class Cleaned(NamedTuple):
     counts: dict[str, int]
 
 
-def read_raw(
-    spark: SparkSession, raw_dir: str, name: str, *, allow_empty: bool = False, multiline: bool = True
-) -> DataFrame:
+class _Prepared(NamedTuple):
+    """A clean table that is yet to be written. `counts` may be called once `to_write` has been."""
+
+    rows: DataFrame
+    to_write: DataFrame
+    date_rejects: DataFrame
+    counts: Callable[[], dict[str, int]]
+
+
+def read_raw(spark: SparkSession, raw_dir: str, name: str, *, allow_empty: bool = False) -> DataFrame:
     """One of the `RAW_FILES`, checked and typed, with missing values as nulls."""
-    rows = checked_scan(spark, csv_path(raw_dir, name), RAW_FILES[name], allow_empty=allow_empty, multiline=multiline)
-    return missing_to_null(rows)
+    return missing_to_null(checked_scan(spark, csv_path(raw_dir, name), RAW_FILES[name], allow_empty=allow_empty))
 
 
 def _profile(columns: Sequence[str], moment: str) -> dict[str, str]:
     return {f"rows_{moment}": "true"} | {f"{column}_nulls_{moment}": f"{column} IS NULL" for column in columns}
 
 
-def _write_customers(raw: DataFrame, outputs: OutputFolder, source: str) -> Cleaned:
+def _prepare_customers(raw: DataFrame) -> _Prepared:
     raw, before = count_in_passing(raw, **_profile(raw.columns, "before"))
     records, faults = count_in_passing(standardize_customers(raw), unreadable_dates=UNREADABLE_SIGNUP)
-    winners, after = count_in_passing(
-        as_clean_customers(dedup_latest(records)), **_profile(raw.columns, "after"), invalid_emails="NOT is_valid_email"
-    )
-    clean = stage(winners)
-    outputs.write("customers_clean", clean, source)
-    counts = before() | after() | faults()
-    counts["duplicates_removed"] = counts["rows_before"] - counts["rows_after"]
-    return Cleaned(clean, counts)
+    records = stage(records)
+    clean = stage(as_clean_customers(dedup_latest(records)))
+    written, after = count_in_passing(clean, **_profile(raw.columns, "after"), invalid_emails="NOT is_valid_email")
 
+    def counts() -> dict[str, int]:
+        found = before() | after() | faults()
+        return found | {"duplicates_removed": found["rows_before"] - found["rows_after"]}
 
-def _write_orders(raw: DataFrame, outputs: OutputFolder, source: str) -> Cleaned:
+    return _Prepared(clean, written, unreadable_signups(records), counts)
+
+
+def _prepare_orders(raw: DataFrame) -> _Prepared:
     raw, before = count_in_passing(raw, **_profile(raw.columns, "before"))
     kept, faults = count_in_passing(
         kept_orders(raw), unreadable_dates=UNREADABLE_ORDER_DATE, amounts_missing="amount IS NULL"
     )
     # Filling amounts reads the orders more than once, so their text is parsed into Parquet first.
-    clean = impute_amounts(stage(kept.select(*CLEAN_ORDERS.names)))
+    kept = stage(kept.selectExpr(*CLEAN_ORDERS.names, "IF(order_date IS NULL, date_text, NULL) AS date_text"))
+    clean = impute_amounts(kept.drop("date_text"))
     written, after = count_in_passing(clean, **_profile(raw.columns, "after"))
-    outputs.write("orders_clean", written, source)
-    counts = before() | after() | faults()
-    counts["dropped_keyless"] = counts["rows_before"] - counts["rows_after"]
-    counts["amounts_filled"] = counts["amounts_missing"] - counts["amount_nulls_after"]
-    return Cleaned(clean, counts)
+
+    def counts() -> dict[str, int]:
+        found = before() | after() | faults()
+        return found | {
+            "dropped_keyless": found["rows_before"] - found["rows_after"],
+            "amounts_filled": found["amounts_missing"] - found["amount_nulls_after"],
+        }
+
+    return _Prepared(clean, written, unreadable_order_dates(kept), counts)
 
 
-_WRITERS = {"customers": _write_customers, "orders": _write_orders}
+_CLEANERS = {"customers": _prepare_customers, "orders": _prepare_orders}
+
+
+def _log_rows(table: str, counts: dict[str, int], date_rejects: DataFrame) -> DataFrame:
+    def entry(label: str) -> str:
+        column, _, moment = label.partition("_nulls_")
+        return f"'nulls_{moment}', '{column}'" if moment else f"'{label}', 'all'"
+
+    values = (f"('{table}', {entry(label)}, {n}L)" for label, n in counts.items() if label != "unreadable_dates")
+    texts = date_rejects.groupBy("table_name", F.expr("'unreadable_date' AS entry"), F.expr("date_text AS detail"))
+    figures = date_rejects.sparkSession.sql(f"VALUES {', '.join(values)}").coalesce(1)
+    return texts.agg(F.expr("count(*) AS num_rows")).union(figures)
 
 
 def run_cleaning(
-    spark: SparkSession,
-    raw_dir: str,
-    out_dir: str,
-    *,
-    resume: bool = False,
-    allow_empty: bool = True,
-    multiline: bool = True,
+    spark: SparkSession, raw_dir: str, out_dir: str, *, resume: bool = False, allow_empty: bool = True
 ) -> dict[str, Cleaned]:
     """Clean `customers.csv` and `orders.csv` of `raw_dir` into `customers_clean.csv` and `orders_clean.csv`.
 
-    Both inputs are checked before anything is written. With `resume`, an output that is complete for
-    these very inputs is left alone. Logs the cleaning counts, and returns each output written by name.
+    Beside each go `<table>_date_rejects.csv`, the records whose date is unreadable, and `<table>_log.csv`.
+    Both inputs are checked before anything is written. With `resume`, a table whose outputs are complete for
+    this very input is left alone. Returns each clean table written, by name.
     """
     outputs = OutputFolder(spark, out_dir)
-    sources = {name: fingerprint(spark, csv_path(raw_dir, name)) for name in _WRITERS}
-    due = [name for name, source in sources.items() if not (resume and outputs.is_current(f"{name}_clean", source))]
-    read = partial(read_raw, spark, raw_dir, allow_empty=allow_empty, multiline=multiline)
-    raw = for_each(spark, read, due)
+    sources = {name: fingerprint(spark, csv_path(raw_dir, name)) for name in _CLEANERS}
+
+    def is_done(name: str) -> bool:
+        return all(outputs.is_current(f"{name}_{kind}", sources[name]) for kind in ("clean", "date_rejects", "log"))
+
+    due = [name for name in _CLEANERS if not (resume and is_done(name))]
+    raw = for_each(spark, partial(read_raw, spark, raw_dir, allow_empty=allow_empty), due)
 
     def write(name: str) -> Cleaned:
-        cleaned = _WRITERS[name](raw[name], outputs, sources[name])
-        figures = ", ".join(f"{label}={value}" for label, value in cleaned.counts.items())
-        log.info("Wrote %s: %s", outputs.path(f"{name}_clean"), figures)
-        return cleaned
+        table = _CLEANERS[name](raw[name])
+        outputs.begin(f"{name}_log")
+        concurrently(
+            spark,
+            lambda: outputs.write(f"{name}_clean", table.to_write, sources[name]),
+            lambda: outputs.write(f"{name}_date_rejects", table.date_rejects, sources[name]),
+        )
+        counts = table.counts()
+        outputs.write(f"{name}_log", _log_rows(name, counts, table.date_rejects), sources[name])
+        log.info("Wrote %s: %s", outputs.path(f"{name}_clean"), ", ".join(f"{k}={n}" for k, n in counts.items()))
+        return Cleaned(table.rows, counts)
 
     return {f"{name}_clean": cleaned for name, cleaned in for_each(spark, write, due).items()}
+
+
+def read_cleaning_log(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """What `run_cleaning` found, as (table_name, entry, detail, num_rows).
+
+    The entry 'unreadable_date' has a row for each such text, and 'nulls_before' and 'nulls_after' one for each
+    raw column. The other entries are the row counts of the two cleaning reports, with the detail 'all'.
+    """
+    logs = for_each(spark, OutputFolder(spark, processed_dir).read, ["customers_log", "orders_log"])
+    return logs["customers_log"].unionByName(logs["orders_log"])

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidytill.cleaning.customers import merge_records
+from tidytill.cleaning.orders import impute_amounts
+from tidytill.matching.repairs import repair_orders
 from tidytill.operators.rows import missing_to_null
 from tidytill.plans.publishing import publish_reports
-from tidytill.reports.files import write_standard_reports
-from tidytill.schemas import RAW_CUSTOMERS
+from tidytill.reports.files import as_measures, write_standard_reports
+from tidytill.schemas import CLEAN_ORDERS, RAW_CUSTOMERS
 from tidytill.session import concurrently
 from tidytill.shop import Shop
-from tidytill.sources.folders import output_folder
-from tidytill.sources.tables import stage
+from tidytill.sources.folders import child, output_folder, scratch_folder
+from tidytill.sources.tables import stage, write_table
 from tidytill.sources.text_files import csv_path, csv_scan, csv_sink
 
 
@@ -25,6 +28,30 @@ def publish_report_json(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_reports(spark, folder, folder)
 
 
+def run_repaired_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the clean tables and the four reports with the suggested repairs, and show what those change.
+
+    Orders get the ids and names that `match_unknown_customers` and `match_unknown_products` propose before
+    their amounts are filled, and customers are merged field by field. All goes to the subfolder `repaired`.
+    Returns each report figure's `value_before` and `value_after`, null where one side lacks the row.
+    """
+    shop, folder = Shop(spark, data_dir), child(output_folder(spark, out_dir), "repaired")
+
+    def unrepaired() -> DataFrame:
+        reports = write_standard_reports(stage(shop.orders), stage(shop.customers), shop.catalog, scratch_folder(spark))
+        return as_measures(reports).withColumnRenamed("measure_value", "value_before")
+
+    def repaired() -> DataFrame:
+        unfilled = repair_orders(shop.unfilled_orders.select(*CLEAN_ORDERS.names), shop.customer_records, shop.catalog)
+        orders = write_table(impute_amounts(stage(unfilled)), folder, "orders_clean")
+        customers = write_table(merge_records(shop.customer_records), folder, "customers_merged")
+        reports = write_standard_reports(orders, customers, shop.catalog, folder)
+        return as_measures(reports).withColumnRenamed("measure_value", "value_after")
+
+    before, after = concurrently(spark, unrepaired, repaired)
+    return before.join(after, ["report", "row_key", "measure"], "full")
+
+
 def customer_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw customers as `customers.csv`, and return what a reader of that export gets.
 

@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, REPORTS
+from tidytill.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, CLEANING_LOG, DATE_REJECTS, REPORTS
 from tidytill.sources.errors import InputError
 from tidytill.sources.folders import child, fingerprint, read_note, write_note
-from tidytill.sources.text_files import checked_scan, csv_path, csv_sink
+from tidytill.sources.text_files import checked_scan, csv_path, csv_sink, open_csv
 
 CLEAN_TABLES = {"customers_clean": CLEAN_CUSTOMERS, "orders_clean": CLEAN_ORDERS}
 OUTPUTS = CLEAN_TABLES | REPORTS
+FINDINGS = {
+    "customers_date_rejects": DATE_REJECTS,
+    "customers_log": CLEANING_LOG,
+    "orders_date_rejects": DATE_REJECTS,
+    "orders_log": CLEANING_LOG,
+}
 
 _WRITING = "writing"
 
 
 class OutputFolder:
-    """The clean tables and reports in one folder.
+    """The clean tables, the findings of cleaning them, and the reports in one folder.
 
     A note in `_status` says of each output that it is being written, or else which input files it was
     made from and which files it consists of. A stopped run thus leaves nothing that passes for complete,
@@ -49,8 +55,15 @@ class OutputFolder:
         csv_sink(rows, self.folder, name)
         write_note(self.spark, self._note_path(name), self._receipt(name, source))
 
-    def read(self, name: str, allow_empty: bool = True) -> DataFrame:
-        """An output with its declared types. Files without a note are taken to come from elsewhere, complete."""
+    def _complete_path(self, name: str) -> str:
         if read_note(self.spark, self._note_path(name)) in (_WRITING, ""):
             raise InputError(f"{self.path(name)} is only partly written")
-        return checked_scan(self.spark, self.path(name), OUTPUTS[name], allow_empty=allow_empty)
+        return self.path(name)
+
+    def read(self, name: str, allow_empty: bool = True) -> DataFrame:
+        """An output with its declared types. Files without a note are taken to come from elsewhere, complete."""
+        return checked_scan(self.spark, self._complete_path(name), (OUTPUTS | FINDINGS)[name], allow_empty=allow_empty)
+
+    def count(self, name: str) -> int:
+        """The number of rows in an output, found without parsing their values."""
+        return open_csv(self.spark, self._complete_path(name)).num_records

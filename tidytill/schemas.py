@@ -57,6 +57,9 @@ CLEAN_ORDERS = _table(
 )
 CLEAN_MESSAGES = _feed(CLEAN_ORDERS)
 
+DATE_REJECTS = _table(table_name=_TEXT, record_id=_TEXT, date_text=_TEXT)
+CLEANING_LOG = _table(table_name=_TEXT, entry=_TEXT, detail=_TEXT, num_rows=_COUNT)
+
 # The first column of each report is its row key.
 REPORTS = {
     "monthly_revenue": _table(order_year_month=_TEXT, total_revenue=_NUMBER),

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# Asking the JVM about a file takes several calls, so a folder with more files than this is listed by a scan.
+_FEW_FILES = 64
+
 
 class FileInfo(NamedTuple):
     """One data file of a table."""
@@ -47,20 +50,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def _entries(spark: SparkSession, path: str) -> list:
+def _entries(spark: SparkSession, path: str):
     file_system, location = _locate(spark, path)
-    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of that name."""
+    return name.startswith(("_", "."))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+    """The sorted names in a folder; none if it does not exist. They come from the JVM as one text."""
+    entries = _entries(spark, folder)
+    if not len(entries):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
 
 
 def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at `path`, or the files in that folder which Spark would read."""
-    files = (FileInfo(e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in _entries(spark, path))
-    return sorted(file for file in files if not file.name.startswith(("_", ".")))
+    """The file at `path`, or the files in that folder, from which Spark would read anything."""
+    entries = _entries(spark, path)
+    if len(entries) <= _FEW_FILES:
+        found = [(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries]
+    else:
+        columns = "substring_index(path, '/', -1)", "length", "unix_millis(modificationTime)"
+        found = spark.read.load(str(path), "binaryFile").selectExpr(*columns).collect()
+    return sorted(FileInfo(name, size, modified) for name, size, modified in found if size and not is_hidden(name))
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -1,24 +1,23 @@
 """Headed CSV and JSON Lines. A table called `orders` is the file, or folder of part files, `orders.csv`."""
 
-import logging
+import csv
+import io
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidytill.functions.csv_text import split_fields
 from tidytill.functions.text import parse_number, text_or_null
+from tidytill.sources.csv_sections import FAULTS, Layout, file_sections, judge_files, read_fields
 from tidytill.sources.errors import InputError, require_columns
-from tidytill.sources.folders import child, data_files, exists
-
-log = logging.getLogger(__name__)
+from tidytill.sources.folders import child, exists, is_hidden, list_names
 
 # Standard CSV: inner quotes are doubled, and padding is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file that may hold quoted line breaks is read by a single task, so no part file may grow large.
+# Most tools read a file that may hold quoted line breaks with a single task, so no part file may grow large.
 _MAX_ROWS_PER_FILE = 1_000_000
-MAX_UNSPLIT_BYTES = 128 * 2**20
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -32,49 +31,62 @@ def _typed(field: StructField) -> Column:
     return text_or_null(field.name, ("",)).try_cast(field.dataType).alias(field.name)
 
 
-def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
-    """False if a file is large enough to be worth splitting, and no line leaves a quote open."""
-    if all(file.size <= MAX_UNSPLIT_BYTES for file in data_files(spark, path)):
-        return True
-    quoted = spark.read.text(str(path)).where(F.col("value").contains('"'))
-    if quoted.where(split_fields("value").isNull()).isEmpty():
-        return False
-    log.warning("%s may have line breaks within values, so each of its files is read by one task", path)
-    return True
+class CsvInput(NamedTuple):
+    """A file, or folder of part files with one header, that has been found sound."""
+
+    lines: DataFrame
+    layouts: dict[str, Layout]
+    header: list[str]
+    num_records: int
+
 
+def check_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, verdict, bad_record, num_records) for every file of a folder, by the rules of `judge_files`."""
+    names = [(name,) for name in list_names(spark, folder) if not is_hidden(name)]
+    file_name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))")
+    judged = judge_files(file_sections(spark, folder)).withColumn("file_name", file_name)
+    every_file = spark.createDataFrame(names, "file_name string").join(judged, "file_name", "left")
+    return every_file.selectExpr("file_name", "coalesce(verdict, 'empty') AS verdict", "bad_record", "num_records")
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True, strict: bool = False
-) -> DataFrame:
-    """Read the columns of `schema` by header name. Empty cells and values of the wrong type are null.
 
-    Part files must share one header; a file that differs fails the read rather than shifting columns.
-    A large file is read in parallel if a first scan finds no line break within a value. Turn `multiline`
-    off to vouch for that and save the scan. With `strict`, a record with too many or too few fields fails
-    the read.
+def open_csv(spark: SparkSession, path: str) -> CsvInput:
+    """Check an input in one parallel scan. Fails if it is missing or empty, and names every malformed file.
+
+    Part files must share one header; a file that differs is refused rather than read with shifted columns.
+    One row is collected for each file, which is no more than the list of files that Spark holds anyway.
     """
-    text = spark.read.options(**_DIALECT, columnPruning=not strict).csv(
-        str(path),
-        multiLine=multiline and _must_read_whole_files(spark, path),
-        enforceSchema=False,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-    )
-    require_columns(path, text.columns, schema.names)
-    return text.select(*map(_typed, schema))
-
-
-def checked_scan(
-    spark: SparkSession, path: str, schema: StructType, *, allow_empty: bool = False, multiline: bool = True
-) -> DataFrame:
-    """`csv_scan` that first rejects a missing or zero-length input and, unless allowed, one without rows."""
     if not exists(spark, path):
         raise InputError(f"{path} does not exist")
-    if not any(file.size for file in data_files(spark, path)):
+    lines = file_sections(spark, path)
+    files = sorted(file for file in judge_files(lines).collect() if file.verdict != "empty")
+    if not files:
         raise InputError(f"{path} is empty")
-    rows = csv_scan(spark, path, schema, multiline=multiline)
-    if not allow_empty and not rows.head(1):
+    if refused := [file for file in files if file.verdict in FAULTS]:
+        raise InputError("; ".join(f"{f.file} has {FAULTS[f.verdict]} in record {f.bad_record}" for f in refused))
+    headers = [next(csv.reader(io.StringIO(file.header, newline="")), []) for file in files]
+    if differing := [file.file for file, header in zip(files, headers) if header != headers[0]]:
+        raise InputError(f"the header of {', '.join(differing)} differs from that of {files[0].file}")
+    layouts = {file.file: Layout(file.header_section, dict(file.continued)) for file in files}
+    return CsvInput(lines, layouts, headers[0], sum(file.num_records for file in files))
+
+
+def checked_scan(spark: SparkSession, path: str, schema: StructType, *, allow_empty: bool = False) -> DataFrame:
+    """Read the columns of `schema` by header name, once `open_csv` has accepted the input.
+
+    Empty cells, cells that a short record lacks and values of the wrong type are null. A missing column
+    fails the read, and so does an input without rows, unless that is allowed.
+    """
+    source = open_csv(spark, path)
+    require_columns(path, source.header, schema.names)
+    if not (allow_empty or source.num_records):
         raise InputError(f"{path} has no rows")
-    return rows
+    wanted = {name: source.header.index(name) for name in schema.names}
+    return read_fields(source.lines, source.layouts, len(source.header), wanted).select(*map(_typed, schema))
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """`checked_scan` of an input that may have a header alone."""
+    return checked_scan(spark, path, schema, allow_empty=True)
 
 
 def csv_sink(rows: DataFrame, folder: str, name: str) -> DataFrame:

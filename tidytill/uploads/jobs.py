@@ -13,7 +13,7 @@ from tidytill.session import concurrently
 from tidytill.shop import Shop
 from tidytill.sources.folders import output_folder
 from tidytill.sources.tables import read_input, stage, write_table
-from tidytill.uploads.parsing import DATASETS, check_files, read_records, rejected_lines, split_lines
+from tidytill.uploads.parsing import DATASETS, check_files, judge_uploads, read_records, rejected_lines, split_lines
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,16 @@ def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(*_uploads(spark, data_dir))
 
 
+def refuse_malformed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which uploaded files must be refused as a whole, because reading them would lose rows or shift columns.
+
+    Quoted values may span lines here. The first faulty record decides: 'bad_quotes' if a quote is never closed
+    or its field goes on, and 'extra_fields' if it is longer than the header. `bad_record` is its position, the
+    header being 1. Other files are 'empty', or 'ok' with their `num_records`.
+    """
+    return judge_uploads(*_uploads(spark, data_dir))
+
+
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store `quarantine`: the lines of accepted files that cannot be trusted.
 

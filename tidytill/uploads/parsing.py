@@ -13,6 +13,7 @@ from tidytill.functions.text import has_content, parse_number, text_or_null
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.rows import keep_present
 from tidytill.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from tidytill.sources.csv_sections import judge_files
 from tidytill.sources.tables import measure
 
 _MARK = "^\N{BYTE ORDER MARK}"
@@ -89,3 +90,22 @@ def read_records(split: DataFrame, dataset: str) -> DataFrame:
         .withColumns(typed)
         .select("file_id", "line_no", *schema.names, "received_at")
     )
+
+
+def judge_uploads(files: DataFrame, lines: DataFrame, section_lines: int = 10_000) -> DataFrame:
+    """(file_id, verdict, bad_record, num_records) for every file, by the rules of `judge_files`.
+
+    A task takes `section_lines` lines of a file at a time, so a huge file is shared among many.
+    """
+    starts = measure(lines.groupBy("file_id").agg(F.expr("min(line_no) AS first_line")))
+    text = F.coalesce("line_text", F.lit(""))
+    without_mark = F.regexp_replace(text, _MARK, "")
+    sections = lookup_join(lines, starts, ["file_id"]).select(
+        F.col("file_id").cast("string").alias("file"),
+        F.expr(f"line_no DIV {section_lines} AS section"),
+        "line_no",
+        F.when(F.expr("line_no = first_line"), without_mark).otherwise(text).alias("line"),
+    )
+    judged = judge_files(sections.repartition("file", "section").sortWithinPartitions("file", "line_no"))
+    every_file = files.join(judged.withColumn("file_id", F.col("file").cast("long")), "file_id", "left")
+    return every_file.selectExpr("file_id", "coalesce(verdict, 'empty') AS verdict", "bad_record", "num_records")
