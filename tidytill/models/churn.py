@@ -21,10 +21,10 @@ _HABITS = {
 
 
 def _training_days(orders: DataFrame, cutoff: date | None, days: int) -> int:
-    """The longest period, up to `days`, before which half of the buyers known at the cutoff had bought."""
+    """`days`, or half of the typical buyer's history if that is less, so that habits precede outcomes."""
     age = F.datediff(day_literal(cutoff), F.min("order_date"))
     ages = purchases(orders).groupBy("customer_id").agg(age.alias("age"))
-    (middle,) = ages.where("age > 0").selectExpr(f"median(least(age - 1, {days}))").first()
+    (middle,) = ages.where("age > 0").selectExpr(f"median(least(age DIV 2, {days}))").first()
     return int(middle or 0)
 
 
@@ -52,8 +52,8 @@ def predict_churn(orders: DataFrame, cutoff: date | None, days: int = CHURN_DAYS
     """For everyone who bought before the cutoff: `churn_probability`, `days_inactive` and whether they `churned`.
 
     The model learns from the same question asked `days` earlier, so nothing from the cutoff on reaches it.
-    If most buyers are newer than that, it asks about the shorter time since half of them first bought. Without
-    both outcomes to learn from, the probability simply rises with inactivity.
+    In a young shop it asks about a shorter period, which ranks customers alike but overstates their risk.
+    Without both outcomes to learn from, the probability simply rises with inactivity.
     """
     snapshots = checkpoint(_snapshots(orders, cutoff, _training_days(orders, cutoff, days)))
     features = {f"log_{name}": F.log1p(name) for name in _HABITS}
