@@ -12,6 +12,7 @@ import tiktoken
 from tests.llm.corpus import library_ids, query
 from tests.support import assert_rows
 from tidytill.llm import jobs, statements
+from tidytill.llm.__main__ import main
 from tidytill.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from tidytill.llm.tokenizing import pack_ids, vocabulary_path
 
@@ -101,3 +102,9 @@ CHECKS = {
 @pytest.mark.parametrize("job", CHECKS)
 def test_job_on_the_sample_tables(spark, together, medium_shop, job):
     together(lambda job: CHECKS[job](job(spark, medium_shop).collect(), medium_shop))
+
+
+def test_the_command_line_keeps_the_result_and_the_archive(spark, small_shop, tmp_path):
+    main(["web_archive", "--data-dir", small_shop, "--out-dir", str(tmp_path)])
+    _web_archive(spark.read.parquet(str(tmp_path / "web_archive.parquet")), small_shop)
+    assert {path.name for path in (tmp_path / "web_archive").iterdir()} == {"headers", "payloads"}
