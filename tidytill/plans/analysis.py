@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.plans.cleaning import Cleaned, read_raw, run_cleaning
+from tidytill.plans.cleaning import Cleaned, due_exports, read_raw, write_cleaned
 from tidytill.plans.outputs import CLEAN_TABLES, OutputFolder
 from tidytill.quality.reconciliation import join_audit, log_unmatched
 from tidytill.reports.files import build_report, report_order
@@ -31,9 +32,7 @@ def _write_reports(
         # Every report scans the clean tables, so CSV text is parsed into Parquet once.
         return just_cleaned[name].rows if name in just_cleaned else stage(outputs.read(name, allow_empty=False))
 
-    tables = concurrently(
-        spark, lambda: load("orders_clean"), lambda: load("customers_clean"), lambda: checkpoint(products)
-    )
+    tables = *concurrently(spark, lambda: load("orders_clean"), lambda: load("customers_clean")), products
 
     def write(name: str) -> None:
         outputs.write(name, build_report(name, *tables).orderBy(*report_order(name)), source)
@@ -49,7 +48,7 @@ def run_analysis(spark: SparkSession, processed_dir: str, raw_dir: str, *, resum
     Fails before writing if an input is missing, malformed, partly written or has no rows. With `resume`,
     a report that is complete for these very inputs is left alone. Returns the names of the reports written.
     """
-    products = read_raw(spark, raw_dir, "products")
+    products = checkpoint(read_raw(spark, raw_dir, "products"))
     return _write_reports(OutputFolder(spark, processed_dir), raw_dir, products, {}, resume)
 
 
@@ -59,6 +58,10 @@ def run_end_to_end(spark: SparkSession, raw_dir: str, out_dir: str, *, resume: b
     A missing, empty or malformed input or a missing column stops the run before it writes. With `resume`,
     it goes on where an earlier run on the same inputs stopped. Returns the names of the outputs written.
     """
-    products = read_raw(spark, raw_dir, "products")
-    cleaned = run_cleaning(spark, raw_dir, out_dir, resume=resume, allow_empty=False)
-    return [*cleaned, *_write_reports(OutputFolder(spark, out_dir), raw_dir, products, cleaned, resume)]
+    outputs = OutputFolder(spark, out_dir)
+    sources = due_exports(raw_dir, outputs, resume)
+    raw = for_each(spark, partial(read_raw, spark, raw_dir), ["products", *sources])
+    products, cleaned = concurrently(
+        spark, lambda: checkpoint(raw["products"]), lambda: write_cleaned(outputs, raw, sources)
+    )
+    return [*cleaned, *_write_reports(outputs, raw_dir, products, cleaned, resume)]

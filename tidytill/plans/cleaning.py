@@ -98,23 +98,19 @@ def _log_rows(table: str, counts: dict[str, int], date_rejects: DataFrame) -> Da
     return texts.agg(F.expr("count(*) AS num_rows")).union(figures)
 
 
-def run_cleaning(
-    spark: SparkSession, raw_dir: str, out_dir: str, *, resume: bool = False, allow_empty: bool = True
-) -> dict[str, Cleaned]:
-    """Clean `customers.csv` and `orders.csv` of `raw_dir` into `customers_clean.csv` and `orders_clean.csv`.
-
-    Beside each go `<table>_date_rejects.csv`, the records whose date is unreadable, and `<table>_log.csv`.
-    Both inputs are checked before anything is written. With `resume`, a table whose outputs are complete for
-    this very input is left alone. Returns each clean table written, by name.
-    """
-    outputs = OutputFolder(spark, out_dir)
-    sources = {name: fingerprint(spark, csv_path(raw_dir, name)) for name in _CLEANERS}
+def due_exports(raw_dir: str, outputs: OutputFolder, resume: bool) -> dict[str, str]:
+    """The fingerprints of the exports to clean: both, or with `resume` those whose outputs are unfinished or stale."""
+    sources = {name: fingerprint(outputs.spark, csv_path(raw_dir, name)) for name in _CLEANERS}
 
     def is_done(name: str) -> bool:
         return all(outputs.is_current(f"{name}_{kind}", sources[name]) for kind in ("clean", "date_rejects", "log"))
 
-    due = [name for name in _CLEANERS if not (resume and is_done(name))]
-    raw = for_each(spark, partial(read_raw, spark, raw_dir, allow_empty=allow_empty), due)
+    return {name: source for name, source in sources.items() if not (resume and is_done(name))}
+
+
+def write_cleaned(outputs: OutputFolder, raw: dict[str, DataFrame], sources: dict[str, str]) -> dict[str, Cleaned]:
+    """Clean the `raw` rows of the `due_exports`, and write each table with its date rejects and, last, its log."""
+    spark = outputs.spark
 
     def write(name: str) -> Cleaned:
         table = _CLEANERS[name](raw[name])
@@ -129,7 +125,20 @@ def run_cleaning(
         log.info("Wrote %s: %s", outputs.path(f"{name}_clean"), ", ".join(f"{k}={n}" for k, n in counts.items()))
         return Cleaned(table.rows, counts)
 
-    return {f"{name}_clean": cleaned for name, cleaned in for_each(spark, write, due).items()}
+    return {f"{name}_clean": cleaned for name, cleaned in for_each(spark, write, sources).items()}
+
+
+def run_cleaning(spark: SparkSession, raw_dir: str, out_dir: str, *, resume: bool = False) -> dict[str, Cleaned]:
+    """Clean `customers.csv` and `orders.csv` of `raw_dir` into `customers_clean.csv` and `orders_clean.csv`.
+
+    Beside each go `<table>_date_rejects.csv`, the records whose date is unreadable, and `<table>_log.csv`.
+    Both inputs are checked before anything is written. With `resume`, a table whose outputs are complete for
+    this very input is left alone. Returns each clean table written, by name.
+    """
+    outputs = OutputFolder(spark, out_dir)
+    sources = due_exports(raw_dir, outputs, resume)
+    raw = for_each(spark, partial(read_raw, spark, raw_dir, allow_empty=True), sources)
+    return write_cleaned(outputs, raw, sources)
 
 
 def read_cleaning_log(spark: SparkSession, processed_dir: str) -> DataFrame:
