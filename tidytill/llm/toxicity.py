@@ -212,7 +212,8 @@ def train_toxicity_model(
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = join_by_id(documents.select("doc_id", "text"), verdicts, "doc_id")
-    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)))
+    # Training passes over these texts three times, so they are picked out of the corpus once.
+    labelled = stage(labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS))))
     lexicon = _learn_lexicon(labelled, prior, drift, max_terms)
     scans = checkpoint(_scan(labelled, lexicon, F.col("fold"), "toxic"))
 
