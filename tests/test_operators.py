@@ -14,7 +14,7 @@ from tidytill.operators.components import connected_components
 from tidytill.operators.cooccurrence import count_cooccurrences
 from tidytill.operators.fuzzy import edit_distance_join
 from tidytill.operators.joins import lookup_join
-from tidytill.operators.quantiles import exact_median, histogram
+from tidytill.operators.quantiles import exact_median, histogram, order_statistics
 from tidytill.operators.ranking import running_totals
 from tidytill.operators.rows import number_copies
 from tidytill.sources.tables import SMALL_TABLE_SETTING, Measured, measure
@@ -39,6 +39,20 @@ def test_exact_median(spark, is_small):
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 
+def test_a_crowded_band_is_cut_until_one_task_can_sort_it(spark):
+    generator = random.Random(3)
+    groups = {
+        "nested": [100 + generator.random() / 10**digits for digits in (2, 8, 8) for _ in range(300)],
+        "copies": [7.0] * 500 + [7.0 + step / 1e9 for step in range(100)],
+        "few": [-1.0, 2.0, float("inf")],
+    }
+    rows = frame(spark, [(key, one) for key, values in groups.items() for one in values], "key string, value double")
+    positions = {"lowest": "1", "middle": "total DIV 2 + 1", "highest": "total"}
+    found = order_statistics(measure(histogram(rows, ["key"], "value")).rows, ["key"], "value", positions, 10)
+    expected = [(key, min(values), statistics.median_high(values), max(values)) for key, values in groups.items()]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_running_totals_cross_partitions_and_split_ties(spark):
     generator = random.Random(2)
     rows = sorted((generator.choice([0, generator.randrange(-50, 50)]), number) for number in range(600))

@@ -2,7 +2,8 @@
 
 Spark's `median` holds all distinct values of a group in one task's memory. Here values are counted
 first and then cut into narrow bands. The band totals of a group, a few thousand rows for any real
-range of money, show which band holds a wanted position, and only that band is put in order.
+range of money, show which band holds a wanted position, and only that band is put in order. If it
+holds too many distinct values for one task, it is first cut up in the same way, as often as needed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.sources.tables import Measured
+from tidytill.operators.joins import lookup_join
+from tidytill.sources.tables import Measured, checkpoint, measure
 
 # asinh keeps order and sign and grows like a logarithm: a band spans about 0.1% of its values.
-_BAND = "floor(asinh({value}) * 1024)"
+_BAND = "floor(nanvl(asinh({value}), double('inf')) * 1024)"
+_NARROWER_BAND = "floor(double({value} - extent.low) / double(extent.high - extent.low) * 4096)"
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -21,33 +24,44 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS weight"))
 
 
-def order_statistics(weighted: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str]) -> DataFrame:
-    """Per group of a `histogram` with non-null keys, the values at given positions in ascending order.
+def _wanted_bands(banded: DataFrame, keys: Sequence[str], value: str, is_wanted: str) -> DataFrame:
+    """The bands that hold a wanted position. A wider band, which they divide, is known by the weight `below` it."""
+    by_band = Window.partitionBy(*keys, "below").orderBy("band")
+    all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.sum("weight")
+    return (
+        banded.groupBy(*keys, "below", "total", "band")
+        .agg(weight.alias("weight"), F.expr(f"struct(min({value}) low, max({value}) high, count(*) size) AS extent"))
+        .withColumn("through", F.col("below") + weight.over(by_band))
+        .withColumn("total", F.coalesce("total", weight.over(all_bands)))
+        .where(is_wanted)
+        .selectExpr(*keys, "below", "band", "total", "extent", "through - weight AS below_band")
+    )
+
+
+def order_statistics(
+    weighted: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str], max_sorted: int = 1_000_000
+) -> DataFrame:
+    """Per group of a stored `histogram` with non-null keys, the values at given positions in ascending order.
 
     `positions` maps each output column to a SQL expression for a position from 1 to `total`, the
-    group's weight.
+    group's weight. No task sorts more than `max_sorted` values of one band.
     """
     holds = {name: f"({position}) BETWEEN through - weight + 1 AND through" for name, position in positions.items()}
-    holds_any = " OR ".join(holds.values())
-    # The join would infer these null checks for one side only, and Spark would then count the values twice.
-    present = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "band"))
-    banded = weighted.withColumn("band", F.expr(_BAND.format(value=value))).where(present)
-
-    by_band = Window.partitionBy(*keys).orderBy("band")
-    whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = F.sum("weight")
-    wanted_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(weight.alias("weight"))
-        .withColumns({"through": weight.over(by_band), "total": weight.over(whole_group)})
-        .where(holds_any)
-        .selectExpr(*keys, "band", "total", "through - weight AS below")
-    )
+    is_crowded = f"extent.size > {max(max_sorted, 2)}"
+    candidates, band = weighted.selectExpr(*keys, value, "weight", "0L AS below", "bigint(NULL) AS total"), _BAND
+    while True:
+        banded = candidates.withColumn("band", F.expr(band.format(value=value)))
+        wanted = measure(_wanted_bands(banded, keys, value, " OR ".join(holds.values())))
+        inside = lookup_join(banded.drop("total", "extent"), wanted, [*keys, "below", "band"], "inner")
+        candidates = inside.selectExpr(*keys, value, "weight", "below_band AS below", "total", "extent")
+        if wanted.rows.where(is_crowded).isEmpty():
+            break
+        candidates, band = checkpoint(candidates), f"IF({is_crowded}, {_NARROWER_BAND}, 0)"
 
-    by_value = Window.partitionBy(*keys, "band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    by_value = Window.partitionBy(*keys, "below").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        banded.join(wanted_bands, [*keys, "band"])
-        .withColumn("through", F.col("below") + weight.over(by_value))
+        candidates.withColumn("through", F.col("below") + F.sum("weight").over(by_value))
         .groupBy(*keys)
         .agg(*(F.expr(f"max(IF({test}, {value}, NULL)) AS {name}") for name, test in holds.items()))
     )

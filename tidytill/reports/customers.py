@@ -62,7 +62,7 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
     }
     values = profiles.withColumns(merits).unpivot([], list(merits), "score", "merit")
     steps = {f"step_{k}": f"({k} * total + {_SCORE_LEVELS - 1}) DIV {_SCORE_LEVELS}" for k in range(1, _SCORE_LEVELS)}
-    found = order_statistics(histogram(values, ["score"], "merit"), ["score"], "merit", steps).collect()
+    found = order_statistics(checkpoint(histogram(values, ["score"], "merit")), ["score"], "merit", steps).collect()
     thresholds = {score: limits for score, *limits in found}
     scores = {
         score: sum(((merit > limit).cast("int") for limit in thresholds.get(score, ())), F.lit(1))
