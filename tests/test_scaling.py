@@ -14,7 +14,11 @@ from tidytill.cli import find_jobs
 from tidytill.incremental.batches import KeyedTable
 from tidytill.quality.jobs import clipped_product_means
 from tidytill.quality.outliers import clipped_means
+from tidytill.quality.reconciliation import audit_figures
 from tidytill.reports import sales
+from tidytill.reports.files import build_report
+from tidytill.reports.summaries import summarize_orders
+from tidytill.schemas import REPORTS
 from tidytill.shop import Shop
 from tidytill.sources.folders import shared_folder
 from tidytill.sources.tables import checkpoint, stage
@@ -107,6 +111,18 @@ def test_many_changes_spread_the_stored_rows_of_a_hot_key(table_with_a_hot_key,
     assert sizes.total() == 20_001 and max(sizes.values()) < 12_000
 
 
+def counting_reads(rows):
+    """The rows, and an accumulator of how many of them have been read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 @pytest.mark.parametrize(
     ("name", "is_large", "scans"),
     [("enrich_orders", True, 5), ("top_customers", False, 2), ("kpi_summary", False, 2), ("null_profile", False, 1)],
@@ -114,15 +130,24 @@ def test_many_changes_spread_the_stored_rows_of_a_hot_key(table_with_a_hot_key,
 def test_how_often_a_job_reads_the_orders(spark, small_shop, request, monkeypatch, name, is_large, scans):
     if is_large:
         request.getfixturevalue("as_if_large")
-    orders, rows_read = Shop(spark, small_shop).raw_orders, spark.sparkContext.accumulator(0)
+    orders = Shop(spark, small_shop).raw_orders
+    counted, rows_read = counting_reads(orders)
+    monkeypatch.setattr(Shop, "raw_orders", counted)
+    find_jobs()[name](spark, small_shop).write.format("noop").mode("append").save()
+    assert rows_read.value == scans * orders.count()
 
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
 
-    monkeypatch.setattr(Shop, "raw_orders", orders.mapInArrow(counted, orders.schema))
-    find_jobs()[name](spark, small_shop).write.format("noop").mode("append").save()
+@pytest.mark.parametrize(("is_large", "scans"), [(False, 2), (True, 4)])
+def test_all_reports_and_their_audit_share_two_summaries(spark, awkward_shop, request, is_large, scans):
+    shop = Shop(spark, awkward_shop)
+    orders = stage(shop.orders)
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    counted, rows_read = counting_reads(orders)
+    summaries = summarize_orders(counted, shop.customers, shop.catalog)
+    for name in REPORTS:
+        assert_matches_sql(build_report(name, summaries), awkward_shop, definition(name))
+    assert_matches_sql(audit_figures(summaries.by_customer), awkward_shop, definition("join_audit"))
     assert rows_read.value == scans * orders.count()
 
 

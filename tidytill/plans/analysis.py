@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.plans.cleaning import Cleaned, due_exports, read_raw, write_cleaned
 from tidytill.plans.outputs import CLEAN_TABLES, OutputFolder
-from tidytill.quality.reconciliation import join_audit, log_unmatched
+from tidytill.quality.reconciliation import audit_figures, log_unmatched
 from tidytill.reports.files import build_report, report_order
+from tidytill.reports.summaries import summarize_orders
 from tidytill.schemas import REPORTS
 from tidytill.session import concurrently, for_each
 from tidytill.sources.folders import fingerprint
@@ -29,16 +30,18 @@ def _write_reports(
         return []
 
     def load(name: str) -> DataFrame:
-        # Every report scans the clean tables, so CSV text is parsed into Parquet once.
+        # Both summaries scan the orders, so CSV text is parsed into Parquet once.
         return just_cleaned[name].rows if name in just_cleaned else stage(outputs.read(name, allow_empty=False))
 
-    tables = *concurrently(spark, lambda: load("orders_clean"), lambda: load("customers_clean")), products
+    orders, customers = concurrently(spark, lambda: load("orders_clean"), lambda: load("customers_clean"))
+    summaries = summarize_orders(orders, customers, products)
 
     def write(name: str) -> None:
-        outputs.write(name, build_report(name, *tables).orderBy(*report_order(name)), source)
+        outputs.write(name, build_report(name, summaries).orderBy(*report_order(name)), source)
         log.info("Wrote %s", outputs.path(name))
 
-    concurrently(spark, lambda: log_unmatched(join_audit(*tables)), lambda: for_each(spark, write, due))
+    audit = audit_figures(summaries.by_customer)
+    concurrently(spark, lambda: log_unmatched(audit), lambda: for_each(spark, write, due))
     return due
 
 

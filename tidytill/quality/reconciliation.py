@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.money import money_sum
-from tidytill.operators.joins import Skew, lookup_join
-from tidytill.reports.enrichment import with_listings
+from tidytill.operators.joins import Skew
+from tidytill.reports.enrichment import MATCH_COUNTS, with_listings, with_matches
 from tidytill.reports.sales import TOP_CUSTOMERS, by_spend
 from tidytill.reports.selection import COMPLETED
-from tidytill.sources.tables import checkpoint, measure
+from tidytill.sources.tables import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -33,26 +33,19 @@ def join_audit(orders: DataFrame, customers: DataFrame, catalog: DataFrame, skew
     It gives their number, how many of them repeated catalogue names added, and how many lack a customer
     name or a category.
     """
-    listed = catalog.groupBy(F.col("product_name").alias("product")).agg(
-        F.expr("count(*) AS listings"), F.expr("count_if(category IS NULL) AS uncategorized")
-    )
+    counts = with_matches(orders, catalog, skew).groupBy("customer_id").agg(*map(F.expr, MATCH_COUNTS))
+    return audit_figures(counts.join(customers, "customer_id", "left"))
+
+
+def audit_figures(by_customer: DataFrame) -> DataFrame:
+    """The row of `join_audit`, from each customer id's `MATCH_COUNTS` and `name`."""
     figures = {
         "joined_rows": "joined",
         "added_rows": "joined - num_rows",
         "unmatched_customers": "IF(name IS NULL, joined, 0)",
         "unmatched_products": "uncategorized",
     }
-    return (
-        lookup_join(orders, measure(listed), ["product"], skew=skew)
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(*) AS num_rows"),
-            F.expr("sum(coalesce(listings, 1)) AS joined"),
-            F.expr("sum(coalesce(uncategorized, 1)) AS uncategorized"),
-        )
-        .join(customers, "customer_id", "left")
-        .selectExpr(*(f"coalesce(sum({figure}), 0) AS {name}" for name, figure in figures.items()))
-    )
+    return by_customer.selectExpr(*(f"coalesce(sum({figure}), 0) AS {name}" for name, figure in figures.items()))
 
 
 def log_unmatched(audit: DataFrame) -> None:

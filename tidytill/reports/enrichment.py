@@ -10,6 +10,9 @@ from tidytill.sources.tables import measure
 # How many orders with an id a group of `with_listings` rows stands for.
 LISTED_ORDERS = "sum(IF(order_id IS NULL, 0, listings)) AS num_orders"
 
+# How many orders a group of `with_matches` rows holds, how many joined rows they make, and how many lack a category.
+MATCH_COUNTS = ("count(*) AS num_rows", "sum(listings) AS joined", "sum(uncategorized) AS uncategorized")
+
 
 def join_customers(orders: DataFrame, customers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Add the customer's columns to every order."""
@@ -42,6 +45,14 @@ def with_listings(orders: DataFrame, catalog: DataFrame, *columns: str) -> DataF
     return lookup_join(orders, measure(listed), ["product"]).withColumn("listings", F.expr("coalesce(listings, 1)"))
 
 
+def with_matches(orders: DataFrame, catalog: DataFrame, skew: Skew | None = None) -> DataFrame:
+    """Add `listings` as in `with_listings`, and how many of those joined rows would be `uncategorized`."""
+    listed = catalog.groupBy(F.col("product_name").alias("product")).agg(
+        F.expr("count(*) AS listings"), F.expr("count_if(category IS NULL) AS uncategorized")
+    )
+    return lookup_join(orders, measure(listed), ["product"], skew=skew).fillna(1, ["listings", "uncategorized"])
+
+
 def categorized(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """The orders that have a category, with `category` and `listings`."""
     return with_listings(orders, catalog, "category").where("category IS NOT NULL")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.summaries import stack
 from tidytill.reports import sales
-from tidytill.reports.selection import CHURN_DAYS, latest_order_date, recency_cutoff
+from tidytill.reports.selection import CHURN_DAYS, recency_cutoff
+from tidytill.reports.summaries import OrderSummaries, summarize_orders
 from tidytill.schemas import REPORTS
 from tidytill.session import for_each
 from tidytill.sources.text_files import csv_sink
@@ -24,17 +25,17 @@ def announced_cutoff(latest: date | None, days: int = CHURN_DAYS) -> date | None
     return cutoff
 
 
-def build_report(name: str, orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def build_report(name: str, summaries: OrderSummaries) -> DataFrame:
     """One of the standard reports, by name."""
     match name:
         case "monthly_revenue":
-            return sales.monthly_revenue(orders, catalog)
+            return summaries.monthly_revenue()
         case "top_customers":
-            return sales.top_customers(orders, customers, catalog, announced_cutoff(latest_order_date(orders)))
+            return summaries.top_customers(announced_cutoff(summaries.latest_order_date()))
         case "category_performance":
-            return sales.category_performance(orders, catalog)
+            return summaries.category_performance()
         case "regional_analysis":
-            return sales.regional_analysis(orders, customers, catalog)
+            return summaries.regional_analysis()
     raise ValueError(f"Unknown report: {name}")
 
 
@@ -56,10 +57,11 @@ def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
 def write_standard_reports(
     orders: DataFrame, customers: DataFrame, catalog: DataFrame, folder: str
 ) -> dict[str, DataFrame]:
-    """Write all four reports. Each scans the orders, so pass stored tables rather than a cleaning plan."""
+    """Write all four reports. The orders are read twice, so pass a stored table rather than a cleaning plan."""
+    summaries = summarize_orders(orders, customers, catalog)
 
     def write(name: str) -> DataFrame:
-        return write_report(build_report(name, orders, customers, catalog), folder, name)
+        return write_report(build_report(name, summaries), folder, name)
 
     return for_each(orders.sparkSession, write, REPORTS)
 

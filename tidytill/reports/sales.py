@@ -15,6 +15,7 @@ from tidytill.reports.enrichment import LISTED_ORDERS, categorized, with_listing
 from tidytill.reports.selection import completed, dated, is_churned
 
 TOP_CUSTOMERS = 10
+IS_NAMED = "name IS NOT NULL AND region IS NOT NULL"
 
 
 def monthly_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def monthly_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def named(customers: DataFrame) -> DataFrame:
     """Id, name and region of the customers who can appear in a ranking: those with a name."""
-    return customers.where("name IS NOT NULL AND region IS NOT NULL").select("customer_id", "name", "region")
+    return customers.where(IS_NAMED).select("customer_id", "name", "region")
 
 
 def customer_spend(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,7 +56,12 @@ def top_customers(
     orders: DataFrame, customers: DataFrame, catalog: DataFrame, cutoff: date | None, limit: int = TOP_CUSTOMERS
 ) -> DataFrame:
     """The highest spenders of all time, flagged as churned if they completed no order since `cutoff`."""
-    leaders = customer_spend(orders, customers, catalog).orderBy(*by_spend()).limit(limit)
+    return top_spenders(customer_spend(orders, customers, catalog), cutoff, limit)
+
+
+def top_spenders(spend: DataFrame, cutoff: date | None, limit: int = TOP_CUSTOMERS) -> DataFrame:
+    """The rows of `top_customers`, from those of `customer_spend`."""
+    leaders = spend.orderBy(*by_spend()).limit(limit)
     return leaders.select("customer_id", "name", "region", *spend_and_churn(cutoff))
 
 
@@ -74,7 +80,12 @@ def category_totals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def category_performance(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Completed revenue, average order value and order count per category, rounded to cents."""
-    return category_totals(orders, catalog).select(
+    return category_figures(category_totals(orders, catalog))
+
+
+def category_figures(totals: DataFrame) -> DataFrame:
+    """The rows of `category_performance`, from those of `category_totals`."""
+    return totals.select(
         "category",
         round_money("revenue").alias("total_revenue"),
         round_money(safe_ratio("revenue", "num_amounts")).alias("avg_order_value"),
@@ -84,11 +95,18 @@ def category_performance(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def regional_analysis(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Orders, revenue and ordering customers per region over all statuses, rounded to cents."""
-    return (
+    return regional_figures(
         with_listings(orders, catalog)
         .groupBy("customer_id")
         .agg(F.expr(LISTED_ORDERS), money_sum(times="listings").alias("revenue"))
-        .join(customers.where("region IS NOT NULL"), "customer_id")
+        .join(customers, "customer_id")
+    )
+
+
+def regional_figures(by_customer: DataFrame) -> DataFrame:
+    """The rows of `regional_analysis`, from each ordering customer's `region`, `num_orders` and `revenue`."""
+    return (
+        by_customer.where("region IS NOT NULL")
         .groupBy("region")
         .agg(
             F.expr("sum(num_orders) AS num_orders"),
