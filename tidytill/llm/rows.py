@@ -1,28 +1,80 @@
-"""Handling corpus rows by their ids, without moving their texts more than needed."""
+"""Handling corpus rows by their ids, without moving their texts more than needed.
 
-from pyspark.sql import DataFrame
+A set of whole-number ids is held as a bitmap, with one row for each 64 consecutive ids. Where ids are dense it
+is thus small enough to be broadcast long after a list of them would not be. Its size is measured all the same.
+"""
+
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tidytill.sources.tables import measure
+from tidytill.sources.tables import checkpoint, measure
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out rows without an id, and of rows that share one keep the smallest, comparing column by column.
+def _word_and_bit(rows: DataFrame, key: str, is_packed: bool) -> tuple[Column, Column]:
+    """The word of a bitmap that holds each row's id, and the mask of its bit there."""
+    if not is_packed:
+        return rows[key], F.lit(1)
+    number = rows[key].cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6), bit
 
-    A pass over the ids alone shows whether any repeats. If none does, no row is shuffled.
-    """
-    rows = rows.where(F.col(key).isNotNull())
-    if rows.select(F.col(key).alias("id")).groupBy("id").count().where("count > 1").isEmpty():
-        return rows
-    return rows.groupBy(key).agg(F.min(F.struct("*")).alias("smallest")).select("smallest.*")
 
+def _join_bitmap(rows: DataFrame, listed: DataFrame, key: str, how: str, *flags: str) -> DataFrame:
+    """Join rows to the set of `listed` ids. Each boolean column in `flags` comes along as a bitmap of its own."""
+    is_packed = all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, listed))
+    word, bit = _word_and_bit(listed, key, is_packed)
+    raised = (F.bit_or(F.when(listed[flag], bit).otherwise(0)).alias(flag) for flag in flags)
+    bitmap, is_small = measure(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), *raised))
 
-def join_by_id(rows: DataFrame, notes: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join wide rows to narrow notes on their id. The wide rows stay in place if the notes are measured to be small."""
-    measured = measure(notes)
-    return rows.join(F.broadcast(measured.rows) if measured.is_small else measured.rows, key, how)
+    word, bit = _word_and_bit(rows, key, is_packed)
+    is_listed = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    joined = rows.join(F.broadcast(bitmap) if is_small else bitmap, is_listed, how)
+    return joined.select(rows["*"], *((bitmap[flag].bitwiseAND(bit) != 0).alias(flag) for flag in flags))
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose id is among the wanted ones, with their columns unchanged."""
+    return _join_bitmap(rows, wanted, key, "semi")
 
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose id is not among the unwanted ones, with their columns unchanged."""
-    return join_by_id(rows, unwanted.select(key), key, "anti").to(rows.schema)
+    """The rows whose id is null or not among the unwanted ones, with their columns unchanged."""
+    return _join_bitmap(rows, unwanted, key, "anti")
+
+
+def with_flag(rows: DataFrame, notes: DataFrame, key: str, flag: str) -> DataFrame:
+    """The rows that have a note, and as a new last column whether the boolean `flag` is true in any of their notes."""
+    return _join_bitmap(rows, notes, key, "inner", flag)
+
+
+def join_by_id(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
+    """Join wide rows to narrow notes on their id.
+
+    The wide rows stay in place if the notes are measured to be small. Otherwise those without a note are left out
+    before the others are shuffled.
+    """
+    notes, is_small = measure(notes)
+    return rows.join(F.broadcast(notes), key) if is_small else with_ids(rows, notes, key).join(notes, key)
+
+
+def _orderable(name: str, kind: str) -> Column:
+    column = F.col(f"`{name.replace('`', '``')}`")
+    return column.cast("string") if "map<" in kind else column
+
+
+def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """Leave out rows without an id, and of rows that share one keep the smallest, comparing column by column.
+
+    A pass over the ids alone finds those that repeat, and only their rows are grouped. Maps are compared as text.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    counted = rows.select(F.col(key).alias("id")).groupBy("id").count()
+    repeated = checkpoint(counted.where("count > 1").select(F.col("id").alias(key)))
+    if repeated.isEmpty():
+        return rows
+    smallest = F.min_by(F.struct("*"), F.struct(*starmap(_orderable, rows.dtypes))).alias("smallest")
+    chosen = with_ids(rows, repeated, key).groupBy(key).agg(smallest).select("smallest.*")
+    return without_ids(rows, repeated, key).union(chosen)

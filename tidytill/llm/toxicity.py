@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.llm.rows import join_by_id
+from tidytill.llm.rows import with_flag, with_ids
 from tidytill.llm.superminhash import band_keys, shingle_sets
 from tidytill.llm.tasks import chunks, text_column, utf8
 from tidytill.llm.words import WHITESPACE, Words, run_starts, split_words
@@ -118,7 +118,7 @@ def _log_odds(toxic: str, clean: str, toxic_share: float, prior: float, min_devi
 
 
 def _learn_lexicon(labelled: DataFrame, prior: float, drift: float, max_terms: int) -> Lexicon:
-    counted = join_by_id(labelled, _originals(labelled), "doc_id", "semi")
+    counted = with_ids(labelled, _originals(labelled), "doc_id")
     texts = counted.select(utf8("text").alias("text"), (F.col("toxic") * _FOLDS + F.col("fold")).alias("tally"))
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
@@ -210,10 +210,11 @@ def train_toxicity_model(
     bounds its broadcast. Null labels are ignored, and a document with conflicting labels counts as toxic.
     Without any toxic document, the model scores every text 0.
     """
-    verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = join_by_id(documents.select("doc_id", "text"), verdicts, "doc_id")
+    verdicts = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "toxic = 1 AS toxic")
+    labelled = with_flag(documents.select("doc_id", "text"), verdicts, "doc_id", "toxic")
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS))
     # Training passes over these texts three times, so they are picked out of the corpus once.
-    labelled = stage(labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS))))
+    labelled = stage(labelled.withColumns({"toxic": F.col("toxic").cast("int"), "fold": fold}))
     lexicon = _learn_lexicon(labelled, prior, drift, max_terms)
     scans = checkpoint(_scan(labelled, lexicon, F.col("fold"), "toxic"))
 
