@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
+from tidytill.llm import near_duplicates
 from tidytill.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from tidytill.llm.superminhash import FRACTION_BITS, choose_bands, draw, signatures
 from tidytill.llm.union_find import LINKS, find_roots
@@ -75,13 +76,13 @@ def _tangled_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("case", ["one block", "many blocks", "empty", "filter"])
+@pytest.mark.parametrize("case", ["one block", "few blocks", "many blocks", "empty", "filter"])
 def test_groups_equal_those_of_all_pairs(spark, together, case):
     def check(case: str) -> None:
         texts = [] if case == "empty" else _tangled_texts()
         rows = list(enumerate(texts))
         table = documents(spark, rows + rows[:5] + [(None, "no id")])
-        rule = Resemblance(0.85, block_documents=12 if case == "many blocks" else 1_000)
+        rule = Resemblance(0.85, block_documents={"few blocks": 40, "many blocks": 12}.get(case, 1_000))
         if case == "filter":
             kept = drop_near_duplicates(table, rule)
             assert kept.columns == table.columns
@@ -92,6 +93,21 @@ def test_groups_equal_those_of_all_pairs(spark, together, case):
     together(check)
 
 
+def test_pairs_tied_together_by_boilerplate_cost_linear_work(spark, monkeypatch):
+    notice = prose(3, 80)
+    texts = [" ".join([*notice, *prose(500 + pair, 25), ending]) for pair in range(200) for ending in ("one", "two")]
+    verify, dealt_rows = near_duplicates._verify, []
+
+    def counted(dealt, rule):
+        dealt_rows.append(dealt.count())
+        return verify(dealt, rule)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Resemblance(0.85, block_documents=8))
+    assert_rows(groups, _brute_force(texts))
+    assert sum(dealt_rows) < 3 * len(texts)
+
+
 def test_sets_that_span_tasks_are_merged(spark):
     links = [(node + 1, node) for node in range(-5, 10) if node != 3]
     expected = [(node, -5 if node <= 3 else 4) for node in range(-4, 11) if node != 4]

@@ -8,8 +8,11 @@
    the hub. A task compares the full sets of one block. That settles a neighbourhood of one block, and one
    of any size whose members all resemble the hub.
 4. In the others, documents with too many shingles of their own to resemble anything are set aside, which
-   disposes of those that merely share boilerplate. The rest are compared block against block, except for
-   those that are already in the hub's group. Only this step can grow faster than the input.
+   disposes of those that merely share boilerplate.
+5. Boilerplate may also have tied many separate groups into one neighbourhood. It is then split by its members'
+   rarest shingles, which parts no similar pair, and step 3 is repeated.
+6. What is still open is compared block against block, except for documents that are already in the hub's
+   group. Only this step can grow faster than the input.
 """
 
 from collections.abc import Sequence
@@ -19,10 +22,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.llm.rows import join_by_id, one_row_per_id, without_ids
+from tidytill.llm.rows import join_by_id, one_row_per_id, with_ids, without_ids
 from tidytill.llm.superminhash import band_keys, choose_bands, shingle_sets
 from tidytill.llm.tasks import text_column, utf8
 from tidytill.llm.union_find import LINKS, find_roots, star_links, union
@@ -30,6 +33,9 @@ from tidytill.llm.words import offsets, ranges
 from tidytill.operators.joins import lookup_join, salted_join
 from tidytill.sources.tables import checkpoint, measure, stage
 
+# Comparing block against block moves each text once for each loose block. Beyond this many, splitting is cheaper.
+_MAX_LOOSE_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -144,55 +150,96 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return members.withColumns({"tile": F.explode(tiles), "side": F.col("doc_id"), "known": F.col("doc_id")})
 
 
-def _hopeless(members: DataFrame, rule: Resemblance) -> DataFrame:
-    """The ids of members with so many shingles that no other member has that they resemble none of them."""
+def _held_shingles(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """(doc_id, n_shingles, shingle) for each distinct shingle of each member."""
 
     def signed_sets(texts: list[bytes]) -> list[np.ndarray]:
         return [shingles.view(np.int64) for shingles in shingle_sets(texts, rule.shingle_words)]
 
     sets = text_column(members.sparkSession, signed_sets, "array<long>", "text")
-    held = members.select("doc_id", "n_shingles", sets.alias("set")).withColumn("shingle", F.explode_outer("set"))
-    shingles = held.groupBy("shingle").agg(
+    with_sets = members.select("doc_id", "n_shingles", sets.alias("set"))
+    return with_sets.select("doc_id", "n_shingles", F.explode_outer("set").alias("shingle"))
+
+
+def _hopeless(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """The ids of members with so many shingles that no other member has that they resemble none of them."""
+    by_shingle = _held_shingles(members, rule).groupBy("shingle")
+    shingles = by_shingle.agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.count("*").alias("holders")
     )
     own = shingles.where("holders = 1").groupBy("doc_id", "size").count()
     return own.where(~rule.reached(F.col("size") - F.col("count"), F.col("size")))
 
 
-def _across_blocks(members: DataFrame, rule: Resemblance) -> DataFrame:
-    """Deal members, labelled with their `known` group, so that any two meet unless both are in the hub's group.
+def _roots_by_rare_shingles(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """(node, root) for the groups that members form through their rarest shingles. No similar pair is parted.
+
+    With all shingles in one order, rarest first, the first that two similar sets have in common must leave enough of
+    either set after it to reach the similarity (Chaudhuri, Ganti and Kaushik, 2006). Boilerplate comes too late.
+    """
+    held = stage(_held_shingles(members, rule))
+    shingles = held.groupBy("shingle").agg(F.min("doc_id").alias("root"), F.count("*").alias("holders"))
+    earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "shingle")) - 1
+    ranked = salted_join(held, shingles, ["shingle"], "inner").withColumn("left", F.col("n_shingles") - earlier)
+    rarest = ranked.where(rule.reached(F.col("left"), F.col("n_shingles"))).where("doc_id != root")
+    return find_roots(checkpoint(rarest.select(F.col("doc_id").alias("node"), "root").distinct()))
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, without texts, of neighbourhoods in which some are not yet `known` to be in the `hub_group`.
 
-    The members outside that group fill the first `loose` blocks. A tile pairs one of those with itself or a later one.
+    Those fill `loose` blocks, and the others `settled` ones.
     """
-    hubs = members.where("doc_id = hub").select("neighbourhood", F.col("known").alias("hub_group"))
-    hopeful = lookup_join(without_ids(members, _hopeless(members, rule), "doc_id"), measure(hubs), ["neighbourhood"])
-    sizes = hopeful.groupBy("neighbourhood").agg(
+    labelled = _with_root(_with_root(members.drop("text"), roots, "doc_id", "known"), roots, "hub", "hub_group")
+    sizes = labelled.groupBy("neighbourhood").agg(
         F.expr("ceil(sum(IF(known = hub_group, 0, load))) AS loose"),
         F.expr("ceil(sum(IF(known = hub_group, load, 0))) AS settled"),
     )
+    return checkpoint(lookup_join(labelled, measure(sizes.where("loose > 0")), ["neighbourhood"], "inner"))
+
+
+def _across_blocks(unsettled: DataFrame) -> DataFrame:
+    """Deal members so that any two meet unless both are in the hub's group.
+
+    The loose blocks come first. A tile pairs one of those with itself or a later block.
+    """
     block = F.when(F.expr("known = hub_group"), F.col("loose") + _block("settled")).otherwise(_block("loose"))
     return (
-        lookup_join(hopeful, measure(sizes.where("loose > 0")), ["neighbourhood"], "inner")
-        .withColumn("block", block)
+        unsettled.withColumn("block", block)
         .withColumn("other", F.expr("explode(sequence(0, loose - 1 + IF(block < loose, settled, 0)))"))
         .withColumn("tile", F.expr("greatest(block, other) * loose + least(block, other)"))
         .withColumn("side", F.expr("IF(block = other, doc_id, block)"))
     )
 
 
-def _similar_roots(documents: DataFrame, originals: DataFrame, rule: Resemblance) -> DataFrame:
-    """(node, root) for the originals that are linked to one with a smaller id, directly or through others."""
-    neighbours = _neighbourhoods(originals)
+def _members(texts: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Store the neighbours with their texts, and the number of `blocks` and the `hub` of their neighbourhood."""
     layouts = neighbours.groupBy("neighbourhood").agg(
         F.expr("ceil(sum(load)) AS blocks"), F.expr("min_by(doc_id, struct(-reach, doc_id)) AS hub")
     )
-    members = stage(join_by_id(documents, lookup_join(neighbours, measure(layouts), ["neighbourhood"]), "doc_id"))
+    return stage(join_by_id(texts, lookup_join(neighbours, measure(layouts), ["neighbourhood"]), "doc_id"))
+
+
+def _similar_roots(documents: DataFrame, originals: DataFrame, rule: Resemblance) -> DataFrame:
+    """(node, root) for the originals that are linked to one with a smaller id, directly or through others."""
+    members = _members(documents, _neighbourhoods(originals))
     roots = find_roots(_verify(_within_blocks(members), rule))
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return roots
-    labelled = _with_root(crowded, roots, "doc_id", "known")
-    return find_roots(roots.unionByName(_verify(_across_blocks(labelled, rule), rule)))
+    texts = crowded.select("doc_id", "text")
+    unsettled = _unsettled(without_ids(crowded, _hopeless(crowded, rule), "doc_id"), roots)
+
+    is_sprawling = F.col("loose") > _MAX_LOOSE_BLOCKS
+    sprawling = unsettled.where(is_sprawling).select("doc_id", "n_shingles", "load", "reach")
+    if not sprawling.isEmpty():
+        finer = _roots_by_rare_shingles(with_ids(crowded, sprawling, "doc_id"), rule)
+        members = _members(texts, _with_root(sprawling, finer, "doc_id", "neighbourhood"))
+        roots = find_roots(roots.unionByName(_verify(_within_blocks(members), rule)))
+        unsettled = unsettled.where(~is_sprawling).unionByName(_unsettled(members.where("blocks > 1"), roots))
+    if unsettled.isEmpty():
+        return roots
+    return find_roots(roots.unionByName(_verify(_across_blocks(join_by_id(texts, unsettled, "doc_id")), rule)))
 
 
 def _groups(documents: DataFrame, rule: Resemblance) -> DataFrame:
