@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.llm.tasks import chunks, text_column, utf8
+from tidytill.llm.tasks import chunks, map_texts, text_column, utf8
 from tidytill.llm.words import run_starts
 from tidytill.sources.errors import InputError
-from tidytill.sources.shipping import Batches, map_batches
+from tidytill.sources.shipping import Batches
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -87,7 +87,7 @@ def train_language_model(documents: DataFrame, smoothing: float = 0.1) -> Langua
     if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"lang has more than {MAX_LANGUAGES} different values")
     texts = labelled.withColumn("text", utf8("text"))
-    partial = map_batches(texts, _count_by_language, "lang string, bucket long, count long")
+    partial = map_texts(texts, _count_by_language, "lang string, bucket long, count long")
     cells = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full((len(sizes), BUCKETS), smoothing)
     languages = pc.index_in(cells["lang"], pa.array(sizes.keys(), pa.string()))

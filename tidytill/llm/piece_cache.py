@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Every lookup passes over the whole cache, so callers should bring this much text at a time.
+# Every lookup passes over the whole cache, so callers should bring up to this much text at a time.
 LOOKUP_BYTES = 4 * 2**20
 
 _PIECES = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})

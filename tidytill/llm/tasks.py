@@ -8,18 +8,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tidytill.sources.folders import child
-from tidytill.sources.shipping import ship_package
+from tidytill.sources.shipping import Batches, map_batches, ship_package
 
 # A chunk this small keeps the working arrays of a kernel in the processor's cache.
 CHUNK_BYTES = 2**19
 CHUNK_ROWS = 2**11
 
+# A batch and its result are each held several times over outside the JVM's heap, where Spark cannot spill them.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
 
 def utf8(text: Column | str) -> Column:
     """A text as valid UTF-8 bytes. Null becomes empty, and broken byte sequences become U+FFFD."""
@@ -38,6 +42,29 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of `BATCH_BYTES`, unless it has been given another size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_texts(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`map_batches` for rows with whole texts."""
+    _limit_batches(rows.sparkSession)
+
+    def compute(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        _release_memory()
+
+    return map_batches(rows, compute, schema)
+
+
 def text_column(
     spark: SparkSession, kernel: Callable[..., Sequence], kind: str, *texts: Column | str, size: int = CHUNK_BYTES
 ) -> Column:
@@ -46,12 +73,15 @@ def text_column(
     Only those columns travel to Python. The kernel returns one value for each row.
     """
     ship_package(spark)
+    _limit_batches(spark)
     result_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(result_type)
 
     def compute(*columns: pa.Array) -> pa.Array:
         results = (kernel(*(column[rows].to_pylist() for column in columns)) for rows in chunks(columns[0], size))
-        return pa.chunked_array([pa.array(result, arrow_type) for result in results], arrow_type).combine_chunks()
+        values = pa.chunked_array([pa.array(result, arrow_type) for result in results], arrow_type).combine_chunks()
+        _release_memory()
+        return values
 
     return F.arrow_udf(compute, result_type)(*map(utf8, texts))
 

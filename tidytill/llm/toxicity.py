@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tidytill.llm.rows import with_flag, with_ids
 from tidytill.llm.superminhash import band_keys, shingle_sets
-from tidytill.llm.tasks import chunks, text_column, utf8
+from tidytill.llm.tasks import chunks, map_texts, text_column, utf8
 from tidytill.llm.words import WHITESPACE, Words, run_starts, split_words
-from tidytill.sources.shipping import Batches, map_batches
+from tidytill.sources.shipping import Batches
 from tidytill.sources.tables import checkpoint, stage
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
@@ -122,7 +122,7 @@ def _learn_lexicon(labelled: DataFrame, prior: float, drift: float, max_terms: i
     texts = counted.select(utf8("text").alias("text"), (F.col("toxic") * _FOLDS + F.col("fold")).alias("tally"))
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
-    words = stage(map_batches(texts, _count_holders, schema).groupBy("term").agg(*sums))
+    words = stage(map_texts(texts, _count_holders, schema).groupBy("term").agg(*sums))
     stems = words.groupBy(F.concat(F.substring("term", 1, _STEM_CHARS), F.lit("-")).alias("term")).agg(*sums)
 
     def total(kind: str, left_out: int = _FOLDS) -> str:
