@@ -82,6 +82,26 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert main_text(html, NO_TEMPLATE) == text
 
 
+@pytest.mark.parametrize(
+    "tag, attributes, is_kept",
+    [
+        ("p", 'id="3ad9"', True),
+        ("p", 'class="css-1ad3f bxAdKq"', True),
+        ("h2", 'id="share-prices"', True),
+        ("h2", 'id="comments"', False),
+        ("h2", 'class="related-stories"', False),
+        ("div", 'class="cookieBanner"', False),
+        ("div", 'ID="TopAd2"', False),
+        ("div", "CLASS=SIDEBAR", False),
+        ("div", 'class="Comments_list__3xk9"', False),
+        ("div", 'STYLE="DISPLAY: NONE"', False),
+    ],
+)
+def test_only_names_that_a_person_chose_mark_an_element(tag, attributes, is_kept):
+    html = f"<article><h1>Title</h1><p>The story</p><{tag} {attributes}>More</{tag}></article>"
+    assert main_text(html, NO_TEMPLATE) == "Title\nThe story" + "\nMore" * is_kept
+
+
 def test_no_tag_soup_breaks_the_reader():
     draw = random.Random(0)
     parts = "<p> </p> <div> </div> <td> <tr> <li> <nav> </nav> <h1> <article> <svg/> <b </> <!-- = \" > &# word".split()

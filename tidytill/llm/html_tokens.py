@@ -14,9 +14,9 @@ ROOT_ROLE = 0
 
 # HTML elements, by the part that they play in a page.
 CONTAINERS = frozenset("html body main article section div center form table tbody tr td".split())
-_TEXT_BLOCKS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption details summary "
-    "caption thead tfoot th".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_BLOCKS = _HEADINGS.union(
+    "p hgroup ul ol li dl dt dd blockquote pre address figure figcaption details summary caption thead tfoot th".split()
 )
 _FURNITURE_TAGS = frozenset("nav menu header footer aside dialog fieldset button select svg video audio".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,6 +46,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A word or camel-case words, perhaps with a number. Generated names, such as "3ad9" or "bxAdKq", say nothing.
+_CHOSEN_NAME = re.compile(r"(?:[a-z]+|[A-Z]+|(?:[Aa]d|[A-Za-z][a-z]{2,})(?:Ad|[A-Z][a-z]{2,})*)[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -77,12 +79,27 @@ def _token(role: int, name: str) -> int:
     return xxh3_64_intdigest(name.encode(), role) >> 1
 
 
-def _read_attributes(source: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether they or its visibility mark it."""
-    values = dict(_ATTRIBUTE.findall(source.lower()))
-    words = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return " ".join(words), is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+def _chosen_words(names: str) -> set[str]:
+    """The lower-cased words in those names that a person seems to have chosen."""
+    chosen = " ".join(filter(_CHOSEN_NAME.fullmatch, re.findall("[A-Za-z0-9]+", names)))
+    return set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", chosen)))
+
+
+def _read_attributes(tag: str, source: str) -> tuple[str, bool]:
+    """The words of an element's class, id and role, and whether they or its visibility mark it.
+
+    The id of a heading is often made from its text, as in "share-prices", so it counts only if all its words do.
+    """
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(source)}
+    classes, identifier, role = (values.get(name, "") for name in ("class", "id", "role"))
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
+    if not (classes or identifier or role):
+        return "", is_hidden
+    if tag in _HEADINGS and not _chosen_words(identifier) <= _FURNITURE_WORDS:
+        identifier = ""
+    names = f"{classes} {identifier} {role}"
+    is_furniture = not _FURNITURE_WORDS.isdisjoint(_chosen_words(names))
+    return " ".join(re.findall("[a-z]+", names.lower())), is_hidden or is_furniture
 
 
 class Page:
@@ -133,7 +150,7 @@ class Page:
             self._open(tag, attributes)
 
     def _open(self, tag: str, attributes: str) -> None:
-        label, marked = _read_attributes(attributes) if attributes else ("", False)
+        label, marked = _read_attributes(tag, attributes) if attributes else ("", False)
         marked = marked and tag not in ("html", "body", "main") or tag in _FURNITURE_TAGS or tag == "form"
         parent = self._current
         if tag not in _BREAKS:
