@@ -38,6 +38,15 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark):
     assert all(0 <= row.score <= 1 for row in identify_languages(odd, model).collect())
 
 
+def test_a_text_in_an_unseen_script_is_too_unsure_to_keep(spark):
+    model = train_language_model(frame(spark, [("latin", " ".join(prose(0, 2_000, "abcdefgh")))], LABELLED))
+    known, foreign = prose(1, 60, "abcdefgh"), prose(2, 60, "абвгдежз")
+    table = documents(spark, [(1, " ".join(known)), (2, " ".join(known + foreign[:5])), (3, " ".join(foreign))])
+    expected = [(1, "latin", 1.0), (2, "latin", 1.0), (3, "latin", 0.0)]
+    assert_rows(identify_languages(table, model).selectExpr("doc_id", "lang_pred", "round(score, 3)"), expected)
+    assert_rows(keep_identified(table, model).select("doc_id"), [(1,), (2,)])
+
+
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     model = train_language_model(frame(spark, [("b", "same"), ("a", "same")], LABELLED))
     table = documents(spark, [(1, "same")])

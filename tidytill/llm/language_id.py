@@ -2,6 +2,9 @@
 
 The features are the 1-, 2- and 3-grams of lower-cased words, where a word is a run of letters and marks
 with a blank on each side. Hashing fixes the size of the model, whatever the size of the corpus.
+
+The learned languages compete with an unknown one, in which all buckets are equally likely. A text in a script
+that the model has never seen thus scores near 0, where it would otherwise be given to some language with certainty.
 """
 
 import sys
@@ -32,6 +35,7 @@ MAX_LANGUAGES = 512
 # Odd multipliers for the first, second and third character of an n-gram.
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _BLANK = 1
+_UNKNOWN_PRIOR = 1e-3
 
 
 class LanguageModel(NamedTuple):
@@ -104,7 +108,9 @@ def _predict(encoded: list[bytes], model: LanguageModel) -> list[tuple[str, floa
     rows, buckets, counts = (column.astype(np.intp) for column in count_ngrams(texts))
     products = [np.bincount(rows, weights[buckets] * counts, len(texts)) for weights in model.log_likelihoods]
     scores = np.stack(products, axis=1) + model.log_priors
-    posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    unknown = np.log(_UNKNOWN_PRIOR) - np.bincount(rows, counts, len(texts)) * np.log(BUCKETS)
+    log_odds = np.column_stack([scores, unknown]) - scores.max(axis=1, keepdims=True)
+    posteriors = np.exp(-np.logaddexp.reduce(log_odds, axis=1))
     return [
         (model.languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
         for text, best, posterior in zip(texts, scores.argmax(axis=1), posteriors)
