@@ -52,6 +52,20 @@ def test_bounds_spare_most_products(monkeypatch):
     assert sum(scored) < 0.02 * 50 * len(vectors)
 
 
+@pytest.mark.parametrize("marks, last_blocks", [(256, [(2, 1), (3, 9)]), (4, [(1, 2), (2, 2), (3, 9)])])
+def test_a_query_goes_only_to_blocks_that_are_long_enough(spark, as_if_large, monkeypatch, marks, last_blocks):
+    longest, second = [[100 + n, 0] for n in range(10)], [[50, 50]] * 10
+    vectors = [[1, 1]] * 79 + [[-1, -1]] + second + longest[2:] + [[90, 50]] * 2
+    queries = frame(spark, [(1, [1, 0]), (2, [0, 1]), (3, [-1, -1])], VECTORS)
+    open_queries, opened = vector_search._open_queries, []
+    monkeypatch.setattr(vector_search, "_LENGTH_MARKS", marks)
+    monkeypatch.setattr(vector_search, "_open_queries", lambda *a: opened.append(open_queries(*a)) or opened[0])
+    found = top_inner_products(queries, frame(spark, enumerate(vectors), VECTORS), 2, block_cells=20)
+    expected = [(1, 1, 97, 109), (1, 2, 96, 108), (2, 1, 80, 50), (2, 2, 81, 50), (3, 1, 79, 2), (3, 2, 0, -2)]
+    assert_rows(found, expected)
+    assert_rows(opened[0].select("vec_id", "last_block"), last_blocks)
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     embeddings = [[0.5, -0.001], [], None, [1.0, None], [float("nan")], [float("-inf")]]
     expected = [[128, -1], [], None, None, None, None]

@@ -1,10 +1,14 @@
 """Exact top-k search by inner product, pruned as in FEXIPRO (Li, Chan, Yiu and Mamoulis, 2017).
 
-Queries and vectors are each dealt into blocks of bounded size, and one task searches one block of vectors
-for one block of queries. It visits the vectors by descending length, and is done with a query once the
-product of their lengths falls below the query's k-th score. Until then, a vector is scored only if its
-bound reaches that score: the partial sum over the leading singular directions, plus the Cauchy-Schwarz
-bound on the others. Scores are whole numbers, so rounding in the rotation never changes a result.
+1. Vectors are sorted by descending length and cut into blocks of bounded size. One task searches one block of
+   vectors for one block of queries.
+2. All queries search the longest vectors first. The k-th score there is a query's floor, and it goes on only to
+   the blocks whose vectors are long enough to reach that. Blocks that no query needs are not moved again.
+3. A task, too, is done with a query once the product of the lengths falls below its k-th score. Until then, a
+   vector is scored only if its bound reaches that score: the partial sum over the leading singular directions,
+   plus the Cauchy-Schwarz bound on the others.
+
+Scores are whole numbers, so rounding in the rotation never changes a result.
 """
 
 import math
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.llm.rows import one_row_per_id
+from tidytill.operators.ranking import rank_rows
 from tidytill.operators.rows import top_per_group
 from tidytill.sources.errors import InputError
 from tidytill.sources.shipping import Batches, map_batches
@@ -27,17 +32,22 @@ MAX_DIMENSIONS = 4_096
 _LEADING_ENERGY = 0.85
 _PAIRS_PER_STEP = 2**19
 _CELLS_PER_PRODUCT = 2**20
+_LENGTH_MARKS = 256
 _ROUNDING = 1e-9
 _NO_SCORE = -np.iinfo(np.int64).max
 
 
 class _Block(NamedTuple):
-    """Vectors by descending length. The product of two `summaries` is at least that of their vectors."""
+    """Vectors by descending length. The product of two `summaries` is at least that of their vectors.
+
+    A query has no use for scores below its entry in `floors`.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
     lengths: np.ndarray
     summaries: np.ndarray
+    floors: np.ndarray
 
 
 def quantize(embedding: str, scale: int) -> Column:
@@ -73,8 +83,9 @@ def _prepare(rows: pa.Table, directions: np.ndarray, leading: int) -> _Block:
     rotated = vectors @ directions
     lengths, residuals = np.linalg.norm(rotated, axis=1), np.linalg.norm(rotated[:, leading:], axis=1)
     summaries = np.column_stack([rotated[:, :leading], residuals, lengths * math.sqrt(_ROUNDING)])
+    floors = rows["floor"].to_numpy() if "floor" in rows.column_names else np.full(len(ids), _NO_SCORE)
     order = np.lexsort((ids, -lengths))
-    return _Block(ids[order], vectors[order], lengths[order] * (1 + _ROUNDING), summaries[order])
+    return _Block(ids[order], vectors[order], lengths[order] * (1 + _ROUNDING), summaries[order], floors[order])
 
 
 def _exact_scores(queries: _Block, block: _Block, askers: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -88,7 +99,7 @@ def _search(queries: _Block, block: _Block, k: int, skip_own_id: bool) -> pa.Tab
     best_ids = np.zeros_like(best_scores)
     start = 0
     while start < len(block.ids):
-        floors = best_scores[:, -1]
+        floors = np.maximum(best_scores[:, -1], queries.floors)
         live = np.flatnonzero(queries.lengths * block.lengths[start] >= floors)
         if not len(live):
             break
@@ -111,20 +122,46 @@ def _search(queries: _Block, block: _Block, k: int, skip_own_id: bool) -> pa.Tab
 
 
 def _usable(rows: DataFrame) -> tuple[DataFrame, int, int, float]:
-    """The rows that take part, stored, with their number, most dimensions and greatest length."""
+    """The rows that take part, stored with their `length`, and their number, most dimensions and greatest length."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    rows = stage(one_row_per_id(rows.where("forall(vector, x -> x IS NOT NULL)"), "vec_id"))
-    count, dimensions, length = rows.selectExpr(
-        "count(*)", "max(size(vector))", "sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x)))"
-    ).first()
+    rows = one_row_per_id(rows.where("forall(vector, x -> x IS NOT NULL)"), "vec_id")
+    rows = stage(rows.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length"))
+    count, dimensions, length = rows.selectExpr("count(*)", "max(size(vector))", "max(length)").first()
     return rows, count, dimensions or 1, length or 0.0
 
 
-def _deal(rows: DataFrame, own: str, blocks: dict[str, int]):
-    """Group rows by one block of their `own` side, once for each block of the other side."""
-    (other,) = blocks.keys() - {own}
-    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
+def _by_length(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Store the vectors with their `vector_block`, longest first. Equal lengths fill as many blocks as they need."""
+    numbered = rank_rows(vectors, [F.desc("length"), "vec_id"], "number")
+    return stage(numbered.selectExpr(*vectors.columns, f"int((number - 1) DIV {block_rows}) AS vector_block"))
+
+
+def _open_queries(queries: DataFrame, found: DataFrame, k: int, vectors: DataFrame, blocks: int) -> DataFrame:
+    """The queries that the scores `found` in block 0 leave open, with their `floor` and the `last_block` to search.
+
+    Only the greatest lengths of at most `_LENGTH_MARKS` evenly spaced blocks are collected. A query searches up to the
+    first of those blocks that is too short for it.
+    """
+    step = math.ceil(blocks / _LENGTH_MARKS)
+    marked = vectors.where(F.col("vector_block") % step == 0).groupBy("vector_block").max("length")
+    marks = F.lit([length * (1 + _ROUNDING) for _, length in marked.collect()])
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
+    )
+    long_enough = F.size(F.filter(marks, lambda mark: mark * F.col("length") >= F.col("floor")))
+    return (
+        queries.join(floors, "vec_id", "left")
+        .withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
+        .withColumn("last_block", F.least(long_enough * step, F.lit(blocks)) - 1)
+        .where("last_block > 0")
+    )
+
+
+def _tiles(queries: DataFrame, vectors: DataFrame, query_blocks: int):
+    """Deal the queries that ask for each `vector_block` into blocks, and pair each of these with those vectors."""
+    asking = queries.withColumn("query_block", F.pmod(F.hash("vec_id"), F.lit(query_blocks)))
+    searched = vectors.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    return asking.groupBy("query_block", "vector_block").cogroup(searched.groupBy("query_block", "vector_block"))
 
 
 def top_inner_products(
@@ -144,13 +181,23 @@ def top_inner_products(
     if dimensions > MAX_DIMENSIONS or query_length * vector_length * (1 + _ROUNDING) >= -_NO_SCORE:
         raise InputError(f"vectors must have at most {MAX_DIMENSIONS} dimensions, and scores must fit in 64 bits")
     rotation = vectors.sparkSession.sparkContext.broadcast(_singular_directions(vectors, dimensions))
+    block_rows = max(block_cells // dimensions, 1)
 
-    def search(asking: pa.Table, searched: pa.Table) -> pa.Table:
+    def search_tile(asking: pa.Table, searched: pa.Table) -> pa.Table:
         return _search(_prepare(asking, *rotation.value), _prepare(searched, *rotation.value), k, skip_own_id)
 
-    sizes = {"query_block": n_queries, "vector_block": n_vectors}
-    blocks = {side: rows * dimensions // block_cells + 1 for side, rows in sizes.items()}
-    grid = _deal(queries, "query_block", blocks).cogroup(_deal(vectors, "vector_block", blocks))
-    found = grid.applyInArrow(search, "query_id long, vec_id long, score long")
+    def search(asking: DataFrame, n_asking: int, searched: DataFrame) -> DataFrame:
+        tiles = _tiles(asking, searched, n_asking // block_rows + 1)
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+
+    blocks = math.ceil(n_vectors / block_rows)
+    vectors = _by_length(vectors, block_rows)
+    found = search(queries.withColumn("vector_block", F.lit(0)), n_queries, vectors.where("vector_block = 0"))
+    if blocks > 1:
+        found = stage(found)
+        still_open = stage(_open_queries(queries, found, k, vectors, blocks))
+        n_open, furthest = still_open.selectExpr("count(*)", "coalesce(max(last_block), 0)").first()
+        asking = still_open.withColumn("vector_block", F.explode(F.sequence(F.lit(1), "last_block")))
+        found = found.union(search(asking, n_open, vectors.where(F.col("vector_block").between(1, furthest))))
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
