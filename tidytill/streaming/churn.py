@@ -64,12 +64,15 @@ class ChurnAlerts:
 
     def apply(self, version: int, batch: DataFrame) -> None:
         orders = kept_orders(batch)
-        then, now = map(day_literal, self._advance_clock(version, orders))
+        before, after = self._advance_clock(version, orders)
+        then, now = day_literal(before), day_literal(after)
 
         arrived = stage(self._open_days(orders))
         self.days.upsert(version, self.days.read(version - 1, only=arrived).unionByName(arrived).distinct())
 
-        falling_due = self.days.read(version - 1).where((_churn_date() > then) & (_churn_date() <= now))
+        # Lapses fall due only when the date moves on, so other batches leave the stored days unread.
+        open_days = self.days.read(version - 1, where=F.lit(before != after))
+        falling_due = open_days.where((_churn_date() > then) & (_churn_date() <= now))
         affected = stage(falling_due.unionByName(arrived).select("customer_id").distinct())
         due = lapses(self.days.read(version, only=affected)).where(F.col("churn_date") <= now)
         self.alerts.upsert(version, affected.join(due, "customer_id", "left"), delete_where="churn_date IS NULL")
