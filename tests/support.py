@@ -132,3 +132,18 @@ def edit_distance(left: str, right: str) -> int:
         for j, b in enumerate(right, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
     return row[-1]
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run the result and count the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
