@@ -4,6 +4,7 @@ A customer's taste is the category of which they own most products. A product's
 that taste's customers who bought it, smoothed toward its share among all customers.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,19 @@ PICKS = 5
 # A taste starts out as if this many average customers shared it.
 _PRIOR_CUSTOMERS = 30
 
+# Grouping by customer shrinks the rows little, so a task holds nearly all that it gets.
+_ROWS_PER_TASK = 300_000
+
+
+def _dealt(rows: DataFrame, num_rows: int, *keys: str) -> DataFrame:
+    """Partition by the keys, into as many tasks as `num_rows` rows need and at least one for each core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(num_rows / _ROWS_PER_TASK)), *keys)
+
+
+def _dealt_join(left: DataFrame, right: DataFrame, num_rows: int, *keys: str) -> DataFrame:
+    return _dealt(left, num_rows, *keys).join(_dealt(right, num_rows, *keys), list(keys))
+
 
 class Recommender:
     """Learns from the catalogue products that customers bought before `cutoff`, and is tested on later ones."""
@@ -28,28 +42,32 @@ class Recommender:
     def __init__(self, orders: DataFrame, catalog: DataFrame, cutoff: date | None, picks: int = PICKS):
         self.picks = picks
         listed = first_listings(catalog).selectExpr("product", "concat('likes ', coalesce(category, '')) AS taste")
+        matched = lookup_join(purchases(orders), measure(listed), ["product"], "inner")
         bought = stage(
-            lookup_join(purchases(orders), measure(listed), ["product"], "inner")
+            _dealt(matched, orders.count(), "customer_id", "product")
             .groupBy("customer_id", "product", "taste")
             .agg((F.min("order_date") < day_literal(cutoff)).alias("is_earlier"))
         )
+        self.num_bought = bought.count()
         self.owned = bought.where("is_earlier").select("customer_id", "product")
         self.bought_later = bought.where("NOT is_earlier").select("customer_id", "product")
         by_taste = (
-            bought.where("is_earlier")
+            _dealt(bought.where("is_earlier"), self.num_bought, "customer_id")
             .groupBy("customer_id", "taste")
             .count()
             .withColumn("num_owned", F.sum("count").over(Window.partitionBy("customer_id")))
         )
         favourite = [F.desc("count"), F.xxhash64("customer_id", "taste"), "taste"]
         self.customers = checkpoint(first_per_key(by_taste, ["customer_id"], favourite).drop("count"))
+        self.num_customers = self.customers.count()
         self.charts = measure(self._charts())
 
     def _charts(self) -> DataFrame:
         """A ranked product list for each taste and one for 'everyone'. The catalogue bounds their length."""
-        members = self.customers.selectExpr("customer_id", "explode(array(taste, 'everyone')) AS chart")
-        sizes = members.groupBy("chart").agg(F.expr("count(*) AS customers"))
-        buyers = self.owned.join(members, "customer_id").groupBy("chart", "product").agg(F.expr("count(*) AS buyers"))
+        chart = F.expr("explode(array(taste, 'everyone'))")
+        sizes = self.customers.withColumn("chart", chart).groupBy("chart").agg(F.expr("count(*) AS customers"))
+        charted = _dealt_join(self.owned, self.customers, self.num_bought, "customer_id").withColumn("chart", chart)
+        buyers = charted.groupBy("chart", "product").agg(F.expr("count(*) AS buyers"))
         overall = "max(IF(chart = 'everyone', buyers / customers, NULL)) OVER (PARTITION BY product)"
         score = f"(buyers + {_PRIOR_CUSTOMERS} * {overall}) / (customers + {_PRIOR_CUSTOMERS})"
         return (
@@ -58,20 +76,20 @@ class Recommender:
             .withColumn("place", F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("score"), "product")))
         )
 
-    def _best_unowned(self, charts: str) -> DataFrame:
-        """Each customer's best new products from the charts in a SQL array.
+    def _best_unowned(self, *charts: str) -> DataFrame:
+        """Each customer's best new products from the charts that the SQL expressions name.
 
         Whoever owns n products finds them among the first n + `picks` places, so the candidates grow
         with the purchases rather than with customers times products.
         """
-        places = self.customers.withColumn("chart", F.expr(f"explode({charts})")).selectExpr(
+        places = self.customers.withColumn("chart", F.explode(F.array(*map(F.expr, charts)))).selectExpr(
             "customer_id", "chart", f"explode(sequence(1, int(num_owned) + {self.picks})) AS place"
         )
         candidates = lookup_join(places, self.charts, ["chart", "place"], "inner").drop("chart", "place")
+        num_rows = self.num_bought + len(charts) * (self.num_bought + self.picks * self.num_customers)
         # An owned product joins its candidates with a null score, which rules it out.
         unowned = (
-            candidates.unionByName(self.owned, allowMissingColumns=True)
-            .repartition("customer_id")
+            _dealt(candidates.unionByName(self.owned, allowMissingColumns=True), num_rows, "customer_id")
             .groupBy("customer_id", "product")
             .agg(F.expr("IF(count(score) = count(*), max(score), NULL) AS score"))
             .where("score IS NOT NULL")
@@ -81,7 +99,7 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Up to `picks` products for each customer, by the better of their taste's and everyone's score."""
-        return self._best_unowned("array(taste, 'everyone')")
+        return self._best_unowned("taste", "'everyone'")
 
     def evaluate(self, recommendations: DataFrame) -> dict[str, float]:
         """The hit rates of the recommendations and of plain best-sellers.
@@ -90,14 +108,18 @@ class Recommender:
         anything that could have been picked.
         """
         wanted = lookup_join(self.bought_later, self.charts, ["product"], "semi")
+        num_rows = self.num_bought + self.picks * self.num_customers
+
+        def count_customers(rows: DataFrame, name: str) -> DataFrame:
+            return _dealt(rows, self.num_customers, "customer_id").selectExpr(f"count(DISTINCT customer_id) AS {name}")
 
         def hits(picks: DataFrame, name: str) -> DataFrame:
-            return wanted.join(picks, ["customer_id", "product"]).selectExpr(f"count(DISTINCT customer_id) AS {name}")
+            return count_customers(_dealt_join(wanted, picks, num_rows, "customer_id", "product"), name)
 
         counts = side_by_side(
-            wanted.selectExpr("count(DISTINCT customer_id) AS buyers"),
+            count_customers(wanted, "buyers"),
             hits(recommendations, "model"),
-            hits(self._best_unowned("array('everyone')"), "popular"),
+            hits(self._best_unowned("'everyone'"), "popular"),
         )
         rates = ("try_divide(model, buyers) AS hit_rate", "try_divide(popular, buyers) AS best_seller_hit_rate")
         return counts.selectExpr("buyers", *rates).first().asDict()
