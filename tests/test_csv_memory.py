@@ -13,7 +13,7 @@ from tests.test_malformed_csv import random_records, read_by_character
 from tidytill.schemas import RAW_PRODUCTS
 from tidytill.sources import csv_sections
 from tidytill.sources.csv_sections import Layout
-from tidytill.sources.text_files import csv_scan
+from tidytill.sources.text_files import csv_scan, open_csv
 
 LINE = f'1,"{"x," * 500}"'
 BATCHES, BATCH_LINES = 10, 5_000
@@ -62,6 +62,13 @@ def test_a_section_is_not_held_when_nearly_every_line_ends_inside_quotes(count_r
     assert num_rows == BATCHES * BATCH_LINES // 250 and peak < SECTION_BYTES / 4
 
 
+def test_a_section_is_not_held_when_it_begins_with_a_closing_quote():
+    section = [batch_of(['"']), *[batch_of([LINE.replace('"', "")] * BATCH_LINES)] * BATCHES]
+    (summary,), peak = with_peak_bytes(lambda: list(csv_sections._summaries(iter(section))))
+    assert summary[4].records == 1 + BATCHES * BATCH_LINES and summary[4].ending == "closed"
+    assert peak < SECTION_BYTES / 4
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7, 30])
 def test_summaries_do_not_depend_on_the_size_of_pieces(monkeypatch, piece_bytes):
     draw = random.Random(2)
@@ -98,3 +105,14 @@ def test_records_are_read_whole_across_pieces(spark, tmp_path, configure, batch_
     scanned = csv_scan(spark, f"{write_files(tmp_path, {'products': text})}/products.csv", RAW_PRODUCTS)
     records = read_by_character(text)[1][1:]
     assert_rows(scanned, [[field or None for field in record] + [None] * (4 - len(record)) for record in records])
+
+
+@pytest.mark.parametrize("blank_lines", [0, 4_500])
+def test_a_header_of_megabytes_is_read_whole(spark, tmp_path, configure, blank_lines):
+    long_name = ("x" * 999 + "\n") * 100
+    header = ",".join([f'"{long_name}"'] * 30 + RAW_PRODUCTS.names)
+    text = (" " * 999 + "\n") * blank_lines + f"{header}\n{',' * 30}P1,Rake,Garden,2.5\n"
+    configure({"spark.sql.files.maxPartitionBytes": str(2**22)})
+    path = f"{write_files(tmp_path, {'products': text})}/products.csv"
+    assert open_csv(spark, path).header == [long_name] * 30 + RAW_PRODUCTS.names
+    assert_rows(csv_scan(spark, path, RAW_PRODUCTS), [["P1", "Rake", "Garden", 2.5]])
