@@ -13,6 +13,7 @@ from tests.test_malformed_csv import random_records, read_by_character
 from tidytill.schemas import RAW_PRODUCTS
 from tidytill.sources import csv_sections
 from tidytill.sources.csv_sections import Layout
+from tidytill.sources.shipping import map_batches
 from tidytill.sources.text_files import csv_scan, open_csv
 
 LINE = f'1,"{"x," * 500}"'
@@ -69,6 +70,26 @@ def test_a_section_is_not_held_when_it_begins_with_a_closing_quote():
     assert peak < SECTION_BYTES / 4
 
 
+@pytest.mark.parametrize("chosen", [None, 100_000])
+def test_long_lines_reach_a_task_in_small_batches(spark, tmp_path, monkeypatch, chosen):
+    session, name = spark.newSession(), "x" * 10_000
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(chosen))
+
+    def small(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > 1.5 * (chosen or 2**21):
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_small_batches(rows, kernel, schema):
+        return map_batches(rows, lambda batches: kernel(map(small, batches)), schema)
+
+    monkeypatch.setattr(csv_sections, "map_batches", map_small_batches)
+    text = ",".join(RAW_PRODUCTS.names) + f"\nP1,{name},Garden,2.5" * 1_000
+    scanned = csv_scan(session, f"{write_files(tmp_path, {'products': text})}/products.csv", RAW_PRODUCTS)
+    assert_rows(scanned, [["P1", name, "Garden", 2.5]] * 1_000)
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7, 30])
 def test_summaries_do_not_depend_on_the_size_of_pieces(monkeypatch, piece_bytes):
     draw = random.Random(2)
